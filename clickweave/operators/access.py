@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.net import ipv4_number, ipv4_prefix
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import format_in_zone, parse_zoned
-from clickweave.operators.common import apply_on_error, broadcast_if_small, first_error
+from clickweave.operators.common import apply_on_error, broadcast_if_small, first_error, keep_where
 
 # Pages of the course site; the path after it is TYPE/ID.
 SITE_PREFIX = "http://www.coursehub.example/"
@@ -31,7 +31,20 @@ CLEAN_SCHEMA = ("url string, cms_type string, cms_id bigint, traffic bigint, ip
 
 
 def _tokens(value: str = "value") -> Column:
-    return split_keep(F.col(value), " ")
+    """The first ``MIN_TOKENS`` space-separated tokens. Only the head of the
+    line is split (cut natively at the 12th space), so a long user agent
+    at the end of a line is never decoded or copied; a line with fewer
+    tokens gives a shorter array, exactly as a full split would."""
+    head = F.substring_index(F.col(value), " ", MIN_TOKENS)
+    return split_keep(head, " ")
+
+
+def line_heads(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Each line cut to its first ``MIN_TOKENS`` tokens. Every cleaning and
+    reporting rule reads only those tokens, so the jobs give the same result
+    on heads as on whole lines, while far fewer bytes flow through the plan
+    (user agents at the end of a line run to thousands of characters)."""
+    return lines.select(F.substring_index(F.col(value), " ", MIN_TOKENS).alias(value))
 
 
 def parse_access_fields(lines: DataFrame, zone: str = "UTC", value: str = "value") -> DataFrame:
@@ -60,7 +73,7 @@ def format_access_log(lines: DataFrame, zone: str = "UTC", value: str = "value")
     """Raw lines to ``time, url, traffic, ip`` text records; bad lines (too
     few tokens, unreal time) are dropped."""
     parsed = parse_access_fields(lines, zone, value)
-    return (parsed.where(F.col("format_error").isNull())
+    return (keep_where(parsed, F.col("format_error").isNull())
             .select("time", "url", F.col("traffic_text").alias("traffic"), "ip"))
 
 
@@ -162,7 +175,7 @@ def bad_access_lines(lines: DataFrame, zone: str = "UTC", site: str = SITE_PREFI
                      value: str = "value") -> DataFrame:
     """The lines the cleaning job rejects, exactly as read, with the reason."""
     parsed = parse_access_log(lines, zone, site, value)
-    return parsed.where(F.col("error").isNotNull()).select(F.col(value).alias("value"), "error")
+    return keep_where(parsed, F.col("error").isNotNull()).select(F.col(value).alias("value"), "error")
 
 
 def video_rows(clean: DataFrame, content_type: str = "video") -> DataFrame:

@@ -12,6 +12,22 @@ ON_ERROR_CHOICES = ("drop", "keep", "fail")
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """``df.where(condition)``, with the columns the condition reads computed
+    once per row, in the projection that defines them.
+
+    Left alone, the optimizer pushes a filter below the projection that
+    defines its columns, inlining each derived column into the condition;
+    a parser's error column then recomputes the whole parse in the filter,
+    and the filter can even slide below a preceding round-robin
+    repartition into a single scan task. Tagging rows with their task number
+    (a non-deterministic column the condition also reads) keeps the filter
+    above the projection, where Spark evaluates common subexpressions once.
+    """
+    tagged = df.withColumn("_task", F.spark_partition_id())
+    return tagged.where(condition & (F.col("_task") >= 0)).drop("_task")
+
+
 def apply_on_error(parsed: DataFrame, error: str, good_columns: list[str | Column],
                    on_error: str = "drop", raw: str = "value", what: str = "row") -> DataFrame:
     """Apply a cleaning job's bad-row policy.
@@ -23,7 +39,7 @@ def apply_on_error(parsed: DataFrame, error: str, good_columns: list[str | Colum
     if on_error not in ON_ERROR_CHOICES:
         raise ValueError(f"on_error must be one of {ON_ERROR_CHOICES}, not {on_error!r}")
     if on_error == "drop":
-        return parsed.where(F.col(error).isNull()).select(*good_columns)
+        return keep_where(parsed, F.col(error).isNull()).select(*good_columns)
     if on_error == "keep":
         return parsed.select(*good_columns, F.col(raw).alias("raw_" + raw),
                              F.col(error).alias("error"))
@@ -35,7 +51,7 @@ def apply_on_error(parsed: DataFrame, error: str, good_columns: list[str | Colum
 
 def rejected(parsed: DataFrame, error: str, *keep: str | Column) -> DataFrame:
     """The rows a parser rejects, with their reason as ``error``."""
-    return parsed.where(F.col(error).isNotNull()).select(*keep, F.col(error).alias("error"))
+    return keep_where(parsed, F.col(error).isNotNull()).select(*keep, F.col(error).alias("error"))
 
 
 def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.jsonx import is_json_object
 from clickweave.functions.text import double_or_null, int_or_null, split_keep
-from clickweave.operators.common import apply_on_error, first_error
+from clickweave.operators.common import apply_on_error, first_error, keep_where
 
 # One device reading as JSON; timestamp is in epoch seconds.
 DEVICE_SCHEMA = ("device_id long, device_type string, ip string, cca3 string, cn string, "
@@ -95,7 +95,7 @@ def parse_embedded_json(lines: DataFrame, nested: bool = False, value: str = "va
 
 def extract_embedded_json(lines: DataFrame, nested: bool = False, value: str = "value") -> DataFrame:
     """``json`` of every line that holds an object."""
-    return parse_embedded_json(lines, nested, value).where(F.col("error").isNull()).select("json")
+    return keep_where(parse_embedded_json(lines, nested, value), F.col("error").isNull()).select("json")
 
 
 def parse_json_events(values: DataFrame, value: str = "value") -> DataFrame:

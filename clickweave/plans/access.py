@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.operators import access as A
 from clickweave.session import scratch_path
 from clickweave.sinks.files import replace_partition, write_lines, write_partitioned
-from clickweave.sources.files import read_partitioned, read_table, table_path
+from clickweave.sources.files import read_partitioned, read_table, spread, table_path
 
 DEFAULT_REPORT_DAY = "20260315"
 REPORT_SCHEMAS = {
@@ -31,7 +31,7 @@ def format_job(spark: SparkSession, log_path: str, output: str, zone: str = "UTC
                fmt: str = "parquet") -> DataFrame:
     """Write the tab-separated ``time, url, traffic, ip`` records of a raw
     log to ``output`` and return them."""
-    records = A.format_access_log(read_log_lines(spark, log_path, fmt), zone)
+    records = A.format_access_log(spread(A.line_heads(read_log_lines(spark, log_path, fmt))), zone)
     write_lines(records, output, sep="\t")
     return records
 
@@ -45,12 +45,13 @@ def clean_job(spark: SparkSession, log_path: str, ranges_path: str, output: str,
     lines = read_log_lines(spark, log_path, fmt)
     ranges = spark.read.parquet(ranges_path)
     policy = "fail" if on_error == "fail" else "drop"
-    clean = A.clean_access_log(lines, ranges, zone=zone, on_error=policy)
+    heads = lines if policy == "fail" else spread(A.line_heads(lines))
+    clean = A.clean_access_log(heads, ranges, zone=zone, on_error=policy)
     write_partitioned(clean, output, ["day"], codec=codec)
     if quarantine is not None or on_error == "keep":
         if quarantine is None:
             raise ValueError("on_error='keep' needs a quarantine location")
-        A.bad_access_lines(lines, zone).write.mode("overwrite").option(
+        A.bad_access_lines(spread(lines), zone).write.mode("overwrite").option(
             "compression", codec).parquet(quarantine)
 
 
@@ -106,7 +107,8 @@ def read_reports(spark: SparkSession, target: str, day: str | None = None) -> Da
 # ------------------------------------------------- queries over a table folder
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "access_log").select("value")
+    """Heads of the log lines, spread over all cores when the scan is narrow."""
+    return spread(A.line_heads(read_table(spark, tables, "access_log")))
 
 
 def _ranges(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,9 +15,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table by name from a folder of tables."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """A Parquet table by name from a folder of tables. With ``spread_rows``
+    a scan that yields fewer tasks than the cluster has cores is spread out
+    first (see ``spread``)."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
+
+
+def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Redistribute rows round-robin when a scan gives fewer tasks than the
+    cluster's default parallelism (a few large unsplittable files), so that
+    CPU-heavy parsing runs on every core. A large input already has many
+    splits and is returned as it is, without a shuffle."""
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
