@@ -125,3 +125,18 @@ def resume_from_saved_offsets(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema("key string, value string, topic string, partition int, "
                              "offset bigint, timestamp timestamp, batch_id bigint") \
         .parquet(f"{out}/rows").drop("batch_id")
+
+
+def rolling_word_totals_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Running word totals per occurrence, kept in streaming keyed state."""
+    out, ckpt = _paths(spark, "rolling_word_totals")
+    J.rolling_word_totals(spark, _source(tables), out, ckpt)
+    return spark.read.schema(J.ROLLING_OUTPUT).parquet(out)
+
+
+def windowed_word_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Word counts per 5-second window of message time, from a stream."""
+    out, ckpt = _paths(spark, "windowed_word_counts")
+    J.windowed_word_counts(spark, _source(tables), out, ckpt)
+    return spark.read.schema("window_start timestamp, window_end timestamp, word string, count bigint") \
+        .parquet(out)

@@ -287,3 +287,56 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
                         f"{target}/positions", batch_id)
 
     run_available(for_each_batch(fresh, handle), checkpoint)
+
+
+# ---------------------------------------------------- keyed running totals
+
+ROLLING_OUTPUT = "partition int, offset long, position int, word string, total long"
+
+
+def _rolling_update(key, chunks, state):
+    """Keyed state for one word: its total so far. The word's rows of this
+    micro-batch (bounded by the trigger cap) are put in arrival order and
+    numbered on from the stored total."""
+    import pandas as pd
+
+    rows = pd.concat(list(chunks), ignore_index=True)
+    rows = rows.sort_values(["timestamp", "partition", "offset", "position"], kind="stable")
+    before = state.get[0] if state.exists else 0
+    rows["total"] = before + pd.RangeIndex(1, len(rows) + 1)
+    state.update((int(before + len(rows)),))
+    yield rows[["partition", "offset", "position", "word", "total"]]
+
+
+def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
+                        max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+    """Emit each word occurrence with the word's running total, one output
+    row per input occurrence. One long per word is kept in the state store;
+    within a micro-batch a word's occurrences are ordered by message
+    timestamp, partition, offset and position. Totals match the batch
+    computation when micro-batches arrive in time order. The per-trigger cap
+    bounds how many rows of one word a task handles at once."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    keep = ("timestamp", "partition", "offset")
+    occurrences = W.tokens(topic_values(stream, "words", *keep), keep=keep, position="position")
+    totals = occurrences.groupBy("word").applyInPandasWithState(
+        _rolling_update, ROLLING_OUTPUT, "total long", "append", GroupStateTimeout.NoTimeout)
+    _file_sink(totals, target, checkpoint)
+
+
+def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         size: str = "5 seconds", max_per_trigger: int | None = None,
+                         fmt: str = "parquet") -> None:
+    """Word counts per tumbling window of message time, kept without expiry
+    so a late row still updates its own window; the complete table replaces
+    ``target`` on every trigger."""
+    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    words = W.tokens(topic_values(stream, "words", "timestamp"), keep=("timestamp",))
+    counts = W.windowed_counts(words, size=size)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(target)
+
+    run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
