@@ -13,8 +13,8 @@ from clickweave.functions.text import double_or_null, split_keep
 
 FEATURES = ["c1", "c2", "c3", "c4"]
 DEFAULT_SEED = 42
-# Rows are bucketed by hash for the distributed position numbering below.
-POSITION_BUCKETS = 256
+# Rows per bucket for the distributed position numbering below.
+ROWS_PER_BUCKET = 1_000_000
 
 
 def parse_labelled_rows(lines: DataFrame, features: list[str] = FEATURES, label: str = "species",
@@ -44,13 +44,17 @@ def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, by: tuple[str, ...] =
 
 
 def number_rows(df: DataFrame, key: str, position: str = "position",
-                buckets: int = POSITION_BUCKETS) -> DataFrame:
-    """Number rows 1..n in ascending ``key`` order without a single-task sort.
-
-    Rows go to ``buckets`` contiguous key ranges (by the key's top bits); each
-    bucket is numbered on its own and shifted by the sizes of the buckets
-    before it, taken from a tiny per-bucket count table.
+                buckets: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Number rows 1..n in ascending ``key`` (a 64-bit hash) order without a
+    single-task sort.
+
+    Rows go to contiguous key ranges (by the key's top bits), about
+    ``rows_per_bucket`` rows each unless ``buckets`` is given; each bucket
+    is numbered on its own and shifted by the sizes of the buckets before
+    it, taken from a tiny per-bucket count table.
     """
+    if buckets is None:
+        buckets = max(1, -(-df.count() // rows_per_bucket))
     bucket = F.floor((F.col(key).cast("double") + 9.223372036854776e18) / 1.8446744073709552e19
                      * buckets).cast("int")
     rows = df.withColumn("_b", bucket)

@@ -240,30 +240,38 @@ def device_log_extract_json(spark: SparkSession, tables: str, nested: bool = Fal
 
 # ---------------------------------------------------------- quarantine
 
-def _rejections(spark: SparkSession, tables: str) -> DataFrame:
+# The parser whose rules decide, per topic, which messages are rejected.
+QUARANTINE_PARSERS = {
+    "course_clicks": K.parse_course_clicks,
+    "pageviews": K.parse_pageviews,
+    "people": P.parse_people,
+    "people_json": P.parse_person_json,
+    "city_metrics": R.parse_city_metrics,
+    "flower_readings": R.parse_measurements,
+    "device_log": R.parse_embedded_json,
+}
+
+
+def rejected_messages(envelopes: DataFrame, parsers: dict | None = None) -> DataFrame:
+    """``topic, partition, offset, value, error`` of every message its
+    topic's parser rejects. Each topic is parsed in its own branch, filtered
+    on ``topic`` at the scan (a log stored partitioned or clustered by topic
+    reads only that topic's files); a single branch evaluating every parser
+    on every row costs several times more CPU."""
+    parsers = parsers or QUARANTINE_PARSERS
     envelope = ("topic", "partition", "offset")
-    parsers = {
-        "course_clicks": K.parse_course_clicks,
-        "pageviews": K.parse_pageviews,
-        "people": P.parse_people,
-        "people_json": P.parse_person_json,
-        "city_metrics": R.parse_city_metrics,
-        "flower_readings": R.parse_measurements,
-        "device_log": R.parse_embedded_json,
-    }
-    messages = _messages(spark, tables)
-    parts = [rejected(parse(topic_values(messages, topic, *envelope)), "error", *envelope, "value")
+    parts = [rejected(parse(topic_values(envelopes, topic, *envelope)), "error", *envelope, "value")
              for topic, parse in parsers.items()]
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
 def message_parse_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Messages their topic's parser rejects, written to a quarantine table."""
     target = scratch_path(spark, "message_quarantine")
-    _rejections(spark, tables).write.mode("overwrite").partitionBy("topic").parquet(target)
+    rejected_messages(_messages(spark, tables)).write.mode("overwrite").partitionBy("topic").parquet(target)
     return spark.read.schema("partition int, offset bigint, value string, error string, topic string") \
         .parquet(target).select("topic", "partition", "offset", "value", "error")
 

@@ -85,6 +85,7 @@ def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint:
     beacons = topic_values(stream, "pageviews", *ENVELOPE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         views = K.pageviews(batch)
         pv = K.hourly_pageviews(views).select(
             F.lit("count").alias("kind"), F.concat(F.lit("pv_"), "hour").alias("metric_key"),
@@ -102,6 +103,7 @@ def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint:
             F.lit(None).cast("string").alias("member"), F.col("until_offset").alias("n"))
         overwrite_batch(pv.unionByName(site_pv).unionByName(members).unionByName(ends),
                         f"{target}/deltas", batch_id)
+        batch.unpersist()
 
     run_available(for_each_batch(beacons, handle), checkpoint)
 
@@ -279,12 +281,14 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
     fresh = O.after_saved_offsets(stream, saved)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         rows = batch.select(F.col("key").cast("string").alias("key"),
                             F.col("value").cast("string").alias("value"),
                             "topic", "partition", "offset", "timestamp")
         overwrite_batch(rows, f"{target}/rows", batch_id)
         overwrite_batch(O.batch_ledger(batch).select("topic", "partition", "until_offset"),
                         f"{target}/positions", batch_id)
+        batch.unpersist()
 
     run_available(for_each_batch(fresh, handle), checkpoint)
 
