@@ -193,7 +193,7 @@ def first_people_rows(spark: SparkSession, tables: str) -> DataFrame:
 # -------------------------------------------------------------- devices
 
 def _devices(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "devices")
+    return read_table(spark, tables, "devices", spread_rows=True)
 
 
 def device_readings_parse(spark: SparkSession, tables: str) -> DataFrame:
