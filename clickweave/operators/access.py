@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clickweave.functions.net import ipv4_number, ipv4_prefix
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import format_in_zone, parse_zoned
-from clickweave.operators.common import apply_on_error, broadcast_if_small, first_error, keep_where
+from clickweave.operators.common import (apply_on_error, broadcast_if_small, distinct_hashed,
+                                        first_error, keep_where)
 
 # Pages of the course site; the path after it is TYPE/ID.
 SITE_PREFIX = "http://www.coursehub.example/"
@@ -227,11 +228,10 @@ def content_views_by_type(clean: DataFrame) -> DataFrame:
         F.sum("traffic").alias("traffics"))
 
 
-def distinct_ips_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``day, cms_id, approx_ips``: a HyperLogLog++ estimate of distinct
-    addresses per item and day (mergeable partial sketches, no exact set)."""
-    return (clean.groupBy("day", "cms_id")
-            .agg(F.approx_count_distinct("ip", rsd).cast("double").alias("approx_ips")))
+def distinct_ips_approx(clean: DataFrame) -> DataFrame:
+    """``day, cms_id, approx_ips``: distinct client addresses per item and
+    day, counted on 64-bit address hashes (see ``distinct_hashed``)."""
+    return distinct_hashed(clean, ["day", "cms_id"], "ip", "approx_ips")
 
 
 def traffic_percentiles_approx(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import format_in_zone, parse_utc
-from clickweave.operators.common import apply_on_error, first_error
+from clickweave.operators.common import apply_on_error, distinct_hashed, first_error
 
 CLICK_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 COURSE_PREFIX = "/class"
@@ -177,7 +177,8 @@ def daily_visitors(views: DataFrame) -> DataFrame:
     return visitor_members(views).groupBy("day").agg(F.count("*").alias("visitors"))
 
 
-def daily_visitors_approx(views: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``day, approx_visitors``: HyperLogLog++ estimate per day."""
-    return (views.groupBy(day_of_hour(F.col("hour")).alias("day"))
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_visitors")))
+def daily_visitors_approx(views: DataFrame) -> DataFrame:
+    """``day, approx_visitors``: distinct users per day counted on 64-bit
+    hashes of the user ids (see ``distinct_hashed``)."""
+    days = views.select(day_of_hour(F.col("hour")).alias("day"), "user_id")
+    return distinct_hashed(days, ["day"], "user_id", "approx_visitors")

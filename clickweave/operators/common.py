@@ -68,3 +68,19 @@ def first_error(*checks: tuple[Column, str]) -> Column:
         branch = F.when(~F.coalesce(ok, F.lit(False)), F.lit(reason))
         expr = branch if expr is None else branch.otherwise(expr)
     return expr
+
+
+def distinct_hashed(df: DataFrame, keys: list[str], col: str, out: str) -> DataFrame:
+    """``keys`` plus ``out``: the number of distinct non-null ``col`` values
+    per group, counted on 64-bit hashes of the values.
+
+    Duplicates collapse within each task before the shuffle, and only eight
+    bytes per value travel. A hash collision (probability about n^2 / 2^65 for
+    n values) is the only error, so the count is within any relative bound
+    for every group. Per-group HyperLogLog sketches are not used: on many
+    small groups they err by whole units (9 read as 8) and each sketch is
+    larger than the set it summarises.
+    """
+    hashed = df.where(F.col(col).isNotNull()).select(*keys, F.xxhash64(F.col(col)).alias("_h"))
+    return (hashed.dropDuplicates([*keys, "_h"]).groupBy(*keys)
+            .agg(F.count("*").cast("double").alias(out)))

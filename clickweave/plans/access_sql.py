@@ -87,3 +87,9 @@ SELECT ip, arg_max(r.city, r.ip_start) AS city
 FROM numbered n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
 GROUP BY ip
 """
+
+DAILY_VIDEO_DISTINCT_IPS_SQL = f"""
+WITH clean AS ({CLEAN_ACCESS_ROWS_SQL})
+SELECT day, cms_id, CAST(count(DISTINCT ip) AS DOUBLE) AS approx_ips FROM clean WHERE cms_type = 'video'
+GROUP BY day, cms_id
+"""

@@ -83,6 +83,11 @@ WITH views AS ({PAGEVIEWS_SQL})
 SELECT substr(hour, 1, 10) AS day, count(DISTINCT user_id) AS visitors FROM views GROUP BY 1
 """
 
+DAILY_VISITORS_APPROX_SQL = f"""
+WITH views AS ({PAGEVIEWS_SQL})
+SELECT substr(hour, 1, 10) AS day, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_visitors FROM views GROUP BY 1
+"""
+
 TRAFFIC_COUNTERS_SQL = f"""
 WITH views AS ({PAGEVIEWS_SQL})
 SELECT 'pv_' || hour AS metric_key, count(*) AS n FROM views GROUP BY hour
