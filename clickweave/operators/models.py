@@ -31,16 +31,25 @@ def parse_labelled_rows(lines: DataFrame, features: list[str] = FEATURES, label:
     return parsed.where(ok).drop("_n")
 
 
+ROW_ID = "_row_id"
+
+
+def identify_rows(df: DataFrame) -> DataFrame:
+    """Adds a row id taken at the scan, before any shuffle, so that repeated
+    lines are told apart and seeded hashes do not depend on shuffle settings."""
+    return df if ROW_ID in df.columns else df.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def row_hash(seed: int, *cols: str):
-    """A seeded 64-bit hash of the given columns plus the row's position in
-    the input, so repeated lines are told apart."""
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.monotonically_increasing_id())
+    """A seeded 64-bit hash of the given columns and the row id; the input
+    must carry the id (see ``identify_rows``)."""
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols], F.col(ROW_ID))
 
 
 def shuffle_rows(df: DataFrame, seed: int = DEFAULT_SEED, by: tuple[str, ...] = ("value",)) -> DataFrame:
     """A seeded random order: rows sorted by a seeded hash (a distributed
     range sort)."""
-    return df.withColumn("_h", row_hash(seed, *by)).orderBy("_h").drop("_h")
+    return identify_rows(df).withColumn("_h", row_hash(seed, *by)).orderBy("_h").drop("_h")
 
 
 def number_rows(df: DataFrame, key: str, position: str = "position",
@@ -73,7 +82,7 @@ def split_train_test(df: DataFrame, test_fraction: float = 0.3, seed: int = DEFA
     of the rows, ``train`` for the rest; the same seed and input give the
     same assignment."""
     u = F.pmod(row_hash(seed + 1, *by), F.lit(1_000_000)) / 1_000_000.0
-    return df.withColumn(split, F.when(u < test_fraction, "test").otherwise("train"))
+    return identify_rows(df).withColumn(split, F.when(u < test_fraction, "test").otherwise("train"))
 
 
 def label_index(df: DataFrame, label: str = "species", index: str = "label_index") -> DataFrame:

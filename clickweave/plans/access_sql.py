@@ -41,6 +41,46 @@ FROM numbered n LEFT JOIN ip_ranges r ON n.ipn BETWEEN r.ip_start AND r.ip_end
 GROUP BY line_no, url, cms_type, cms_id, traffic, ip, time, day
 """
 
+# Tab-separated records of lines with at least 12 tokens and a real time.
+FORMATTED_ACCESS_ROWS_SQL = r"""
+WITH fields AS (
+  SELECT string_split(value, ' ') AS tok FROM access_log
+), timed AS (
+  SELECT tok, try_strptime(replace(replace(tok[4] || ' ' || tok[5], '[', ''), ']', ''),
+                           '%d/%b/%Y:%H:%M:%S %z') AS ts
+  FROM fields WHERE len(tok) >= 12
+)
+SELECT strftime(timezone('UTC', ts), '%Y-%m-%d %H:%M:%S') AS time, replace(tok[12], '"', '') AS url,
+       tok[10] AS traffic, tok[1] AS ip
+FROM timed WHERE ts IS NOT NULL
+"""
+
+# Lines the cleaning rules reject, with the first failing rule as the reason.
+ACCESS_BAD_LINES_SQL = r"""
+WITH fields AS (
+  SELECT value, string_split(value, ' ') AS tok FROM access_log
+), checked AS (
+  SELECT value, len(tok) >= 12 AS enough,
+         try_strptime(replace(replace(tok[4] || ' ' || tok[5], '[', ''), ']', ''),
+                      '%d/%b/%Y:%H:%M:%S %z') IS NOT NULL AS real_time,
+         regexp_full_match(tok[10], '[+-]?[0-9]+') AND TRY_CAST(tok[10] AS BIGINT) IS NOT NULL AS int_traffic,
+         starts_with(replace(tok[12], '"', ''), 'http://www.coursehub.example/') AS on_site,
+         string_split(rtrim(substr(replace(tok[12], '"', ''), 30), '/'), '/') AS parts
+  FROM fields
+), reasons AS (
+  SELECT value,
+         CASE WHEN NOT enough THEN 'too few tokens'
+              WHEN NOT real_time THEN 'unreal time'
+              WHEN NOT coalesce(int_traffic, false) THEN 'traffic not an integer'
+              WHEN NOT coalesce(on_site, false) THEN 'not a page of the site'
+              WHEN len(parts) >= 2 AND NOT coalesce(regexp_full_match(parts[2], '[+-]?[0-9]+')
+                   AND TRY_CAST(parts[2] AS BIGINT) IS NOT NULL, false) THEN 'content id not an integer'
+         END AS error
+  FROM checked
+)
+SELECT value, error FROM reasons WHERE error IS NOT NULL
+"""
+
 DAILY_CITY_VIDEO_VIEWS_SQL = f"""
 WITH clean AS ({CLEAN_ACCESS_ROWS_SQL})
 SELECT day, city, cms_id, count(*) AS times FROM clean WHERE cms_type = 'video'

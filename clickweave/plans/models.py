@@ -16,14 +16,14 @@ from clickweave.streaming.runner import run_available
 
 
 def _flowers(spark: SparkSession, tables: str) -> DataFrame:
-    return M.parse_labelled_rows(read_table(spark, tables, "flower_train"))
+    return M.identify_rows(M.parse_labelled_rows(read_table(spark, tables, "flower_train")))
 
 
 def train_flower_model(spark: SparkSession, train_path: str, model_path: str,
                        seed: int = M.DEFAULT_SEED) -> DataFrame:
     """Train the species tree on a table of CSV lines and save it with its
     species order. Returns ``train_rows, test_rows, accuracy, test_error``."""
-    rows = M.parse_labelled_rows(spark.read.parquet(train_path))
+    rows = M.identify_rows(M.parse_labelled_rows(spark.read.parquet(train_path)))
     indexer = M.fit_label_indexer(rows)
     split = M.split_train_test(M.shuffle_rows(rows, seed), seed=seed).persist()
     try:
@@ -94,7 +94,7 @@ def boosted_trees_train(spark: SparkSession, tables: str, num_features: int = 20
     features with at most 4 values categorical, 70/30 seeded split, 10
     rounds. Prints the fitted trees and saves the whole pipeline."""
     cols = [f"f{i}" for i in range(1, num_features + 1)]
-    samples = M.libsvm_rows(read_table(spark, tables, "boost_samples"), num_features)
+    samples = M.identify_rows(M.libsvm_rows(read_table(spark, tables, "boost_samples"), num_features))
     samples = M.assemble_features(samples.withColumn("label_text", F.col("label").cast("string")), cols)
     label_indexer = M.fit_label_indexer(samples, "label_text", out="label_index")
     feature_indexer = M.index_features(samples)

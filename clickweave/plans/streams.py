@@ -54,7 +54,7 @@ def route_clicks_by_status(spark: SparkSession, tables: str) -> DataFrame:
 def people_ingest_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Person lines ingested as typed documents."""
     out, ckpt = _paths(spark, "people_collection")
-    J.ingest_people(spark, _source(tables), out, ckpt)
+    J.ingest_people(spark, _source(tables), out, ckpt, starting="earliest", max_per_trigger=1)
     return spark.read.schema("name string, country string, age int").parquet(out)
 
 

@@ -34,7 +34,7 @@ def test_labelled_rows_and_label_index(spark):
 
 
 def test_shuffle_and_split_are_seeded(spark):
-    rows = M.parse_labelled_rows(rule_lines(spark))
+    rows = M.identify_rows(M.parse_labelled_rows(rule_lines(spark)))
     keyed = rows.withColumn("_h", M.row_hash(7, "value"))
     numbered = M.number_rows(keyed, "_h", buckets=16)
     positions = sorted(r["position"] for r in numbered.collect())
@@ -45,6 +45,15 @@ def test_shuffle_and_split_are_seeded(spark):
     share = split.where(F.col("split") == "test").count() / 1500
     assert abs(share - 0.3) <= max(0.02, 2 / 1500 ** 0.5)
     assert bag(split.collect()) == bag(M.split_train_test(rows, seed=3).collect())
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    shuffled_split = M.split_train_test(M.shuffle_rows(rows, 3), seed=3)
+    first = bag(shuffled_split.select("value", "split").collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = bag(M.split_train_test(M.shuffle_rows(rows, 3), seed=3).select("value", "split").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert first == again
 
 
 def test_tree_learns_rule_and_reloads(spark, tmp_path):
