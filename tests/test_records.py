@@ -59,3 +59,10 @@ def test_embedded_json_and_delimited(spark):
                                                           ("z ", 1, 2, 3, 1.5, 2.0)])
     events = spark.createDataFrame([('{"a": "x", "b": 7, "d": 1}',), ("oops",)], "value string")
     assert bag(R.parse_json_events(events).collect()) == bag([("x", "7", None), (None, None, None)])
+
+
+def test_cast_columns_and_explode_map(spark):
+    df = spark.createDataFrame([("1", "x", {"a": 1}), ("2.5", "7", {})], "a string, b string, m map<string,int>")
+    typed = R.cast_columns(df, {"a": "int", "b": "bigint"}).select("a", "b").collect()
+    assert [tuple(r) for r in typed] == [(1, None), (None, 7)]
+    assert [tuple(r) for r in R.explode_map(df, "m", ["b"]).collect()] == [("x", "a", 1)]

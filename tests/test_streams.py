@@ -145,3 +145,14 @@ def test_stream_running_totals_match_batch(spark, tmp_path):
     J.windowed_word_counts(spark, source, windows, str(tmp_path / "ckpt2"), max_per_trigger=1)
     assert bag(spark.read.parquet(windows).collect()) == bag(
         W.windowed_counts(W.tokens(every, keep=("timestamp",))).collect())
+
+
+def test_saved_positions_seed_a_broker_start(spark):
+    import json
+
+    from clickweave.operators.offsets import starting_offsets_json
+
+    saved = spark.createDataFrame([("course_clicks", 0, 40), ("course_clicks", 0, 40), ("people", 1, 30),
+                                   ("retired_topic", 0, 7)], "topic string, partition int, until_offset long")
+    seeded = json.loads(starting_offsets_json(saved, ["course_clicks", "people", "words"]))
+    assert seeded == {"course_clicks": {"0": 40}, "people": {"1": 30}}
