@@ -38,13 +38,19 @@ def after_saved_offsets(envelopes: DataFrame, saved: DataFrame) -> DataFrame:
             .drop("until_offset"))
 
 
-def starting_offsets_json(saved: DataFrame, topics: list[str]) -> str:
+def starting_offsets_json(saved: DataFrame, topics: list[str],
+                          partitions: dict[str, list[int]] | None = None) -> str:
     """Saved positions as a broker ``startingOffsets`` JSON document, for
-    seeding a new stream. Partitions without a position start at the
-    earliest offset (-2). Positions are one row per partition."""
+    seeding a new stream. ``partitions`` lists each topic's partitions; those
+    without a saved position start at the earliest offset (-2), since a broker
+    start document must name every partition of a topic it names. Positions
+    are one row per partition, so the collected table stays small."""
     import json
 
     positions: dict[str, dict[str, int]] = {t: {} for t in topics}
+    for topic, parts in (partitions or {}).items():
+        if topic in positions:
+            positions[topic].update({str(p): -2 for p in parts})
     for row in saved.where(F.col("topic").isin(topics)).dropDuplicates(LEDGER_KEYS).collect():
         positions[row["topic"]][str(row["partition"])] = int(row["until_offset"])
     return json.dumps({t: p for t, p in positions.items() if p})

@@ -154,5 +154,6 @@ def test_saved_positions_seed_a_broker_start(spark):
 
     saved = spark.createDataFrame([("course_clicks", 0, 40), ("course_clicks", 0, 40), ("people", 1, 30),
                                    ("retired_topic", 0, 7)], "topic string, partition int, until_offset long")
-    seeded = json.loads(starting_offsets_json(saved, ["course_clicks", "people", "words"]))
-    assert seeded == {"course_clicks": {"0": 40}, "people": {"1": 30}}
+    seeded = json.loads(starting_offsets_json(saved, ["course_clicks", "people", "words"],
+                                              {"course_clicks": [0, 1, 2], "words": [0]}))
+    assert seeded == {"course_clicks": {"0": 40, "1": -2, "2": -2}, "people": {"1": 30}, "words": {"0": -2}}
