@@ -271,13 +271,18 @@ def read_ledger(spark: SparkSession, target: str) -> DataFrame:
 
 
 def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target: str,
-                      checkpoint: str, fmt: str = "parquet") -> None:
+                      checkpoint: str, fmt: str = "parquet", starting: str = "earliest",
+                      options: dict[str, str] | None = None) -> None:
     """Consume messages from saved positions: rows before a partition's saved
     ``until_offset`` are skipped, partitions without one start at the
     earliest offset. After each batch's rows are written, the batch's end
     positions are written next to them. After a stop the checkpoint, not the
-    saved positions, decides where reading resumes."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    saved positions, decides where reading resumes.
+
+    For a broker, pass ``starting`` built by
+    ``operators.offsets.starting_offsets_json`` so the broker itself skips
+    what was processed; the offset filter stays as a guard."""
+    stream = read_message_stream(spark, source, fmt=fmt, starting=starting, options=options)
     fresh = O.after_saved_offsets(stream, saved)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
