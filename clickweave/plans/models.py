@@ -23,7 +23,7 @@ def train_flower_model(spark: SparkSession, train_path: str, model_path: str,
                        seed: int = M.DEFAULT_SEED) -> DataFrame:
     """Train the species tree on a table of CSV lines and save it with its
     species order. Returns ``train_rows, test_rows, accuracy, test_error``."""
-    rows = M.identify_rows(M.parse_labelled_rows(spark.read.parquet(train_path)))
+    rows = M.identify_rows(M.parse_labelled_rows(spark.read.parquet(train_path))).persist()
     indexer = M.fit_label_indexer(rows)
     split = M.split_train_test(M.shuffle_rows(rows, seed), seed=seed).persist()
     try:
@@ -34,6 +34,7 @@ def train_flower_model(spark: SparkSession, train_path: str, model_path: str,
         train_rows = train.count()
     finally:
         split.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(
         [(train_rows, metrics["test_rows"], metrics["accuracy"], metrics["test_error"])],
         "train_rows bigint, test_rows bigint, accuracy double, test_error double")
@@ -95,7 +96,8 @@ def boosted_trees_train(spark: SparkSession, tables: str, num_features: int = 20
     rounds. Prints the fitted trees and saves the whole pipeline."""
     cols = [f"f{i}" for i in range(1, num_features + 1)]
     samples = M.identify_rows(M.libsvm_rows(read_table(spark, tables, "boost_samples"), num_features))
-    samples = M.assemble_features(samples.withColumn("label_text", F.col("label").cast("string")), cols)
+    samples = M.assemble_features(samples.withColumn("label_text", F.col("label").cast("string")),
+                                  cols).persist()
     label_indexer = M.fit_label_indexer(samples, "label_text", out="label_index")
     feature_indexer = M.index_features(samples)
     split = M.split_train_test(samples, seed=seed, by=tuple(cols)).persist()
@@ -109,5 +111,6 @@ def boosted_trees_train(spark: SparkSession, tables: str, num_features: int = 20
         metrics = M.accuracy(model.transform(test), label="label_index").collect()[0]
     finally:
         split.unpersist()
+        samples.unpersist()
     return spark.createDataFrame([(metrics["test_rows"], metrics["accuracy"], metrics["test_error"])],
                                  "test_rows bigint, accuracy double, test_error double")
