@@ -82,11 +82,21 @@ def read_documents(spark: SparkSession, collection: str, where: Column | str | N
     return df.where(where) if where is not None else df
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _file_status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+    return fs.getFileStatus(hadoop_path) if fs.exists(hadoop_path) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the cluster's file system."""
+    return _file_status(spark, path) is not None
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",

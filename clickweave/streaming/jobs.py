@@ -23,7 +23,7 @@ from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.access import clean_access_log
 from clickweave.sinks.files import overwrite_batch
-from clickweave.sources.files import stream_files
+from clickweave.sources.files import path_exists, stream_files
 from clickweave.sources.messages import read_message_stream, topic_values
 from clickweave.streaming.runner import for_each_batch, run_available
 
@@ -69,12 +69,36 @@ def course_click_counters(spark: SparkSession, source: str, target: str, checkpo
 
 
 def read_course_click_counters(spark: SparkSession, target: str) -> DataFrame:
-    """Current counter totals; readable while the stream runs."""
+    """Current counter totals; readable while the stream runs. The newest
+    compacted base (if any) is added to the deltas of later batches."""
     deltas = spark.read.schema("day_course string, click_count bigint, batch_id bigint") \
         .parquet(f"{target}/deltas")
+    if path_exists(spark, f"{target}/base"):
+        base = spark.read.schema("day_course string, click_count bigint, through bigint") \
+            .parquet(f"{target}/base")
+        through = base.agg(F.max("through")).collect()[0][0]
+        if through is not None:
+            deltas = deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
+                base.where(F.col("through") == through).drop("through"))
     return deltas.groupBy("day_course").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
+def compact_course_click_counters(spark: SparkSession, target: str) -> int | None:
+    """Fold every committed delta into a new base version ``through=N``
+    (N the last batch folded in) and return N. Readers switch to the new
+    base once it is complete; deltas and older bases are left in place, so
+    a reader that started earlier still sees a consistent table, and a
+    replayed batch after N still replaces its own delta."""
+    deltas = spark.read.schema("day_course string, click_count bigint, batch_id bigint") \
+        .parquet(f"{target}/deltas")
+    through = deltas.agg(F.max("batch_id")).collect()[0][0]
+    if through is None:
+        return None
+    totals = read_course_click_counters(spark, target)
+    totals.write.mode("overwrite").parquet(f"{target}/base/through={through}")
+    return int(through)
+
+
 def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint: str,
                      max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
     """Keep hourly page views, site-hour page views and daily visitor sets

@@ -157,3 +157,18 @@ def test_saved_positions_seed_a_broker_start(spark):
     seeded = json.loads(starting_offsets_json(saved, ["course_clicks", "people", "words"],
                                               {"course_clicks": [0, 1, 2], "words": [0]}))
     assert seeded == {"course_clicks": {"0": 40, "1": -2, "2": -2}, "people": {"1": 30}, "words": {"0": -2}}
+
+
+def test_compaction_keeps_totals(spark, tmp_path):
+    source, target, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    os.makedirs(source)
+    write_file(envelopes(spark, "course_clicks", [click("/class/1.html"), click("/class/2.html")]), source, "b0")
+    J.course_click_counters(spark, source, target, ckpt, max_per_trigger=1)
+    assert J.compact_course_click_counters(spark, target) == 0
+    write_file(envelopes(spark, "course_clicks", [click("/class/1.html")], 10), source, "b1")
+    J.course_click_counters(spark, source, target, ckpt, max_per_trigger=1)
+    assert dict(J.read_course_click_counters(spark, target).collect()) == {"20260305_1": 2, "20260305_2": 1}
+    assert J.compact_course_click_counters(spark, target) == 1
+    drop_last_commit(ckpt)
+    J.course_click_counters(spark, source, target, ckpt, max_per_trigger=1)
+    assert dict(J.read_course_click_counters(spark, target).collect()) == {"20260305_1": 2, "20260305_2": 1}
