@@ -327,20 +327,6 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
 ROLLING_OUTPUT = "partition int, offset long, position int, word string, total long"
 
 
-def _rolling_update(key, chunks, state):
-    """Keyed state for one word: its total so far. The word's rows of this
-    micro-batch (bounded by the trigger cap) are put in arrival order and
-    numbered on from the stored total."""
-    import pandas as pd
-
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["timestamp", "partition", "offset", "position"], kind="stable")
-    before = state.get[0] if state.exists else 0
-    rows["total"] = before + pd.RangeIndex(1, len(rows) + 1)
-    state.update((int(before + len(rows)),))
-    yield rows[["partition", "offset", "position", "word", "total"]]
-
-
 def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
     """Emit each word occurrence with the word's running total, one output
@@ -351,11 +337,24 @@ def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoin
     bounds how many rows of one word a task handles at once."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    def update(key, chunks, state):
+        # Keyed state for one word: its total so far. The word's rows of this
+        # micro-batch are put in arrival order and numbered on from the total.
+        # Defined here so that it travels to the Python workers by value.
+        import pandas as pd
+
+        rows = pd.concat(list(chunks), ignore_index=True)
+        rows = rows.sort_values(["timestamp", "partition", "offset", "position"], kind="stable")
+        before = state.get[0] if state.exists else 0
+        rows["total"] = before + pd.RangeIndex(1, len(rows) + 1)
+        state.update((int(before + len(rows)),))
+        yield rows[["partition", "offset", "position", "word", "total"]]
+
     stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
     keep = ("timestamp", "partition", "offset")
     occurrences = W.tokens(topic_values(stream, "words", *keep), keep=keep, position="position")
     totals = occurrences.groupBy("word").applyInPandasWithState(
-        _rolling_update, ROLLING_OUTPUT, "total long", "append", GroupStateTimeout.NoTimeout)
+        update, ROLLING_OUTPUT, "total long", "append", GroupStateTimeout.NoTimeout)
     _file_sink(totals, target, checkpoint)
 
 
