@@ -80,7 +80,7 @@ def windowed_sums(numbers: DataFrame, time: str = "timestamp", size: str = "5 se
 
 
 def rolling_totals(occurrences: DataFrame, key: str, order: list[str],
-                   chunk_seconds: int = 3600, time: str = "timestamp",
+                   chunk_seconds: int = 60, time: str = "timestamp",
                    total: str = "total") -> DataFrame:
     """Adds ``total``: the number of rows of the same ``key`` up to and
     including this one, under ``order`` (whose first column is ``time``).

@@ -128,10 +128,10 @@ def resume_from_saved_offsets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rolling_word_totals_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Running word totals per occurrence, kept in streaming keyed state."""
+    """Running word totals per occurrence, carried across micro-batches."""
     out, ckpt = _paths(spark, "rolling_word_totals")
     J.rolling_word_totals(spark, _source(tables), out, ckpt)
-    return spark.read.schema(J.ROLLING_OUTPUT).parquet(out)
+    return J.read_rolling_word_totals(spark, out)
 
 
 def windowed_word_counts_stream(spark: SparkSession, tables: str) -> DataFrame:

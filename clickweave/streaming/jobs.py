@@ -22,6 +22,7 @@ from clickweave.operators import people as P
 from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.access import clean_access_log
+from clickweave.operators.common import broadcast_if_small
 from clickweave.sinks.files import overwrite_batch
 from clickweave.sources.files import path_exists, stream_files
 from clickweave.sources.messages import read_message_stream, topic_values
@@ -322,40 +323,54 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
     run_available(for_each_batch(fresh, handle), checkpoint)
 
 
-# ---------------------------------------------------- keyed running totals
+# ---------------------------------------------------- lasting running totals
 
 ROLLING_OUTPUT = "partition int, offset long, position int, word string, total long"
+ROLLING_ORDER = ["timestamp", "partition", "offset", "position"]
 
 
 def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
-    """Emit each word occurrence with the word's running total, one output
-    row per input occurrence. One long per word is kept in the state store;
-    within a micro-batch a word's occurrences are ordered by message
-    timestamp, partition, offset and position. Totals match the batch
-    computation when micro-batches arrive in time order. The per-trigger cap
-    bounds how many rows of one word a task handles at once."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    def update(key, chunks, state):
-        # Keyed state for one word: its total so far. The word's rows of this
-        # micro-batch are put in arrival order and numbered on from the total.
-        # Defined here so that it travels to the Python workers by value.
-        import pandas as pd
-
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows.sort_values(["timestamp", "partition", "offset", "position"], kind="stable")
-        before = state.get[0] if state.exists else 0
-        rows["total"] = before + pd.RangeIndex(1, len(rows) + 1)
-        state.update((int(before + len(rows)),))
-        yield rows[["partition", "offset", "position", "word", "total"]]
-
+                        max_per_trigger: int | None = None, chunk_seconds: int = 60,
+                        fmt: str = "parquet") -> None:
+    """Emit each word occurrence with the word's running total over the
+    whole stream, one output row per occurrence.
+
+    Within a micro-batch, occurrences are numbered per word in the order of
+    message timestamp, partition, offset and position, with the batch job's
+    time-chunked numbering (a hot word is spread over its chunks, never
+    gathered in one task). Each batch then adds the word's total from earlier
+    batches, kept as per-batch word counts in ``target/counts``; the counts
+    and the rows are written to the batch's own partitions, so a replayed
+    batch rewrites them. Totals match the batch computation when
+    micro-batches arrive in time order.
+    """
     stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
     keep = ("timestamp", "partition", "offset")
-    occurrences = W.tokens(topic_values(stream, "words", *keep), keep=keep, position="position")
-    totals = occurrences.groupBy("word").applyInPandasWithState(
-        update, ROLLING_OUTPUT, "total long", "append", GroupStateTimeout.NoTimeout)
-    _file_sink(totals, target, checkpoint)
+    lines = topic_values(stream, "words", *keep)
+    counts_path = f"{target}/counts"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        occurrences = W.tokens(batch, keep=keep, position="position")
+        within = W.rolling_totals(occurrences, "word", ROLLING_ORDER, chunk_seconds=chunk_seconds)
+        if path_exists(spark, counts_path):
+            earlier = (spark.read.schema("word string, n bigint, batch_id bigint").parquet(counts_path)
+                       .where(F.col("batch_id") < batch_id)
+                       .groupBy("word").agg(F.sum("n").alias("_before")))
+            within = (within.join(broadcast_if_small(earlier), "word", "left")
+                      .withColumn("total", F.col("total") + F.coalesce(F.col("_before"), F.lit(0))))
+        overwrite_batch(within.select("partition", "offset", "position", "word",
+                                      F.col("total").cast("bigint").alias("total")),
+                        f"{target}/rows", batch_id)
+        overwrite_batch(occurrences.groupBy("word").agg(F.count("*").alias("n")), counts_path, batch_id)
+        batch.unpersist()
+
+    run_available(for_each_batch(lines, handle), checkpoint)
+
+
+def read_rolling_word_totals(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(ROLLING_OUTPUT + ", batch_id bigint").parquet(f"{target}/rows") \
+        .drop("batch_id")
 
 
 def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,

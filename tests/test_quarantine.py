@@ -20,7 +20,7 @@ def test_quarantine_accounts_for_every_message(spark, tables):
     for topic, n_good in good.items():
         assert n_good + bad_counts.get(topic, 0) == totals[topic], topic
     people = topic_values(envelopes, "people")
-    short = people.where(F.size(F.split("value", ":", -1)) < 3).count()
+    short = people.where(F.col("value").isNull() | (F.size(F.split("value", ":", -1)) < 3)).count()
     assert bad_counts.get("people", 0) == short
     assert set(bad_counts) <= set(plans.QUARANTINE_PARSERS)
     assert bad.where(F.col("error").isNull()).count() == 0

@@ -134,13 +134,16 @@ def test_stream_running_totals_match_batch(spark, tmp_path):
         write_file(envelopes(spark, "words", p, 10 * i), source, f"b{i}")
     out = str(tmp_path / "totals")
     J.rolling_word_totals(spark, source, out, str(tmp_path / "ckpt"), max_per_trigger=1)
-    got = bag(spark.read.parquet(out).collect())
+    drop_last_commit(str(tmp_path / "ckpt"))
+    J.rolling_word_totals(spark, source, out, str(tmp_path / "ckpt"), max_per_trigger=1)
+    got = bag(J.read_rolling_word_totals(spark, out).collect())
     every = envelopes(spark, "words", parts[0]).unionByName(envelopes(spark, "words", parts[1], 10)) \
         .unionByName(envelopes(spark, "words", parts[2], 20)).withColumn("value", F.col("value").cast("string"))
     occ = W.tokens(every, keep=("timestamp", "partition", "offset"), position="position")
     batch = W.rolling_totals(occ, "word", ["timestamp", "partition", "offset", "position"])
     assert got == bag(batch.select("partition", "offset", "position", "word", "total").collect())
-    assert sorted(r["total"] for r in spark.read.parquet(out).where("word = 'a'").collect()) == [1, 2, 3, 4]
+    assert sorted(r["total"] for r in J.read_rolling_word_totals(spark, out).where("word = 'a'").collect()) == [
+        1, 2, 3, 4]
     windows = str(tmp_path / "windows")
     J.windowed_word_counts(spark, source, windows, str(tmp_path / "ckpt2"), max_per_trigger=1)
     assert bag(spark.read.parquet(windows).collect()) == bag(
