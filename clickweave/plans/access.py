@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import access as A
 from clickweave.session import scratch_path
-from clickweave.sinks.files import replace_partition, write_lines, write_partitioned
+from clickweave.sinks.files import (delete_where_jdbc, replace_partition, write_jdbc, write_lines,
+                                   write_partitioned)
 from clickweave.sources.files import read_partitioned, read_table, spread, table_path
 
 DEFAULT_REPORT_DAY = "20260315"
@@ -60,6 +61,27 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, A.CLEAN_SCHEMA).select(*A.CLEAN_COLUMNS)
 
 
+def day_aggregate(spark: SparkSession, clean_path: str, day: str,
+                  content_type: str = "video") -> DataFrame:
+    """Views and bytes per ``(city, cms_id)`` for one day, read from the
+    day-partitioned clean table (the day test prunes partitions)."""
+    day_rows = A.filter_content(read_clean(spark, clean_path), day, content_type)
+    return day_rows.groupBy("city", "cms_id").agg(F.count("*").alias("times"),
+                                                  F.sum("traffic").alias("traffics"))
+
+
+def daily_report_frames(per_city: DataFrame, day: str, n: int = 3) -> dict[str, DataFrame]:
+    """The day's three reports derived from its ``(city, cms_id)`` aggregate:
+    views and traffic per item, and each city's top ``n``; each has ``day``."""
+    stamp = F.lit(day).alias("day")
+    return {
+        "views": per_city.groupBy("cms_id").agg(F.sum("times").alias("times")).select(stamp, "*"),
+        "traffic": per_city.groupBy("cms_id").agg(F.sum("traffics").alias("traffics")).select(stamp, "*"),
+        "city_top": A.top_content_by_city(per_city.withColumn("day", F.lit(day)), n=n).select(
+            "day", "city", "cms_id", "times", "times_rank"),
+    }
+
+
 def refresh_daily_reports(spark: SparkSession, clean_path: str, day: str, target: str,
                           n: int = 3, content_type: str = "video") -> None:
     """Recompute one day's three reports from the clean table and replace
@@ -70,18 +92,31 @@ def refresh_daily_reports(spark: SparkSession, clean_path: str, day: str, target
     Each report's day partition is overwritten, so a rerun gives the same
     tables, an empty day empties that day, and other days are untouched.
     """
-    day_rows = A.filter_content(read_clean(spark, clean_path), day, content_type)
-    per_city = (day_rows.groupBy("city", "cms_id")
-                .agg(F.count("*").alias("times"), F.sum("traffic").alias("traffics"))
-                .persist())
+    per_city = day_aggregate(spark, clean_path, day, content_type).persist()
+    try:
+        for report, frame in daily_report_frames(per_city, day, n).items():
+            replace_partition(frame, f"{target}/{report}", "day", day)
+    finally:
+        per_city.unpersist()
+
+
+def refresh_daily_reports_jdbc(spark: SparkSession, clean_path: str, day: str, url: str,
+                               tables: dict[str, str] | None = None,
+                               properties: dict[str, str] | None = None, batch_size: int = 1000,
+                               n: int = 3) -> None:
+    """The relational form of ``refresh_daily_reports``: for each report,
+    delete the day's rows in one statement, then append the recomputed rows
+    in batches (one transaction per task). Errors raise. A crash between the
+    two leaves the day empty until the rerun, which restores it."""
+    tables = tables or {"views": "DAY_VIDEO_VIEWS", "traffic": "DAY_VIDEO_TRAFFIC",
+                        "city_top": "DAY_CITY_TOP_VIDEOS"}
+    per_city = day_aggregate(spark, clean_path, day).persist()
     try:
-        views = per_city.groupBy("cms_id").agg(F.sum("times").alias("times"))
-        traffic = per_city.groupBy("cms_id").agg(F.sum("traffics").alias("traffics"))
-        top = A.top_content_by_city(per_city.withColumn("day", F.lit(day)), n=n)
-        replace_partition(views, f"{target}/views", "day", day)
-        replace_partition(traffic, f"{target}/traffic", "day", day)
-        replace_partition(top.select("city", "cms_id", "times", "times_rank"),
-                          f"{target}/city_top", "day", day)
+        for report, frame in daily_report_frames(per_city, day, n).items():
+            types = "day VARCHAR(8), city VARCHAR(512)" if report == "city_top" else "day VARCHAR(8)"
+            delete_where_jdbc(spark, url, tables[report], "day", day, properties)
+            write_jdbc(frame, url, tables[report], mode="append", batch_size=batch_size,
+                       properties={**(properties or {}), "createTableColumnTypes": types})
     finally:
         per_city.unpersist()
 

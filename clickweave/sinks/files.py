@@ -93,3 +93,27 @@ def overwrite_batch(df: DataFrame, table: str, batch_id: int, codec: str = "zstd
     rows instead of adding to them."""
     replace_partition(df.withColumn("batch_id", F.lit(batch_id)), table, "batch_id",
                       str(batch_id), codec=codec)
+
+
+def delete_where_jdbc(spark, url: str, table: str, column: str, value: str,
+                      properties: dict[str, str] | None = None, quote: str = '"') -> int:
+    """Delete the rows of a relational table whose ``column`` equals
+    ``value``, in one statement on the driver, and return how many went.
+    A missing table deletes nothing; any other error raises."""
+    props = dict(properties or {})
+    jvm = spark.sparkContext._jvm
+    if "driver" in props:
+        jvm.java.lang.Class.forName(props["driver"])
+    java_props = jvm.java.util.Properties()
+    for key, val in props.items():
+        java_props.setProperty(key, val)
+    conn = jvm.java.sql.DriverManager.getConnection(url, java_props)
+    try:
+        meta = conn.getMetaData()
+        if not any(meta.getTables(None, None, name, None).next() for name in {table, table.upper()}):
+            return 0
+        statement = conn.prepareStatement(f"DELETE FROM {table} WHERE {quote}{column}{quote} = ?")
+        statement.setString(1, value)
+        return int(statement.executeUpdate())
+    finally:
+        conn.close()

@@ -135,3 +135,21 @@ def test_clean_table_is_day_partitioned_and_pruned(spark, tmp_path):
     plan = A.filter_content(table, "20260305")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan and "20260305" in plan
     assert [r["day"] for r in A.filter_content(table, "20260305").collect()] == ["20260305"]
+
+
+def test_relational_refresh_replaces_one_day(spark, tmp_path):
+    log = tmp_path / "log"
+    lines = [log_line(when="15/Mar/2026:10:00:00 +0000")] * 2 + [log_line(when="16/Mar/2026:10:00:00 +0000")]
+    lines_df(spark, lines).write.parquet(str(log))
+    rng = tmp_path / "ranges"
+    ranges(spark).write.parquet(str(rng))
+    plans.clean_job(spark, str(log), str(rng), str(tmp_path / "clean"))
+    url = "jdbc:derby:memory:clickweave_reports;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for day in ("20260315", "20260316", "20260315"):
+        plans.refresh_daily_reports_jdbc(spark, str(tmp_path / "clean"), day, url, properties=props)
+    views = spark.read.jdbc(url, "DAY_VIDEO_VIEWS", properties=props)
+    assert bag(views.select("day", "cms_id", "times").collect()) == bag([("20260315", 7, 2), ("20260316", 7, 1)])
+    top = spark.read.jdbc(url, "DAY_CITY_TOP_VIDEOS", properties=props)
+    assert bag(top.select("day", "city", "times_rank").collect()) == bag([("20260315", "Nested", 1),
+                                                                          ("20260316", "Nested", 1)])
