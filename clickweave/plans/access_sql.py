@@ -133,3 +133,23 @@ WITH clean AS ({CLEAN_ACCESS_ROWS_SQL})
 SELECT day, cms_id, CAST(count(DISTINCT ip) AS DOUBLE) AS approx_ips FROM clean WHERE cms_type = 'video'
 GROUP BY day, cms_id
 """
+
+# The three reports of 2026-03-15 as one table.
+DAILY_REPORTS_20260315_SQL = f"""
+WITH clean AS ({CLEAN_ACCESS_ROWS_SQL}),
+per_city AS (
+  SELECT city, cms_id, count(*) AS times, sum(traffic) AS traffics
+  FROM clean WHERE cms_type = 'video' AND day = '20260315' GROUP BY city, cms_id
+), ranked AS (
+  SELECT city, cms_id, times,
+         CAST(row_number() OVER (PARTITION BY city ORDER BY times DESC, cms_id) AS INTEGER) AS value_rank
+  FROM per_city
+)
+SELECT 'views' AS report, '20260315' AS day, CAST(NULL AS VARCHAR) AS city, cms_id,
+       CAST(sum(times) AS BIGINT) AS value, CAST(NULL AS INTEGER) AS value_rank
+FROM per_city GROUP BY cms_id
+UNION ALL
+SELECT 'traffic', '20260315', NULL, cms_id, CAST(sum(traffics) AS BIGINT), NULL FROM per_city GROUP BY cms_id
+UNION ALL
+SELECT 'city_top', '20260315', city, cms_id, times, value_rank FROM ranked WHERE value_rank <= 3
+"""
