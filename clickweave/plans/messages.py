@@ -13,7 +13,7 @@ from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.common import rejected
 from clickweave.session import scratch_path
-from clickweave.sinks.files import save_table, write_documents, write_messages, write_routed
+from clickweave.sinks.files import save_table, write_documents, write_messages
 from clickweave.sources.files import read_table
 from clickweave.sources.messages import project_messages, topic_values
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from clickweave.operators import access as A
 from clickweave.plans import access as plans
