@@ -140,3 +140,10 @@ def windowed_word_counts_stream(spark: SparkSession, tables: str) -> DataFrame:
     J.windowed_word_counts(spark, _source(tables), out, ckpt)
     return spark.read.schema("window_start timestamp, window_end timestamp, word string, count bigint") \
         .parquet(out)
+
+
+def windowed_number_sums_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Sums of integers per 5-second window of message time, from a stream."""
+    out, ckpt = _paths(spark, "windowed_number_sums")
+    J.windowed_number_sums(spark, _source(tables), out, ckpt)
+    return spark.read.schema("window_start timestamp, window_end timestamp, total bigint").parquet(out)

@@ -387,3 +387,19 @@ def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoi
         batch.write.mode("overwrite").parquet(target)
 
     run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
+
+
+def windowed_number_sums(spark: SparkSession, source: str, target: str, checkpoint: str,
+                         size: str = "5 seconds", max_per_trigger: int | None = None,
+                         fmt: str = "parquet") -> None:
+    """Sums of comma-separated integers per tumbling window of message time,
+    kept without expiry; the complete table replaces ``target`` on every
+    trigger."""
+    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    numbers = W.integers(topic_values(stream, "numbers", "timestamp"), keep=("timestamp",))
+    sums = W.windowed_sums(numbers, size=size)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(target)
+
+    run_available(for_each_batch(sums, handle, mode="complete"), checkpoint)

@@ -1,4 +1,3 @@
-
 from clickweave.operators import access as A
 from clickweave.plans import access as plans
 from tests.conftest import bag, lines_df

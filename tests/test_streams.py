@@ -150,6 +150,23 @@ def test_stream_running_totals_match_batch(spark, tmp_path):
         W.windowed_counts(W.tokens(every, keep=("timestamp",))).collect())
 
 
+def test_stream_window_sums_match_batch(spark, tmp_path):
+    source = str(tmp_path / "in")
+    os.makedirs(source)
+    parts = [["1,2", "x,,3"], ["4", ""], ["5, 6"]]
+    for i, p in enumerate(parts):
+        write_file(envelopes(spark, "numbers", p, 3 * i), source, f"b{i}")
+    out = str(tmp_path / "sums")
+    J.windowed_number_sums(spark, source, out, str(tmp_path / "ckpt"), max_per_trigger=1)
+    every = spark.createDataFrame(
+        [(r["timestamp"], r["value"]) for i, p in enumerate(parts)
+         for r in envelopes(spark, "numbers", p, 3 * i).selectExpr("timestamp", "cast(value as string) value")
+         .collect()], "timestamp timestamp, value string")
+    expect = W.windowed_sums(W.integers(every, keep=("timestamp",)))
+    assert bag(spark.read.parquet(out).collect()) == bag(expect.collect())
+    assert sum(r["total"] for r in expect.collect()) == 21
+
+
 def test_saved_positions_seed_a_broker_start(spark):
     import json
 
