@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.net import ipv4_number, ipv4_prefix
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import format_in_zone, parse_zoned
-from clickweave.operators.common import (apply_on_error, broadcast_if_small, distinct_hashed,
+from clickweave.operators.common import (DEFAULT_BROADCAST_ROWS, apply_on_error, distinct_hashed,
                                         first_error, keep_where)
 
 # Pages of the course site; the path after it is TYPE/ID.
@@ -131,14 +131,26 @@ def ip_segments(ranges: DataFrame) -> DataFrame:
             .agg(F.max_by("city", "ip_start").alias("city")))
 
 
+def segment_bound(ranges: DataFrame) -> int:
+    """An upper bound on the rows of ``ip_segments(ranges)``: a block with k
+    range pieces has at most 2k boundaries, hence fewer than 2k segments.
+    One aggregate over the range table, without building the segments."""
+    pieces = (ranges.where(F.col("ip_start") <= F.col("ip_end"))
+              .agg(F.sum(ipv4_prefix(F.col("ip_end")) - ipv4_prefix(F.col("ip_start")) + 1))
+              .collect()[0][0])
+    return 2 * int(pieces or 0)
+
+
 def attach_city(df: DataFrame, ranges: DataFrame, ip: str = "ip", city: str = "city",
-                segments: DataFrame | None = None) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left-join each row's IPv4 address to its city; addresses that are not
     valid IPv4 or lie in no range get a null city. Rows are never dropped or
-    multiplied. The segment table is broadcast when its size is proven small,
-    so the fact side is not shuffled."""
-    segs = segments if segments is not None else ip_segments(ranges)
-    segs = broadcast_if_small(segs)
+    multiplied. The segment table is broadcast when ``segment_bound`` proves
+    it small, so the fact side is not shuffled; otherwise both sides are
+    shuffled on the /16 block, and adaptive execution splits a hot block."""
+    segs = ip_segments(ranges)
+    if segment_bound(ranges) <= max_broadcast_rows:
+        segs = F.broadcast(segs)
     facts = df.withColumn("_ipn", ipv4_number(F.col(ip))).withColumn("_ipp", ipv4_prefix(F.col("_ipn")))
     joined = facts.join(segs, (F.col("_ipp") == F.col("prefix"))
                         & F.col("_ipn").between(F.col("seg_start"), F.col("seg_end")), "left")
