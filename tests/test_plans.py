@@ -26,3 +26,14 @@ def test_no_python_in_hot_paths(spark, tables):
         plan = plan_of(job(spark, tables))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
+def test_collection_filter_reaches_the_store(spark, tables):
+    plan = plan_of(messages.people_documents_by_name(spark, tables))
+    assert "PushedFilters: [IsNotNull(name), EqualTo(name,Ardent Blade)]" in plan
+
+
+def test_top_people_limit_runs_before_the_shuffle(spark, tables):
+    plan = plan_of(messages.oldest_people_per_country(spark, tables))
+    exchange = plan.index("Exchange hashpartitioning(country")
+    assert plan.find("WindowGroupLimit", exchange) > exchange   # a partial limit below the shuffle

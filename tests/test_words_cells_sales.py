@@ -67,3 +67,21 @@ def test_purchases(spark):
     sales = S.purchase_rows(lines_df(spark, lines))
     assert sales.count() == 5
     assert bag(S.customer_spend(sales).collect()) == bag([("C1", 3, 18.5), ("C2", 2, None)])
+
+
+def test_rolling_totals_hot_word_across_chunks(spark):
+    from datetime import timedelta
+
+    start = datetime(2026, 3, 2, 0, 0, 0)
+    rows = []
+    for i in range(3000):
+        word = "hot" if i % 3 else f"w{i % 7}"
+        rows.append((start + timedelta(seconds=7 * i), i % 3, i, 1, word))
+    occ = spark.createDataFrame(rows, "timestamp timestamp, partition int, offset long, position int, word string")
+    got = W.rolling_totals(occ, "word", ["timestamp", "partition", "offset", "position"], chunk_seconds=60)
+    seen = Counter()
+    expect = set()
+    for ts, part, off, pos, word in sorted(rows):
+        seen[word] += 1
+        expect.add((off, word, seen[word]))
+    assert {(r["offset"], r["word"], r["total"]) for r in got.collect()} == expect
