@@ -39,16 +39,21 @@ def format_job(spark: SparkSession, log_path: str, output: str, zone: str = "UTC
 
 def clean_job(spark: SparkSession, log_path: str, ranges_path: str, output: str,
               quarantine: str | None = None, on_error: str = "drop", zone: str = "UTC",
-              codec: str = "zstd", fmt: str = "parquet") -> None:
+              codec: str = "zstd", fmt: str = "parquet", rebalance: bool = False) -> None:
     """Clean a raw log into a compressed Parquet table partitioned by day,
     replacing any earlier table. Bad lines are dropped, written apart to
-    ``quarantine`` with their reason, or make the job fail (``on_error``)."""
+    ``quarantine`` with their reason, or make the job fail (``on_error``).
+
+    A log arrives in roughly time order, so each input split holds a day or
+    two and writes that many files; no shuffle is spent on the layout. For a
+    log in no particular order, ``rebalance`` redistributes rows by day first
+    (adaptive execution splits a hot day into several files)."""
     lines = read_log_lines(spark, log_path, fmt)
     ranges = spark.read.parquet(ranges_path)
     policy = "fail" if on_error == "fail" else "drop"
     heads = lines if policy == "fail" else spread(A.line_heads(lines))
     clean = A.clean_access_log(heads, ranges, zone=zone, on_error=policy)
-    write_partitioned(clean, output, ["day"], codec=codec)
+    write_partitioned(clean, output, ["day"], codec=codec, rebalance=rebalance)
     if quarantine is not None or on_error == "keep":
         if quarantine is None:
             raise ValueError("on_error='keep' needs a quarantine location")

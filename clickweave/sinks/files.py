@@ -14,7 +14,7 @@ def write_lines(df: DataFrame, path: str, sep: str = "\t", null_text: str = "")
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str], codec: str = "zstd",
-                      rebalance: bool = True) -> None:
+                      rebalance: bool = False) -> None:
     """Overwrite a compressed Parquet table partitioned by ``by``.
 
     With ``rebalance`` the rows are redistributed by the partition columns
