@@ -23,13 +23,30 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool =
     return spread(df) if spread_rows else df
 
 
-def spread(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+# Stored input bytes per task below which spreading a narrow scan does not
+# pay (compressed text columns hold several times as many raw bytes).
+SPREAD_MIN_BYTES_PER_TASK = 512 * 1024
+
+
+def spread(df: DataFrame, min_bytes_per_task: int = SPREAD_MIN_BYTES_PER_TASK) -> DataFrame:
     """Redistribute rows round-robin when a scan gives fewer tasks than the
     cluster's default parallelism (a few large unsplittable files), so that
-    CPU-heavy parsing runs on every core. A large input already has many
-    splits and is returned as it is, without a shuffle."""
-    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    CPU-heavy parsing runs on every core. The task count follows the stored
+    size of the input files, at most one task per ``min_bytes_per_task``, so
+    a small table is not scattered over thousands of empty tasks. A large
+    input already has many splits and is returned as it is, without a
+    shuffle (and without listing its files here)."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    have = df.rdd.getNumPartitions()
+    if have >= cores:
+        return df
+    size = 0
+    for path in df.inputFiles():
+        status = _file_status(spark, path)
+        size += status.getLen() if status is not None else 0
+    target = min(cores, -(-size // min_bytes_per_task))
+    return df.repartition(target) if target > have else df
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
