@@ -32,22 +32,14 @@ CLEAN_SCHEMA = ("url string, cms_type string, cms_id bigint, traffic bigint, ip
 
 
 def _tokens(value: str = "value") -> Column:
-    """The first ``MIN_TOKENS`` space-separated tokens. Only the head of the
-    line is split (cut natively at the 12th space), so a long user agent
-    at the end of a line is never decoded or copied; a line with fewer
-    tokens gives a shorter array, exactly as a full split would."""
+    """The space-separated tokens the rules read: tokens 0 to 11 (a line with
+    fewer gives all of its tokens, so the 12-token test is unchanged). The
+    split runs on the text up to the 12th space, found natively, so the long
+    user agent after it is not decoded into a string once per field read."""
     head = F.substring_index(F.col(value), " ", MIN_TOKENS)
     return split_keep(head, " ")
 
 
-def line_heads(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Each line cut to its first ``MIN_TOKENS`` tokens. Every cleaning and
-    reporting rule reads only those tokens, so the jobs give the same result
-    on heads as on whole lines, while far fewer bytes flow through the plan
-    (user agents at the end of a line run to thousands of characters)."""
-    return lines.select(F.substring_index(F.col(value), " ", MIN_TOKENS).alias(value))
-
-
 def parse_access_fields(lines: DataFrame, zone: str = "UTC", value: str = "value") -> DataFrame:
     """Adds the raw fields of each line: ``ip``, ``time`` (text in ``zone``),
     ``day``, ``traffic_text``, ``url`` and ``format_error`` (null when the

@@ -32,7 +32,7 @@ def format_job(spark: SparkSession, log_path: str, output: str, zone: str = "UTC
                fmt: str = "parquet") -> DataFrame:
     """Write the tab-separated ``time, url, traffic, ip`` records of a raw
     log to ``output`` and return them."""
-    records = A.format_access_log(spread(A.line_heads(read_log_lines(spark, log_path, fmt))), zone)
+    records = A.format_access_log(spread(read_log_lines(spark, log_path, fmt)), zone)
     write_lines(records, output, sep="\t")
     return records
 
@@ -51,8 +51,7 @@ def clean_job(spark: SparkSession, log_path: str, ranges_path: str, output: str,
     lines = read_log_lines(spark, log_path, fmt)
     ranges = spark.read.parquet(ranges_path)
     policy = "fail" if on_error == "fail" else "drop"
-    heads = lines if policy == "fail" else spread(A.line_heads(lines))
-    clean = A.clean_access_log(heads, ranges, zone=zone, on_error=policy)
+    clean = A.clean_access_log(spread(lines), ranges, zone=zone, on_error=policy)
     write_partitioned(clean, output, ["day"], codec=codec, rebalance=rebalance)
     if quarantine is not None or on_error == "keep":
         if quarantine is None:
@@ -147,8 +146,8 @@ def read_reports(spark: SparkSession, target: str, day: str | None = None) -> Da
 # ------------------------------------------------- queries over a table folder
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Heads of the log lines, spread over all cores when the scan is narrow."""
-    return spread(A.line_heads(read_table(spark, tables, "access_log")))
+    """The log lines, spread over all cores when the scan is narrow."""
+    return spread(read_table(spark, tables, "access_log").select("value"))
 
 
 def _ranges(spark: SparkSession, tables: str) -> DataFrame:
