@@ -47,12 +47,16 @@ def clean_job(spark: SparkSession, log_path: str, ranges_path: str, output: str,
     A log arrives in roughly time order, so each input split holds a day or
     two and writes that many files; no shuffle is spent on the layout. For a
     log in no particular order, ``rebalance`` redistributes rows by day first
-    (adaptive execution splits a hot day into several files)."""
+    (adaptive execution splits a hot day into several files); it is also
+    applied when a narrow scan had to be spread, since that scatters days
+    over every task."""
     lines = read_log_lines(spark, log_path, fmt)
     ranges = spark.read.parquet(ranges_path)
     policy = "fail" if on_error == "fail" else "drop"
-    clean = A.clean_access_log(spread(lines), ranges, zone=zone, on_error=policy)
-    write_partitioned(clean, output, ["day"], codec=codec, rebalance=rebalance)
+    spread_lines = spread(lines)
+    clean = A.clean_access_log(spread_lines, ranges, zone=zone, on_error=policy)
+    write_partitioned(clean, output, ["day"], codec=codec,
+                      rebalance=rebalance or spread_lines is not lines)
     if quarantine is not None or on_error == "keep":
         if quarantine is None:
             raise ValueError("on_error='keep' needs a quarantine location")
