@@ -198,3 +198,106 @@ CUSTOMER_SPEND_SQL = f"""
 WITH sales AS ({PURCHASE_ROWS_SQL})
 SELECT customer_id, count(*) AS purchases, sum(amount_paid) AS amount_total FROM sales GROUP BY customer_id
 """
+
+# Species index of valid training lines: most frequent first, ties by name.
+FLOWER_LABEL_INDEX_SQL = r"""
+WITH fields AS (SELECT string_split(value, ',') AS f FROM flower_train),
+valid AS (
+  SELECT f[5] AS species FROM fields
+  WHERE len(f) >= 5 AND f[5] <> '' AND TRY_CAST(f[1] AS DOUBLE) IS NOT NULL AND TRY_CAST(f[2] AS DOUBLE) IS NOT NULL
+    AND TRY_CAST(f[3] AS DOUBLE) IS NOT NULL AND TRY_CAST(f[4] AS DOUBLE) IS NOT NULL
+), counts AS (SELECT species, count(*) AS rows FROM valid GROUP BY species)
+SELECT species, CAST(row_number() OVER (ORDER BY rows DESC, species) - 1 AS INTEGER) AS label_index, rows
+FROM counts
+"""
+
+# City metric lines left-joined to the city dimension; id 0 reads as null.
+CITY_METRICS_ENRICHED_SQL = r"""
+WITH fields AS (
+  SELECT string_split(decode(value), ',') AS f FROM messages WHERE topic = 'city_metrics'
+), typed AS (
+  SELECT f[1] AS city,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS five,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS four,
+         CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS three,
+         TRY_CAST(f[5] AS DOUBLE) AS two, TRY_CAST(f[6] AS DOUBLE) AS one
+  FROM fields WHERE len(f) >= 6
+)
+SELECT t.city, CASE WHEN c.city_id = 0 THEN NULL ELSE c.city_id END AS city_id, five, four, three, two, one
+FROM typed t LEFT JOIN cities c ON t.city = c.city
+WHERE five IS NOT NULL AND four IS NOT NULL AND three IS NOT NULL AND two IS NOT NULL AND one IS NOT NULL
+"""
+
+# First '{' through the first '}' after it, for gateway log lines.
+DEVICE_LOG_JSON_SQL = r"""
+SELECT regexp_extract(decode(value), '\{[^}]*\}') AS json FROM messages
+WHERE topic = 'device_log' AND regexp_extract(decode(value), '\{[^}]*\}') <> ''
+"""
+
+DEVICE_JSON_PATHS_SQL = r"""
+WITH valid AS (SELECT id, CASE WHEN json_valid(device) THEN device END AS d FROM devices),
+objects AS (SELECT id, CASE WHEN json_type(d) = 'OBJECT' THEN d END AS d FROM valid)
+SELECT id, json_extract_string(d, '$.device_type') AS device_type, json_extract_string(d, '$.ip') AS ip,
+       json_extract_string(d, '$.cca3') AS cca3
+FROM objects
+"""
+
+JSON_EVENTS_SQL = r"""
+WITH v AS (SELECT decode(value) AS j FROM messages WHERE topic = 'json_events'),
+valid AS (SELECT CASE WHEN json_valid(j) THEN j END AS j FROM v),
+objects AS (SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM valid)
+SELECT json_extract_string(j, '$.a') AS a, json_extract_string(j, '$.b') AS b, json_extract_string(j, '$.c') AS c
+FROM objects
+"""
+
+PEOPLE_GROUP_COUNTS_SQL = r"""
+WITH v AS (SELECT decode(value) AS j FROM messages WHERE topic = 'people_json'),
+valid AS (SELECT CASE WHEN json_valid(j) THEN j END AS j FROM v),
+objects AS (SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM valid),
+typed AS (
+  SELECT json_extract_string(j, '$.name') AS name,
+         CASE WHEN json_type(j, '$.age') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age
+  FROM objects
+)
+SELECT name, age, count(*) AS cnt FROM typed GROUP BY name, age
+"""
+
+# Tokens of the word topic with their message position.
+WORD_OCCURRENCES_SQL = r"""
+WITH lines AS (
+  SELECT "timestamp" AS ts, "partition", "offset", regexp_split_to_array(decode(value), '[ ,]') AS pieces
+  FROM messages WHERE topic = 'words'
+), kept AS (
+  SELECT ts, "partition", "offset", list_filter(pieces, lambda p: p <> '') AS words FROM lines
+)
+SELECT ts, "partition", "offset", CAST(pos AS INTEGER) AS position, words[pos] AS word
+FROM kept, range(1, len(words) + 1) AS r(pos)
+"""
+
+ROLLING_WORD_TOTALS_SQL = f"""
+WITH occ AS ({WORD_OCCURRENCES_SQL})
+SELECT "partition", "offset", position, word,
+       row_number() OVER (PARTITION BY word ORDER BY ts, "partition", "offset", position) AS total
+FROM occ
+"""
+
+WINDOWED_WORD_COUNTS_SQL = f"""
+WITH occ AS ({WORD_OCCURRENCES_SQL}),
+w AS (SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS ws, word FROM occ)
+SELECT CAST(timezone('UTC', ws) AS TIMESTAMP) AS window_start,
+       CAST(timezone('UTC', ws + INTERVAL 5 SECOND) AS TIMESTAMP) AS window_end, word, count(*) AS count
+FROM w GROUP BY ws, word
+"""
+
+WINDOWED_NUMBER_SUMS_SQL = r"""
+WITH pieces AS (
+  SELECT "timestamp" AS ts, trim(unnest(string_split(decode(value), ','))) AS p FROM messages WHERE topic = 'numbers'
+), nums AS (
+  SELECT to_timestamp(floor(epoch(ts) / 5) * 5) AS ws, TRY_CAST(p AS BIGINT) AS n
+  FROM pieces WHERE regexp_full_match(p, '[+-]?[0-9]+')
+)
+SELECT CAST(timezone('UTC', ws) AS TIMESTAMP) AS window_start,
+       CAST(timezone('UTC', ws + INTERVAL 5 SECOND) AS TIMESTAMP) AS window_end, CAST(sum(n) AS BIGINT) AS total
+FROM nums WHERE n IS NOT NULL GROUP BY ws
+"""
