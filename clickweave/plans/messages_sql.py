@@ -301,3 +301,111 @@ SELECT CAST(timezone('UTC', ws) AS TIMESTAMP) AS window_start,
        CAST(timezone('UTC', ws + INTERVAL 5 SECOND) AS TIMESTAMP) AS window_end, CAST(sum(n) AS BIGINT) AS total
 FROM nums WHERE n IS NOT NULL GROUP BY ws
 """
+
+# Typed device readings: JSON integers only for the long fields, epoch seconds for the time.
+DEVICE_READINGS_SQL = r"""
+WITH valid AS (SELECT id, CASE WHEN json_valid(device) THEN device END AS d FROM devices),
+objects AS (SELECT id, d FROM valid WHERE json_type(d) = 'OBJECT')
+SELECT id,
+  CASE WHEN json_type(d, '$.device_id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(d, '$.device_id') AS BIGINT) END AS device_id,
+  json_extract_string(d, '$.device_type') AS device_type, json_extract_string(d, '$.ip') AS ip,
+  json_extract_string(d, '$.cca3') AS cca3, json_extract_string(d, '$.cn') AS cn,
+  CASE WHEN json_type(d, '$.temp') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(d, '$.temp') AS BIGINT) END AS temp,
+  CASE WHEN json_type(d, '$.signal') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(d, '$.signal') AS BIGINT) END AS signal,
+  CASE WHEN json_type(d, '$.battery_level') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(d, '$.battery_level') AS BIGINT) END AS battery_level,
+  CASE WHEN json_type(d, '$.c02_level') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(d, '$.c02_level') AS BIGINT) END AS c02_level,
+  CASE WHEN json_type(d, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+       THEN CAST(timezone('UTC', to_timestamp(TRY_CAST(json_extract_string(d, '$.timestamp') AS BIGINT))) AS TIMESTAMP) END AS "timestamp"
+FROM objects
+"""
+
+DEVICE_ALERTS_SQL = f"""
+WITH readings AS ({DEVICE_READINGS_SQL}) SELECT * FROM readings WHERE temp > 10 AND signal > 15
+"""
+
+DEVICE_RATIO_RANKING_SQL = f"""
+WITH alerts AS ({DEVICE_ALERTS_SQL})
+SELECT c02_level, round(CAST(c02_level AS DOUBLE) / temp) AS ratio_c02_temperature FROM alerts
+"""
+
+DEVICE_ROWS_TO_JSON_SQL = r"""
+SELECT CAST(CASE WHEN device IS NULL THEN json_object('id', id) ELSE json_object('id', id, 'device', device) END AS VARCHAR) AS json
+FROM devices
+"""
+
+# Person JSON documents with their message time and offset.
+PERSON_DOCUMENTS_SQL = r"""
+WITH v AS (SELECT decode(value) AS j, "timestamp" AS ts, "offset" AS off FROM messages WHERE topic = 'people_json'),
+valid AS (SELECT CASE WHEN json_valid(j) THEN j END AS j, ts, off FROM v),
+objects AS (SELECT j, ts, off FROM valid WHERE json_type(j) = 'OBJECT')
+SELECT CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
+       json_extract_string(j, '$.name') AS name,
+       CASE WHEN regexp_full_match(json_extract_string(j, '$.age'), '[+-]?[0-9]+')
+            THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age,
+       json_extract_string(j, '$.country') AS country,
+       CASE WHEN json_type(j, '$.version') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.version') AS BIGINT) END AS version,
+       ts, off
+FROM objects
+"""
+
+PEOPLE_JSON_DOCUMENTS_SQL = f"""
+WITH docs AS ({PERSON_DOCUMENTS_SQL}) SELECT id, name, age, country, version FROM docs
+"""
+
+PEOPLE_LATEST_VERSIONS_SQL = f"""
+WITH docs AS ({PERSON_DOCUMENTS_SQL})
+SELECT id, name, age, country, version FROM docs WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY version IS NOT NULL DESC, version DESC, ts DESC, off DESC) = 1
+"""
+
+PEOPLE_DOCUMENTS_BY_NAME_SQL = f"""
+WITH latest AS ({PEOPLE_LATEST_VERSIONS_SQL}) SELECT * FROM latest WHERE name = 'Ardent Blade'
+"""
+
+SEARCH_PEOPLE_DOCUMENTS_SQL = f"""
+WITH latest AS ({PEOPLE_LATEST_VERSIONS_SQL})
+SELECT id, name, country FROM latest
+WHERE coalesce(list_contains(regexp_split_to_array(lower(name), '[^\\p{{L}}\\p{{Nd}}]+'), 'blade'), false)
+   OR coalesce(list_contains(regexp_split_to_array(lower(country), '[^\\p{{L}}\\p{{Nd}}]+'), 'blade'), false)
+"""
+
+PEOPLE_JSON_NAME_LOOKUP_SQL = r"""
+WITH v AS (SELECT decode(value) AS j FROM messages WHERE topic = 'people_json'),
+valid AS (SELECT CASE WHEN json_valid(j) THEN j END AS j FROM v),
+objects AS (SELECT CASE WHEN json_type(j) = 'OBJECT' THEN j END AS j FROM valid)
+SELECT coalesce(json_extract_string(j, '$.name'), '') AS name FROM objects
+"""
+
+ROUTED_PEOPLE_SQL = r"""
+WITH v AS (SELECT decode(value) AS j FROM messages WHERE topic = 'people_json'),
+valid AS (SELECT j, CASE WHEN json_valid(j) THEN j END AS vj FROM v),
+objects AS (SELECT j, CASE WHEN json_type(vj) = 'OBJECT' THEN vj END AS oj FROM valid),
+named AS (SELECT j, CASE WHEN json_type(oj, '$.name') = 'VARCHAR' THEN json_extract_string(oj, '$.name') END AS name FROM objects)
+SELECT CASE name WHEN 'Ardent Blade' THEN 'blades' ELSE 'wardens' END AS route, j AS value
+FROM named WHERE name IN ('Ardent Blade', 'Troll Warden')
+"""
+
+CELLS_PUT_SQL = f"""
+WITH docs AS ({PERSON_DOCUMENTS_SQL}), keyed AS (SELECT * FROM docs WHERE id IS NOT NULL)
+SELECT CAST(id AS VARCHAR) AS row_key, 'basic' AS family, 'name' AS qualifier, name AS value, CAST(floor(epoch_us(ts) / 1000) AS BIGINT) AS version
+FROM keyed WHERE name IS NOT NULL
+UNION ALL
+SELECT CAST(id AS VARCHAR), 'basic', 'age', CAST(age AS VARCHAR), CAST(floor(epoch_us(ts) / 1000) AS BIGINT) FROM keyed WHERE age IS NOT NULL
+UNION ALL
+SELECT CAST(id AS VARCHAR), 'basic', 'country', country, CAST(floor(epoch_us(ts) / 1000) AS BIGINT) FROM keyed WHERE country IS NOT NULL
+"""
+
+# One row per sensor of each data-centre snapshot.
+SENSOR_ROWS_SQL = r"""
+WITH valid AS (SELECT CASE WHEN json_valid(doc) THEN doc END AS d FROM sensor_docs),
+objects AS (SELECT d FROM valid WHERE json_type(d) = 'OBJECT' AND json_type(d, '$.source') = 'OBJECT'),
+entries AS (SELECT d, unnest(json_keys(d, '$.source')) AS k FROM objects),
+sensors AS (SELECT json_extract_string(d, '$.dc_id') AS dc_id, k, json_extract(d, '$.source."' || k || '"') AS e FROM entries)
+SELECT dc_id, k AS device_type, json_extract_string(e, '$.ip') AS ip,
+  CASE WHEN json_type(e, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) END AS device_id,
+  CASE WHEN json_type(e, '$.c02_level') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.c02_level') AS BIGINT) END AS c02_level,
+  CASE WHEN json_type(e, '$.temp') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.temp') AS BIGINT) END AS temp,
+  CASE WHEN json_type(e, '$.geo.lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.geo.lat') AS DOUBLE) END AS lat,
+  CASE WHEN json_type(e, '$.geo.long') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.geo.long') AS DOUBLE) END AS lon
+FROM sensors
+"""
