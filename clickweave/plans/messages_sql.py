@@ -409,3 +409,8 @@ SELECT dc_id, k AS device_type, json_extract_string(e, '$.ip') AS ip,
   CASE WHEN json_type(e, '$.geo.long') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.geo.long') AS DOUBLE) END AS lon
 FROM sensors
 """
+
+# The city dimension, unchanged by its trip through a relational table.
+CITIES_ROUND_TRIP_SQL = """
+SELECT city, city_id FROM cities
+"""
