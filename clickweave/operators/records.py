@@ -119,7 +119,8 @@ def delimited_to_table(lines: DataFrame, sep: str, columns: dict[str, str],
             typed[name] = raw
             continue
         typed[name] = double_or_null(raw) if type_name == "double" else int_or_null(raw, type_name)
-        checks.append((F.col(name).isNotNull(), f"{name} is not a {type_name}"))
+        kind = "a number" if type_name == "double" else "an integer"
+        checks.append((F.col(name).isNotNull(), f"{name} is not {kind}"))
     return lines.withColumns(typed).withColumn("error", first_error(*checks))
 
 

@@ -414,3 +414,76 @@ FROM sensors
 CITIES_ROUND_TRIP_SQL = """
 SELECT city, city_id FROM cities
 """
+
+# Messages their topic's parser rejects, with the first failing rule as the reason.
+REJECTED_MESSAGES_SQL = r"""
+WITH m AS (SELECT topic, "partition", "offset", decode(value) AS value FROM messages),
+clicks AS (
+  SELECT *, string_split(value, chr(9)) AS f FROM m WHERE topic = 'course_clicks'
+), clicks2 AS (
+  SELECT *, CASE WHEN regexp_full_match(f[4], '[+-]?[0-9]+') THEN TRY_CAST(f[4] AS INTEGER) END AS status,
+         try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS ts, string_split(f[3], ' ')[2] AS path FROM clicks
+), clicks3 AS (
+  SELECT *, string_split(path, '/')[3] AS seg FROM clicks2
+), clicks4 AS (
+  SELECT *, regexp_extract(seg, '^(.*)\.', 1) AS id_text FROM clicks3
+), click_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL OR len(f) < 5 THEN 'fewer than 5 fields'
+         WHEN status IS NULL THEN 'status not an integer'
+         WHEN ts IS NULL THEN 'unreadable time'
+         WHEN NOT coalesce(starts_with(path, '/class'), false) THEN 'not a course page'
+         WHEN NOT coalesce(contains(seg, '.'), false) THEN 'course segment has no dot'
+         WHEN NOT coalesce(regexp_full_match(id_text, '[+-]?[0-9]+') AND TRY_CAST(id_text AS INTEGER) IS NOT NULL, false)
+              THEN 'course id not an integer'
+         WHEN TRY_CAST(id_text AS INTEGER) = 0 THEN 'course id 0' END AS error
+  FROM clicks4
+), views AS (
+  SELECT *, string_split(value, '|~|') AS f FROM m WHERE topic = 'pageviews'
+), view_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL OR len(f) < 3 THEN 'fewer than 3 fields'
+         WHEN length(f[1]) < 13 THEN 'time shorter than 13 characters'
+         WHEN len(regexp_split_to_array(f[3], '[=|&]')) < 4 THEN 'fewer than 4 parameter parts' END AS error
+  FROM views
+), people_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL OR len(string_split(value, ':')) < 3 THEN 'fewer than 3 fields' END AS error
+  FROM m WHERE topic = 'people'
+), json_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN NOT coalesce(json_valid(value), false) THEN 'not a complete JSON object'
+         WHEN json_type(CASE WHEN json_valid(value) THEN value END) <> 'OBJECT' THEN 'not a complete JSON object' END AS error
+  FROM m WHERE topic = 'people_json'
+), metrics AS (
+  SELECT *, string_split(value, ',') AS f FROM m WHERE topic = 'city_metrics'
+), metric_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL OR len(f) < 6 THEN 'fewer than 6 fields'
+         WHEN NOT coalesce(regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL, false) THEN 'five is not an integer'
+         WHEN NOT coalesce(regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL, false) THEN 'four is not an integer'
+         WHEN NOT coalesce(regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL, false) THEN 'three is not an integer'
+         WHEN TRY_CAST(f[5] AS DOUBLE) IS NULL THEN 'two is not a number'
+         WHEN TRY_CAST(f[6] AS DOUBLE) IS NULL THEN 'one is not a number' END AS error
+  FROM metrics
+), readings AS (
+  SELECT *, string_split(value, ',') AS f FROM m WHERE topic = 'flower_readings'
+), reading_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN value IS NULL OR len(f) < 4 THEN 'fewer than 4 fields'
+         WHEN TRY_CAST(f[1] AS DOUBLE) IS NULL THEN 'c1 is not a number'
+         WHEN TRY_CAST(f[2] AS DOUBLE) IS NULL THEN 'c2 is not a number'
+         WHEN TRY_CAST(f[3] AS DOUBLE) IS NULL THEN 'c3 is not a number'
+         WHEN TRY_CAST(f[4] AS DOUBLE) IS NULL THEN 'c4 is not a number' END AS error
+  FROM readings
+), log_errors AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN coalesce(regexp_extract(value, '\{[^}]*\}'), '') = '' THEN 'no JSON object in the line' END AS error
+  FROM m WHERE topic = 'device_log'
+), all_errors AS (
+  SELECT * FROM click_errors UNION ALL SELECT * FROM view_errors UNION ALL SELECT * FROM people_errors
+  UNION ALL SELECT * FROM json_errors UNION ALL SELECT * FROM metric_errors UNION ALL SELECT * FROM reading_errors
+  UNION ALL SELECT * FROM log_errors
+)
+SELECT topic, "partition", "offset", value, error FROM all_errors WHERE error IS NOT NULL
+"""
