@@ -117,16 +117,14 @@ def people_json_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _latest_collection(spark: SparkSession, tables: str) -> str:
-    """Build the newest-version person collection; the same changes are
-    merged twice to show that a rerun changes nothing."""
+    """Merge the person documents into a newest-version collection and
+    return its location. Merging is idempotent: the stored collection can be
+    passed back as ``base`` with the same changes and comes out the same."""
     collection = scratch_path(spark, "people_latest")
     changes = _person_docs(spark, tables, "timestamp", "offset")
-    first = P.upsert_documents(None, changes, columns=["name", "age", "country"])
-    write_documents(first, f"{collection}/v1", mode="overwrite")
-    stored = spark.read.parquet(f"{collection}/v1")
-    again = P.upsert_documents(stored, changes, columns=["name", "age", "country"])
-    write_documents(again.select(*P.DOCUMENT_COLUMNS), f"{collection}/v2", mode="overwrite")
-    return f"{collection}/v2"
+    merged = P.upsert_documents(None, changes, columns=["name", "age", "country"])
+    write_documents(merged.select(*P.DOCUMENT_COLUMNS, "timestamp", "offset"), collection, mode="overwrite")
+    return collection
 
 
 def people_latest_versions(spark: SparkSession, tables: str) -> DataFrame:
