@@ -205,3 +205,40 @@ def test_projection_works_on_a_stream(spark, tmp_path):
     projected = project_messages(read_message_stream(spark, source))
     run_available(projected.writeStream.format("parquet").option("path", out), str(tmp_path / "ckpt"))
     assert bag(spark.read.parquet(out).collect()) == bag([(None, "é", "t", 0, 0), (None, "b", "t", 1, 1)])
+
+
+def test_clean_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
+    from clickweave.operators.access import clean_access_log
+
+    site = "http://www.coursehub.example/"
+
+    def line(day, path):
+        # A made-up access-log line.
+        return (f'10.1.2.3 - - [{day}/Mar/2026:10:00:00 +0000] "GET /{path} HTTP/1.1" 200 10 '
+                f'www.coursehub.example "{site}{path}" "agent" 0.1')
+
+    logs, ranges = tmp_path / "logs", str(tmp_path / "ranges")
+    logs.mkdir()
+    spark.createDataFrame([(167837696, 167903231, "Beta")], "ip_start long, ip_end long, city string") \
+        .write.parquet(ranges)
+    files = [[line("02", "video/1"), line("02", "video/1"), "broken"], [line("03", "article/2")],
+             [line("03", "video/3")]]
+
+    def add(i):
+        df = spark.createDataFrame([(v,) for v in files[i]], "value string")
+        write_file(df, str(logs), f"log{i}")
+
+    add(0)
+    add(1)
+    out, ckpt = str(tmp_path / "clean"), str(tmp_path / "ckpt")
+    J.clean_access_stream(spark, str(logs), ranges, out, ckpt, max_files_per_trigger=1)
+    add(2)
+    drop_last_commit(ckpt)
+    J.clean_access_stream(spark, str(logs), ranges, out, ckpt, max_files_per_trigger=1)
+    from clickweave.plans.access import read_clean
+
+    got = bag(read_clean(spark, out).select("cms_id", "day", "city").collect())
+    every = spark.createDataFrame([(v,) for f in files for v in f], "value string")
+    expect = bag(clean_access_log(every, spark.read.parquet(ranges)).select("cms_id", "day", "city").collect())
+    assert got == expect == bag([(1, "20260302", "Beta"), (1, "20260302", "Beta"), (2, "20260303", "Beta"),
+                                 (3, "20260303", "Beta")])
