@@ -29,6 +29,7 @@ from clickweave.sources.messages import read_message_stream, topic_values
 from clickweave.streaming.runner import for_each_batch, run_available
 
 ENVELOPE = ("topic", "partition", "offset")
+TRAFFIC_COLUMNS = ["kind", "metric_key", "member", "n"]
 
 
 def _file_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
@@ -133,31 +134,62 @@ def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint:
     run_available(for_each_batch(beacons, handle), checkpoint)
 
 
-def _traffic_deltas(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("kind string, metric_key string, member string, n bigint, "
-                             "batch_id bigint").parquet(f"{target}/deltas")
+TRAFFIC_ROW_SCHEMA = "kind string, metric_key string, member string, n bigint"
+
+
+def _traffic_rows(spark: SparkSession, target: str) -> DataFrame:
+    """Committed traffic rows: the newest compacted base (if any) plus the
+    deltas of later batches."""
+    deltas = spark.read.schema(TRAFFIC_ROW_SCHEMA + ", batch_id bigint").parquet(f"{target}/deltas")
+    if path_exists(spark, f"{target}/base"):
+        base = spark.read.schema(TRAFFIC_ROW_SCHEMA + ", through bigint").parquet(f"{target}/base")
+        through = base.agg(F.max("through")).collect()[0][0]
+        if through is not None:
+            return deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
+                base.where(F.col("through") == through).drop("through"))
+    return deltas.drop("batch_id")
 
 
 def read_traffic_counters(spark: SparkSession, target: str) -> DataFrame:
     """``metric_key, n``: summed page-view counts and distinct visitor-set
     sizes across all committed batches."""
-    deltas = _traffic_deltas(spark, target)
-    counts = (deltas.where(F.col("kind") == "count").groupBy("metric_key")
+    rows = _traffic_rows(spark, target)
+    counts = (rows.where(F.col("kind") == "count").groupBy("metric_key")
               .agg(F.sum("n").cast("bigint").alias("n")))
-    visitors = (deltas.where(F.col("kind") == "member").select("metric_key", "member")
+    visitors = (rows.where(F.col("kind") == "member").select("metric_key", "member")
                 .dropDuplicates().groupBy("metric_key").agg(F.count("*").alias("n")))
     return counts.unionByName(visitors)
 
 
 def read_committed_offsets(spark: SparkSession, target: str) -> DataFrame:
     """``topic, partition, until_offset`` committed with the counters."""
-    ends = _traffic_deltas(spark, target).where(F.col("kind") == "offset")
+    ends = _traffic_rows(spark, target).where(F.col("kind") == "offset")
     key = F.split(F.col("metric_key"), "/")
     return (ends.groupBy("metric_key").agg(F.max("n").alias("until_offset"))
             .select(F.get(key, 0).alias("topic"), F.get(key, 1).cast("int").alias("partition"),
                     "until_offset"))
 
 
+def compact_traffic_counters(spark: SparkSession, target: str) -> int | None:
+    """Fold every committed traffic delta into a new base version
+    ``through=N``: counts summed, visitor members deduplicated (still members,
+    never sizes), end offsets at their maximum. Earlier files stay in place."""
+    deltas = spark.read.schema(TRAFFIC_ROW_SCHEMA + ", batch_id bigint").parquet(f"{target}/deltas")
+    through = deltas.agg(F.max("batch_id")).collect()[0][0]
+    if through is None:
+        return None
+    rows = _traffic_rows(spark, target)
+    counts = rows.where(F.col("kind") == "count").groupBy("kind", "metric_key").agg(
+        F.lit(None).cast("string").alias("member"), F.sum("n").cast("bigint").alias("n"))
+    members = rows.where(F.col("kind") == "member").select(*TRAFFIC_COLUMNS).dropDuplicates(
+        ["metric_key", "member"])
+    ends = rows.where(F.col("kind") == "offset").groupBy("kind", "metric_key").agg(
+        F.lit(None).cast("string").alias("member"), F.max("n").alias("n"))
+    base = counts.unionByName(members).unionByName(ends)
+    base.write.mode("overwrite").parquet(f"{target}/base/through={through}")
+    return int(through)
+
+
 def route_clicks(spark: SparkSession, source: str, target: str, checkpoint: str,
                  fmt: str = "parquet") -> None:
     """Route click records by status into one sub-collection per route, in

@@ -68,6 +68,7 @@ def test_traffic_counters_commit_offsets_together(spark, tmp_path):
     write_file(envelopes(spark, "pageviews", first), source, "b0")
     write_file(envelopes(spark, "pageviews", second, 10), source, "b1")
     J.traffic_counters(spark, source, target, ckpt, max_per_trigger=1)
+    assert J.compact_traffic_counters(spark, target) == 1
     drop_last_commit(ckpt)
     J.traffic_counters(spark, source, target, ckpt, max_per_trigger=1)
     got = dict(J.read_traffic_counters(spark, target).collect())
