@@ -70,19 +70,26 @@ def course_click_counters(spark: SparkSession, source: str, target: str, checkpo
     run_available(for_each_batch(clicks, handle), checkpoint)
 
 
-def read_course_click_counters(spark: SparkSession, target: str) -> DataFrame:
-    """Current counter totals; readable while the stream runs. The newest
-    compacted base (if any) is added to the deltas of later batches."""
-    deltas = spark.read.schema("day_course string, click_count bigint, batch_id bigint") \
-        .parquet(f"{target}/deltas")
+def newest_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Committed rows of a delta table: the newest compacted base under
+    ``target/base/through=N`` (if any) plus the deltas of batches after N."""
+    deltas = spark.read.schema(schema + ", batch_id bigint").parquet(f"{target}/deltas")
     if path_exists(spark, f"{target}/base"):
-        base = spark.read.schema("day_course string, click_count bigint, through bigint") \
-            .parquet(f"{target}/base")
+        base = spark.read.schema(schema + ", through bigint").parquet(f"{target}/base")
         through = base.agg(F.max("through")).collect()[0][0]
         if through is not None:
-            deltas = deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
+            return deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
                 base.where(F.col("through") == through).drop("through"))
-    return deltas.groupBy("day_course").agg(F.sum("click_count").cast("bigint").alias("click_count"))
+    return deltas.drop("batch_id")
+
+
+CLICK_COUNTER_SCHEMA = "day_course string, click_count bigint"
+
+
+def read_course_click_counters(spark: SparkSession, target: str) -> DataFrame:
+    """Current counter totals; readable while the stream runs."""
+    rows = newest_rows(spark, target, CLICK_COUNTER_SCHEMA)
+    return rows.groupBy("day_course").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
 def compact_course_click_counters(spark: SparkSession, target: str) -> int | None:
@@ -91,8 +98,7 @@ def compact_course_click_counters(spark: SparkSession, target: str) -> int | Non
     base once it is complete; deltas and older bases are left in place, so
     a reader that started earlier still sees a consistent table, and a
     replayed batch after N still replaces its own delta."""
-    deltas = spark.read.schema("day_course string, click_count bigint, batch_id bigint") \
-        .parquet(f"{target}/deltas")
+    deltas = spark.read.schema(CLICK_COUNTER_SCHEMA + ", batch_id bigint").parquet(f"{target}/deltas")
     through = deltas.agg(F.max("batch_id")).collect()[0][0]
     if through is None:
         return None
@@ -138,16 +144,7 @@ TRAFFIC_ROW_SCHEMA = "kind string, metric_key string, member string, n bigint"
 
 
 def _traffic_rows(spark: SparkSession, target: str) -> DataFrame:
-    """Committed traffic rows: the newest compacted base (if any) plus the
-    deltas of later batches."""
-    deltas = spark.read.schema(TRAFFIC_ROW_SCHEMA + ", batch_id bigint").parquet(f"{target}/deltas")
-    if path_exists(spark, f"{target}/base"):
-        base = spark.read.schema(TRAFFIC_ROW_SCHEMA + ", through bigint").parquet(f"{target}/base")
-        through = base.agg(F.max("through")).collect()[0][0]
-        if through is not None:
-            return deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
-                base.where(F.col("through") == through).drop("through"))
-    return deltas.drop("batch_id")
+    return newest_rows(spark, target, TRAFFIC_ROW_SCHEMA)
 
 
 def read_traffic_counters(spark: SparkSession, target: str) -> DataFrame:
