@@ -191,3 +191,26 @@ def test_devices_and_sensors(spark, tables):
             flat[(o.get("dc_id"), name, s.get("ip"), as_int(s.get("id")), as_int(s.get("c02_level")),
                   as_int(s.get("temp")), geo.get("lat"), geo.get("long"))] += 1
     assert Counter(tuple(r) for r in messages.sensor_alerts_flatten(spark, tables).collect()) == flat
+
+
+def test_any_rows_are_sub_multisets(spark, tables):
+    every = Counter((r["name"], r["country"], r["age"]) for r in streams.people_ingest_stream(spark, tables).collect())
+    first = Counter(tuple(r) for r in messages.first_people_rows(spark, tables).collect())
+    assert sum(first.values()) == min(5, sum(every.values())) and not first - every
+    groups = defaultdict(Counter)
+    for (name, country, age), n in every.items():
+        groups[country][(name, age)] += n
+    picked = defaultdict(Counter)
+    for r in messages.any_people_per_country(spark, tables).collect():
+        picked[r["country"]][(r["name"], r["age"])] += 1
+    assert set(picked) == set(groups)
+    for country, rows in picked.items():
+        assert sum(rows.values()) == min(2, sum(groups[country].values())) and not rows - groups[country]
+
+
+def test_stream_scores_equal_table_scores(spark, tables):
+    from clickweave.plans import models
+
+    table = Counter(tuple(r) for r in models.score_flower_table(spark, tables).collect())
+    stream = Counter(tuple(r) for r in models.score_flower_stream(spark, tables).collect())
+    assert table == stream and sum(table.values()) > 0

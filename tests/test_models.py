@@ -85,3 +85,26 @@ def test_libsvm_rows_match_file_reader(spark, tmp_path):
     from clickweave.sources.files import read_libsvm
     dense = [(r["label"], tuple(r["features"].toArray())) for r in read_libsvm(spark, path, 3).collect()]
     assert dense == [(g[0], g[1:]) for g in got]
+
+
+def test_boosted_trees_learn_a_binary_rule(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up LIBSVM samples: label 1 exactly when feature 3 is above 1.0; feature 2 has 3 values.
+    lines = []
+    for i in range(1200):
+        f3 = (i % 17) / 8.0
+        lines.append((f"{int(f3 > 1.0)} 2:{i % 3 + 1} 3:{f3} 5:{(i * 7) % 11}",))
+    samples = M.identify_rows(M.libsvm_rows(spark.createDataFrame(lines, "value string"), 6))
+    cols = [f"f{i}" for i in range(1, 7)]
+    samples = M.assemble_features(samples.withColumn("label_text", F.col("label").cast("string")), cols)
+    label_indexer = M.fit_label_indexer(samples, "label_text", out="label_index")
+    feature_indexer = M.index_features(samples)
+    assert set(feature_indexer.categoryMaps) == {0, 1, 3, 5}   # constant f1, f4, f6 and 3-valued f2
+    split = M.split_train_test(samples, by=tuple(cols))
+    model = M.boosted_trees_pipeline(label_indexer, feature_indexer, max_iter=5, label="label_index").fit(
+        split.where("split = 'train'"))
+    metrics = M.accuracy(model.transform(split.where("split = 'test'")), label="label_index").collect()[0]
+    assert metrics["accuracy"] == 1.0
+    labels = {r["predicted_label"] for r in model.transform(split).collect()}
+    assert labels == {"0.0", "1.0"}
