@@ -61,12 +61,12 @@ def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
 
 def first_error(*checks: tuple[Column, str]) -> Column:
-    """The reason of the first failing check, or null when all pass. A check
-    that evaluates to null counts as failing."""
+    """The reason of the first failing check, or null when all pass, as one
+    flat ``CASE WHEN``. A check that evaluates to null counts as failing."""
     expr = None
-    for ok, reason in reversed(checks):
-        branch = F.when(~F.coalesce(ok, F.lit(False)), F.lit(reason))
-        expr = branch if expr is None else branch.otherwise(expr)
+    for ok, reason in checks:
+        failed = ~F.coalesce(ok, F.lit(False))
+        expr = F.when(failed, F.lit(reason)) if expr is None else expr.when(failed, F.lit(reason))
     return expr
 
 
