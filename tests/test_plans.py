@@ -37,3 +37,10 @@ def test_top_people_limit_runs_before_the_shuffle(spark, tables):
     plan = plan_of(messages.oldest_people_per_country(spark, tables))
     exchange = plan.index("Exchange hashpartitioning(country")
     assert plan.find("WindowGroupLimit", exchange) > exchange   # a partial limit below the shuffle
+
+
+def test_parse_is_not_repeated_in_the_filter(spark, tables):
+    plan = plan_of(access.daily_video_views(spark, tables))
+    # Each access line is tokenized in one projection; the error filter reads its columns.
+    assert plan.count("split(") <= 10
+    assert "SPARK_PARTITION_ID()" in plan
