@@ -7,12 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every clickweave session wants: UTC rendering of times, adaptive
-# execution with skew-join splitting, and no web UI.
+# execution with skew-join splitting, broadcasts only of sides whose size is
+# known (measured at runtime by adaptive execution, or counted/bounded by the
+# job before it adds a hint) rather than estimated from file sizes, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
