@@ -151,3 +151,14 @@ def test_relational_refresh_replaces_one_day(spark, tmp_path):
     top = spark.read.jdbc(url, "DAY_CITY_TOP_VIDEOS", properties=props)
     assert bag(top.select("day", "city", "times_rank").collect()) == bag([("20260315", "Nested", 1),
                                                                           ("20260316", "Nested", 1)])
+
+
+def test_refresh_raises_instead_of_printing(spark, tmp_path):
+    import pytest
+
+    with pytest.raises(Exception):
+        plans.refresh_daily_reports(spark, str(tmp_path / "no_such_table"), "20260315", str(tmp_path / "out"))
+    with pytest.raises(Exception):
+        plans.refresh_daily_reports_jdbc(spark, str(tmp_path / "no_such_table"), "20260315",
+                                         "jdbc:derby:memory:clickweave_missing;create=true",
+                                         properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
