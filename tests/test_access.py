@@ -1,3 +1,5 @@
+import pytest
+
 from clickweave.operators import access as A
 from clickweave.plans import access as plans
 from tests.conftest import bag, lines_df
@@ -154,8 +156,6 @@ def test_relational_refresh_replaces_one_day(spark, tmp_path):
 
 
 def test_refresh_raises_instead_of_printing(spark, tmp_path):
-    import pytest
-
     with pytest.raises(Exception):
         plans.refresh_daily_reports(spark, str(tmp_path / "no_such_table"), "20260315", str(tmp_path / "out"))
     with pytest.raises(Exception):
