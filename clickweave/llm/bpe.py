@@ -28,7 +28,7 @@ from clickweave.llm.common import map_texts
 REMEMBERED_WORDS = 120_000
 # Room for a token id in a key that holds a pair of them.
 ID_BITS = 24
-# How the vocabulary's split pattern cuts words of ASCII characters only.
+# How the vocabulary's split pattern cuts words of printable ASCII characters.
 ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\x09-\x0D\x20]+")
 
 
@@ -59,9 +59,10 @@ class PairIndexEncoder:
 
     def pieces(self, words: list[str]) -> list[list[str]]:
         """The parts of each word that merges may not cross, in byte-level characters."""
-        cut = [ASCII_PIECE.findall(w.lower()) if w.isascii() else [] for w in words]
+        plain = [w.isascii() and w.isprintable() for w in words]  # byte-level characters equal these
+        cut = [ASCII_PIECE.findall(w.lower()) if p else [] for w, p in zip(words, plain, strict=True)]
         # Other words go through the library together, unless they hold white space beyond ASCII.
-        others = [i for i, w in enumerate(words) if not w.isascii()]
+        others = [i for i, p in enumerate(plain) if not p]
         joint = [i for i in others if len(words[i].split()) == 1 and not words[i][0].isspace() and not words[i][-1].isspace()]
         for group in [joint, *([i] for i in set(others).difference(joint))]:
             text = self.library.normalizer.normalize_str(" ".join(words[i] for i in group))
