@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A JSON string, matched without backtracking.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def is_json_object(c: Column) -> Column:
     """True when the text is one complete JSON object; false otherwise,
-    including for null, empty, truncated and non-object JSON text."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    including for null, empty, truncated and non-object JSON text, and for an
+    object with more text after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    # The parser also takes strings in single quotes, which JSON does not have.
+    quoted = F.when(F.contains(c, F.lit("'")), F.contains(F.regexp_replace(c, STRING, ""), F.lit("'"))).otherwise(False)
+    return F.coalesce(F.json_object_keys(c).isNotNull() & alone & ~quoted, F.lit(False))

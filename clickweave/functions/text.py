@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 # A whole-string decimal integer with an optional sign. Casting alone would
 # also accept padded text, so the shape is checked first.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A decimal number, spaces around it allowed. Casting alone would also accept
+# NaN, infinities, type suffixes and hexadecimal text.
+DECIMAL_TEXT = r"^ *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -24,8 +27,10 @@ def int_or_null(c: Column | str, type_name: str = "bigint") -> Column:
 
 
 def double_or_null(c: Column | str) -> Column:
-    """The text as a double; null when empty or not a number."""
-    return _col(c).try_cast("double")
+    """The text as a double; null when empty or not a finite decimal number."""
+    c = _col(c)
+    number = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def split_keep(c: Column | str, separator: str) -> Column:

@@ -17,8 +17,15 @@ def parse_utc(text: Column, pattern: str) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(pattern + " Z"))
 
 
-def format_in_zone(ts: Column, pattern: str, zone: str = "UTC") -> Column:
-    """Render an instant as wall-clock text in ``zone``, whatever the session
-    zone is."""
-    local = F.convert_timezone(None, F.lit(zone), ts.cast("timestamp_ntz"))
-    return F.date_format(local, pattern)
+def wall_clock(ts: Column, zone: str = "UTC") -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` text in ``zone``.
+
+    Counted in seconds from the epoch, so that the session zone (and its hours
+    that daylight saving skips or repeats) plays no part."""
+    utc = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("string")
+
+
+def digits_of(time: Column) -> Column:
+    """A wall-clock text without its separators."""
+    return F.translate(time, "-: ", "")

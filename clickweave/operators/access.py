@@ -14,9 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.net import ipv4_number, ipv4_prefix
+from clickweave.functions.net import BLOCK, ipv4_number, ipv4_prefix
 from clickweave.functions.text import int_or_null, split_keep
-from clickweave.functions.times import format_in_zone, parse_zoned
+from clickweave.functions.times import digits_of, parse_zoned, wall_clock
 from clickweave.operators.common import (DEFAULT_BROADCAST_ROWS, apply_on_error, distinct_hashed,
                                         first_error, keep_where)
 
@@ -52,8 +52,8 @@ def parse_access_fields(lines: DataFrame, zone: str = "UTC", value: str = "value
             .withColumn("_ts", stamp)
             .withColumns({
                 "ip": F.get(F.col("_tok"), 0),
-                "time": format_in_zone(F.col("_ts"), "yyyy-MM-dd HH:mm:ss", zone),
-                "day": format_in_zone(F.col("_ts"), "yyyyMMdd", zone),
+                "time": wall_clock(F.col("_ts"), zone),
+                "day": digits_of(F.substring(wall_clock(F.col("_ts"), zone), 1, 10)),
                 "traffic_text": F.get(F.col("_tok"), 9),
                 "url": F.replace(F.get(F.col("_tok"), 11), F.lit('"'), F.lit("")),
                 "format_error": first_error(
@@ -75,7 +75,7 @@ def parse_access_log(lines: DataFrame, zone: str = "UTC", site: str = SITE_PREFI
     """All typed columns of the clean table except ``city``, plus ``error``
     (null for a good line) and the raw ``value``."""
     parsed = parse_access_fields(lines, zone, value)
-    rest = F.regexp_replace(F.substring(F.col("url"), len(site) + 1, 1 << 30), "/+$", "")
+    rest = F.regexp_replace(F.substr("url", F.lit(len(site) + 1)), "/+$", "")
     parts = F.split(rest, "/", -1)
     has_two = F.size(parts) >= 2
     cms_id_text = F.get(parts, 1)
@@ -95,7 +95,7 @@ def parse_access_log(lines: DataFrame, zone: str = "UTC", site: str = SITE_PREFI
 def ip_segments(ranges: DataFrame) -> DataFrame:
     """Resolve an IPv4 range table into non-overlapping segments.
 
-    Each range is cut at /16 block boundaries, so all later work is keyed by
+    Each range is cut at block boundaries, so all later work is keyed by
     block. Within a block, the start and end+1 of every piece split the
     addresses into elementary segments; each segment takes the city of the
     covering range with the largest ``ip_start``. The result,
@@ -107,8 +107,8 @@ def ip_segments(ranges: DataFrame) -> DataFrame:
                       F.explode(F.sequence(ipv4_prefix(F.col("ip_start")),
                                            ipv4_prefix(F.col("ip_end")))).alias("prefix"))
               .withColumns({
-                  "lo": F.greatest(F.col("ip_start"), F.col("prefix") * 65536),
-                  "hi": F.least(F.col("ip_end"), F.col("prefix") * 65536 + 65535)}))
+                  "lo": F.greatest(F.col("ip_start"), F.col("prefix") * BLOCK),
+                  "hi": F.least(F.col("ip_end"), F.col("prefix") * BLOCK + BLOCK - 1)}))
     bounds = (pieces.select("prefix", F.explode(F.array(F.col("lo"), F.col("hi") + 1)).alias("b"))
               .distinct())
     segments = (bounds.withColumn("seg_end", F.lead("b").over(
@@ -139,11 +139,14 @@ def attach_city(df: DataFrame, ranges: DataFrame, ip: str = "ip", city: str = "c
     valid IPv4 or lie in no range get a null city. Rows are never dropped or
     multiplied. The segment table is broadcast when ``segment_bound`` proves
     it small, so the fact side is not shuffled; otherwise both sides are
-    shuffled on the /16 block, and adaptive execution splits a hot block."""
+    shuffled on the address block, and adaptive execution splits a hot block."""
     segs = ip_segments(ranges)
     if segment_bound(ranges) <= max_broadcast_rows:
         segs = F.broadcast(segs)
-    facts = df.withColumn("_ipn", ipv4_number(F.col(ip))).withColumn("_ipp", ipv4_prefix(F.col("_ipn")))
+    # Addresses without a number match nothing; spread over keys below 0, they don't share one task.
+    spare = -1 - F.pmod(F.xxhash64(ip), F.lit(4096))
+    facts = df.withColumn("_ipn", ipv4_number(F.col(ip))).withColumn(
+        "_ipp", F.coalesce(ipv4_prefix(F.col("_ipn")), spare))
     joined = facts.join(segs, (F.col("_ipp") == F.col("prefix"))
                         & F.col("_ipn").between(F.col("seg_start"), F.col("seg_end")), "left")
     out = joined.drop("_ipn", "_ipp", "prefix", "seg_start", "seg_end")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.text import int_or_null, split_keep
-from clickweave.functions.times import format_in_zone, parse_utc
+from clickweave.functions.times import digits_of, parse_utc, wall_clock
 from clickweave.operators.common import apply_on_error, distinct_hashed, first_error
 
 CLICK_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
@@ -54,7 +54,7 @@ def parse_course_clicks(values: DataFrame, prefix: str = COURSE_PREFIX,
     segment = F.get(split_keep(path, "/"), 2)
     course = int_or_null(F.regexp_extract(segment, r"^(.*)\.", 1), "int")
     return (fields
-            .withColumns({"time": format_in_zone(stamp, "yyyyMMddHHmmss"), "course_id": course})
+            .withColumns({"time": digits_of(wall_clock(stamp)), "course_id": course})
             .withColumn("error", F.coalesce(F.col("field_error"), first_error(
                 (stamp.isNotNull(), "unreadable time"),
                 (path.startswith(prefix), "not a course page"),
@@ -84,29 +84,19 @@ def lookup_counts(keys: DataFrame, counters: DataFrame, on: list[str], count: st
             .withColumn(count, F.coalesce(F.col(count), F.lit(0).cast("bigint"))))
 
 
-# Observed days are calendar days, so their list stays small even when the
-# clicks grow; this bound guards the list that is inlined into the plan.
-MAX_GRID_DAYS = 100_000
-
-
 def course_click_lookup(clicks: DataFrame) -> DataFrame:
     """``day, course_id, click_count`` for every pair of an observed day and
     an observed course, 0 where the course had no clicks that day.
 
-    The observed days (bounded by the calendar, checked against
-    ``MAX_GRID_DAYS``) are inlined as a literal array and exploded next to
-    each distinct course, so the grid is built without any join; the
-    counts are then left-joined on ``(day, course_id)``.
+    The observed days are gathered into one row, which every distinct course
+    meets and explodes; the counts are then left-joined on ``(day, course_id)``.
     """
     with_day = clicks.select(F.substring("time", 1, 8).alias("day"), "course_id")
     counts = with_day.groupBy("day", "course_id").agg(F.count("*").alias("click_count"))
-    days = [r["day"] for r in with_day.select("day").distinct().limit(MAX_GRID_DAYS + 1).collect()]
-    if len(days) > MAX_GRID_DAYS:
-        raise ValueError(f"more than {MAX_GRID_DAYS} distinct days in the click log")
-    if not days:
-        return counts.select("day", "course_id", "click_count")
-    grid = (with_day.select("course_id").distinct()
-            .select(F.explode(F.array(*[F.lit(d) for d in sorted(days)])).alias("day"), "course_id"))
+    days = counts.agg(F.collect_set("day").alias("days")).withColumn("one", F.lit(1))
+    courses = counts.select("course_id", F.lit(1).alias("one")).distinct()
+    # One row of calendar days, whatever the number of clicks.
+    grid = courses.join(F.broadcast(days), "one").select(F.explode("days").alias("day"), "course_id")
     return lookup_counts(grid, counts, ["day", "course_id"], "click_count").select(
         "day", "course_id", "click_count")
 

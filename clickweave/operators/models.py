@@ -35,9 +35,12 @@ ROW_ID = "_row_id"
 
 
 def identify_rows(df: DataFrame) -> DataFrame:
-    """Adds a row id taken at the scan, before any shuffle, so that repeated
-    lines are told apart and seeded hashes do not depend on shuffle settings."""
-    return df if ROW_ID in df.columns else df.withColumn(ROW_ID, F.monotonically_increasing_id())
+    """Numbers equal rows from 1, so that repeated lines are told apart and seeded
+    hashes depend on the rows alone, not on files, tasks or shuffles."""
+    if ROW_ID in df.columns:
+        return df
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias(ROW_ID))
 
 
 def row_hash(seed: int, *cols: str):
@@ -148,7 +151,7 @@ def libsvm_rows(lines: DataFrame, num_features: int, value: str = "value") -> Da
     """``label`` and dense feature columns ``f1..fN`` from LIBSVM text lines
     (``LABEL i:v ...``, indices from 1, absent features 0)."""
     parts = F.split(F.trim(F.col(value)), " +", -1)
-    pairs = F.transform(F.slice(parts, 2, num_features + 1),
+    pairs = F.transform(F.slice(parts, F.lit(2), F.greatest(F.size(parts) - 1, F.lit(0))),
                         lambda p: F.struct(F.substring_index(p, ":", 1).try_cast("int").alias("k"),
                                            F.substring_index(p, ":", -1).try_cast("double").alias("v")))
     as_map = F.map_from_entries(F.filter(pairs, lambda e: e["k"].isNotNull()))

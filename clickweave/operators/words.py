@@ -44,10 +44,11 @@ def flag_side_terms(counts: DataFrame, terms: DataFrame, term: str = "term",
             .withColumn(flag, F.col("_term").isNotNull()).drop("_term"))
 
 
-def observe_count(df: DataFrame, name: str = "lines") -> tuple[DataFrame, Observation]:
+def observe_count(df: DataFrame, name: str = "lines",
+                  observation: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Pass rows through unchanged while counting them across all tasks; the
     count is available from the returned observation after an action."""
-    observation = Observation(name)
+    observation = observation or Observation(name)
     return df.observe(observation, F.count(F.lit(1)).alias(name)), observation
 
 

@@ -121,10 +121,9 @@ def refresh_daily_reports_jdbc(spark: SparkSession, clean_path: str, day: str, u
     per_city = day_aggregate(spark, clean_path, day).persist()
     try:
         for report, frame in daily_report_frames(per_city, day, n).items():
-            types = "day VARCHAR(8), city VARCHAR(512)" if report == "city_top" else "day VARCHAR(8)"
             delete_where_jdbc(spark, url, tables[report], "day", day, properties)
             write_jdbc(frame, url, tables[report], mode="append", batch_size=batch_size,
-                       properties={**(properties or {}), "createTableColumnTypes": types})
+                       properties={**(properties or {}), "createTableColumnTypes": "day VARCHAR(8)"})
     finally:
         per_city.unpersist()
 

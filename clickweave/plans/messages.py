@@ -3,7 +3,7 @@ cell tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import cells as C
@@ -13,7 +13,7 @@ from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.common import rejected
 from clickweave.session import scratch_path
-from clickweave.sinks.files import save_table, write_documents, write_messages
+from clickweave.sinks.files import save_table, write_documents, write_messages, write_partitioned
 from clickweave.sources.files import read_table
 from clickweave.sources.messages import project_messages, topic_values
 
@@ -86,7 +86,7 @@ def daily_visitors(spark: SparkSession, tables: str) -> DataFrame:
     its sizes."""
     root = scratch_path(spark, "daily_visitors")
     members = K.visitor_members(_pageviews(spark, tables))
-    members.write.mode("overwrite").partitionBy("day").parquet(f"{root}/members")
+    write_partitioned(members, f"{root}/members", ["day"], rebalance=True)
     stored = spark.read.schema("user_id string, day string").parquet(f"{root}/members")
     sizes = stored.groupBy("day").agg(F.count("*").alias("visitors"))
     sizes.write.mode("overwrite").parquet(f"{root}/sizes")
@@ -116,20 +116,20 @@ def people_json_documents(spark: SparkSession, tables: str) -> DataFrame:
         .parquet(collection)
 
 
-def _latest_collection(spark: SparkSession, tables: str) -> str:
-    """Merge the person documents into a newest-version collection and
-    return its location. Merging is idempotent: the stored collection can be
-    passed back as ``base`` with the same changes and comes out the same."""
+def _latest_collection(spark: SparkSession, tables: str, stored: str | None = None) -> str:
+    """Merge the person documents into the collection at ``stored`` (if any),
+    newest version by id, and return the location of the merged one. Merging the
+    same documents again changes nothing."""
     collection = scratch_path(spark, "people_latest")
     changes = _person_docs(spark, tables, "timestamp", "offset")
-    merged = P.upsert_documents(None, changes, columns=["name", "age", "country"])
+    merged = P.upsert_documents(spark.read.parquet(stored) if stored else None, changes, columns=["name", "age", "country"])
     write_documents(merged.select(*P.DOCUMENT_COLUMNS, "timestamp", "offset"), collection, mode="overwrite")
     return collection
 
 
-def people_latest_versions(spark: SparkSession, tables: str) -> DataFrame:
-    """One newest document per person id, merged into a collection."""
-    return spark.read.parquet(_latest_collection(spark, tables)).select(*P.DOCUMENT_COLUMNS)
+def people_latest_versions(spark: SparkSession, tables: str, stored: str | None = None) -> DataFrame:
+    """One newest document per person id, merged into the collection at ``stored``."""
+    return spark.read.parquet(_latest_collection(spark, tables, stored)).select(*P.DOCUMENT_COLUMNS)
 
 
 def people_documents_by_name(spark: SparkSession, tables: str,
@@ -225,13 +225,13 @@ def sensor_alerts_flatten(spark: SparkSession, tables: str) -> DataFrame:
     return R.flatten_sensor_docs(read_table(spark, tables, "sensor_docs"))
 
 
-def device_log_extract_json(spark: SparkSession, tables: str, nested: bool = False) -> DataFrame:
-    """JSON objects cut from gateway log lines, written as text and saved as
-    a catalog table."""
+def device_log_extract_json(spark: SparkSession, tables: str, nested: bool = False,
+                            table: str = "device_log_json") -> DataFrame:
+    """JSON objects cut from gateway log lines, written as text and over the
+    catalog table ``table``."""
     root = scratch_path(spark, "device_log_json")
     objects = R.extract_embedded_json(_topic(spark, tables, "device_log"), nested)
     objects.write.mode("overwrite").text(f"{root}/text")
-    table = "device_log_json_" + root.rsplit("-", 1)[-1]
     save_table(objects, table, path=f"{root}/table")
     return spark.table(table)
 
@@ -297,10 +297,10 @@ def flag_watched_words(spark: SparkSession, tables: str) -> DataFrame:
     return flagged.select("word", F.col("count").alias("occurrences"), "watched")
 
 
-def observe_word_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Word lines passed through while a ``lines`` metric counts them."""
-    observed, _ = W.observe_count(_word_lines(spark, tables), "lines")
-    return observed
+def observe_word_lines(spark: SparkSession, tables: str, observation: Observation | None = None) -> DataFrame:
+    """Word lines passed through while a ``lines`` metric counts them; pass an
+    ``observation`` to read it after the first action."""
+    return W.observe_count(_word_lines(spark, tables), "lines", observation)[0]
 
 
 def rolling_word_totals(spark: SparkSession, tables: str) -> DataFrame:
@@ -356,15 +356,14 @@ def cells_scan(spark: SparkSession, tables: str) -> DataFrame:
 def cells_get(spark: SparkSession, tables: str) -> DataFrame:
     """Visible cells of the row keys ending in 7."""
     cells = _cells(spark, tables)
-    keys = cells.select("row_key").where(F.col("row_key").endswith("7"))
-    return C.get_cells(cells, keys).select(*C.CELL_COLUMNS)
+    return C.visible_cells(cells.where(F.col("row_key").endswith("7"))).select(*C.CELL_COLUMNS)
 
 
 def cells_delete(spark: SparkSession, tables: str) -> DataFrame:
     """The visible store after deleting every row's basic:age cell."""
     cells = _cells(spark, tables)
-    targets = cells.select("row_key", F.lit("basic").alias("family"), F.lit("age").alias("qualifier"))
-    return C.visible_cells(C.delete_cells(cells, targets)).select(*C.CELL_COLUMNS)
+    kept = cells.where((F.col("family") != "basic") | (F.col("qualifier") != "age"))
+    return C.visible_cells(kept).select(*C.CELL_COLUMNS)
 
 
 def cells_put(spark: SparkSession, tables: str) -> DataFrame:

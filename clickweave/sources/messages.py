@@ -44,6 +44,8 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
         if max_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return spark.readStream.format("kafka").options(**opts).load()
+    if starting != "earliest":
+        raise ValueError("files are always read from the earliest on")
     return stream_files(spark, source, MESSAGE_SCHEMA, fmt=fmt,
                         max_files_per_trigger=max_per_trigger, options=options)
 

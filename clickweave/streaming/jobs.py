@@ -58,10 +58,11 @@ def clean_access_stream(spark: SparkSession, log_folder: str, ranges_path: str,
 # ---------------------------------------------------------------- clicks
 
 def course_click_counters(spark: SparkSession, source: str, target: str, checkpoint: str,
-                          max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                          max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Keep per-day course click counters current from the click topic.
     Each batch writes its own ``daily_course_clicks`` deltas."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     clicks = K.course_clicks(topic_values(stream, "course_clicks"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -70,10 +71,13 @@ def course_click_counters(spark: SparkSession, source: str, target: str, checkpo
     run_available(for_each_batch(clicks, handle), checkpoint)
 
 
-def newest_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
+def newest_rows(spark: SparkSession, target: str, schema: str, last: int | None = None) -> DataFrame:
     """Committed rows of a delta table: the newest compacted base under
-    ``target/base/through=N`` (if any) plus the deltas of batches after N."""
+    ``target/base/through=N`` (if any) plus the deltas of batches after N, up to
+    batch ``last`` if given."""
     deltas = spark.read.schema(schema + ", batch_id bigint").parquet(f"{target}/deltas")
+    if last is not None:
+        deltas = deltas.where(F.col("batch_id") <= last)
     if path_exists(spark, f"{target}/base"):
         base = spark.read.schema(schema + ", through bigint").parquet(f"{target}/base")
         through = base.agg(F.max("through")).collect()[0][0]
@@ -86,9 +90,9 @@ def newest_rows(spark: SparkSession, target: str, schema: str) -> DataFrame:
 CLICK_COUNTER_SCHEMA = "day_course string, click_count bigint"
 
 
-def read_course_click_counters(spark: SparkSession, target: str) -> DataFrame:
-    """Current counter totals; readable while the stream runs."""
-    rows = newest_rows(spark, target, CLICK_COUNTER_SCHEMA)
+def read_course_click_counters(spark: SparkSession, target: str, last: int | None = None) -> DataFrame:
+    """Current counter totals, or those after batch ``last``; readable while the stream runs."""
+    rows = newest_rows(spark, target, CLICK_COUNTER_SCHEMA, last)
     return rows.groupBy("day_course").agg(F.sum("click_count").cast("bigint").alias("click_count"))
 
 
@@ -102,40 +106,43 @@ def compact_course_click_counters(spark: SparkSession, target: str) -> int | Non
     through = deltas.agg(F.max("batch_id")).collect()[0][0]
     if through is None:
         return None
-    totals = read_course_click_counters(spark, target)
+    totals = read_course_click_counters(spark, target, through)
     totals.write.mode("overwrite").parquet(f"{target}/base/through={through}")
     return int(through)
 
 
 def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint: str,
-                     max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                     max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Keep hourly page views, site-hour page views and daily visitor sets
     current. Each batch writes one delta partition holding its counts, its
     visitor members and its end offsets, so the three metrics and the read
     position commit together."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     beacons = topic_values(stream, "pageviews", *ENVELOPE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        views = K.pageviews(batch)
-        pv = K.hourly_pageviews(views).select(
-            F.lit("count").alias("kind"), F.concat(F.lit("pv_"), "hour").alias("metric_key"),
-            F.lit(None).cast("string").alias("member"), F.col("pv").alias("n"))
-        site_pv = K.site_hourly_pageviews(views).select(
-            F.lit("count").alias("kind"),
-            F.concat(F.lit("site_pv_"), "site_id", F.lit("_"), "hour").alias("metric_key"),
-            F.lit(None).cast("string").alias("member"), F.col("pv").alias("n"))
-        members = K.visitor_members(views).select(
-            F.lit("member").alias("kind"), F.concat(F.lit("uv_"), "day").alias("metric_key"),
-            F.col("user_id").alias("member"), F.lit(None).cast("bigint").alias("n"))
-        ends = O.batch_ledger(batch).select(
-            F.lit("offset").alias("kind"),
-            F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("metric_key"),
-            F.lit(None).cast("string").alias("member"), F.col("until_offset").alias("n"))
-        overwrite_batch(pv.unionByName(site_pv).unionByName(members).unionByName(ends),
-                        f"{target}/deltas", batch_id)
-        batch.unpersist()
+        try:
+            views = K.pageviews(batch)
+            pv = K.hourly_pageviews(views).select(
+                F.lit("count").alias("kind"), F.concat(F.lit("pv_"), "hour").alias("metric_key"),
+                F.lit(None).cast("string").alias("member"), F.col("pv").alias("n"))
+            site_pv = K.site_hourly_pageviews(views).select(
+                F.lit("count").alias("kind"),
+                F.concat(F.lit("site_pv_"), "site_id", F.lit("_"), "hour").alias("metric_key"),
+                F.lit(None).cast("string").alias("member"), F.col("pv").alias("n"))
+            members = K.visitor_members(views).select(
+                F.lit("member").alias("kind"), F.concat(F.lit("uv_"), "day").alias("metric_key"),
+                F.col("user_id").alias("member"), F.lit(None).cast("bigint").alias("n"))
+            ends = O.batch_ledger(batch).select(
+                F.lit("offset").alias("kind"),
+                F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("metric_key"),
+                F.lit(None).cast("string").alias("member"), F.col("until_offset").alias("n"))
+            overwrite_batch(pv.unionByName(site_pv).unionByName(members).unionByName(ends),
+                            f"{target}/deltas", batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(for_each_batch(beacons, handle), checkpoint)
 
@@ -143,8 +150,8 @@ def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint:
 TRAFFIC_ROW_SCHEMA = "kind string, metric_key string, member string, n bigint"
 
 
-def _traffic_rows(spark: SparkSession, target: str) -> DataFrame:
-    return newest_rows(spark, target, TRAFFIC_ROW_SCHEMA)
+def _traffic_rows(spark: SparkSession, target: str, last: int | None = None) -> DataFrame:
+    return newest_rows(spark, target, TRAFFIC_ROW_SCHEMA, last)
 
 
 def read_traffic_counters(spark: SparkSession, target: str) -> DataFrame:
@@ -175,7 +182,7 @@ def compact_traffic_counters(spark: SparkSession, target: str) -> int | None:
     through = deltas.agg(F.max("batch_id")).collect()[0][0]
     if through is None:
         return None
-    rows = _traffic_rows(spark, target)
+    rows = _traffic_rows(spark, target, through)
     counts = rows.where(F.col("kind") == "count").groupBy("kind", "metric_key").agg(
         F.lit(None).cast("string").alias("member"), F.sum("n").cast("bigint").alias("n"))
     members = rows.where(F.col("kind") == "member").select(*TRAFFIC_COLUMNS).dropDuplicates(
@@ -188,10 +195,11 @@ def compact_traffic_counters(spark: SparkSession, target: str) -> int | None:
 
 
 def route_clicks(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Route click records by status into one sub-collection per route, in
     one pass over the stream."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
     routed = K.route_clicks_by_status(topic_values(stream, "course_clicks"))
     _file_sink(routed, target, checkpoint, partition_by=["route"])
 
@@ -200,9 +208,10 @@ def route_clicks(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def ingest_people(spark: SparkSession, source: str, collection: str, checkpoint: str,
                   starting: str = "earliest", max_per_trigger: int | None = None,
-                  fmt: str = "parquet") -> None:
+                  fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """``name:country:age`` messages appended as typed documents."""
-    stream = read_message_stream(spark, source, fmt=fmt, starting=starting,
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting,
                                  max_per_trigger=max_per_trigger)
     people = P.people_records(topic_values(stream, "people"))
     _file_sink(people, collection, checkpoint)
@@ -210,9 +219,10 @@ def ingest_people(spark: SparkSession, source: str, collection: str, checkpoint:
 
 def route_people(spark: SparkSession, source: str, target: str, checkpoint: str,
                  routes: dict[str, str] | None = None, default: str | None = None,
-                 fmt: str = "parquet") -> None:
+                 fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Person JSON messages routed per message by their name."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
     routed = P.route_by_json_field(topic_values(stream, "people_json"), "name",
                                    routes or P.NAME_ROUTES, default)
     _file_sink(routed, target, checkpoint, partition_by=["route"])
@@ -220,11 +230,12 @@ def route_people(spark: SparkSession, source: str, target: str, checkpoint: str,
 
 def enrich_city_metrics(spark: SparkSession, source: str, load_dimension: Callable[[], DataFrame],
                         target: str, checkpoint: str, missing_id: int = 0,
-                        fmt: str = "parquet") -> None:
+                        fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """City metric messages left-joined to a city dimension that is loaded
     again for every batch, so added cities take effect at once. An id equal
     to ``missing_id`` reads as null, like no match."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
     metrics = R.city_metrics(topic_values(stream, "city_metrics"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -238,20 +249,22 @@ def enrich_city_metrics(spark: SparkSession, source: str, load_dimension: Callab
 
 
 def select_json_events(spark: SparkSession, source: str, target: str, checkpoint: str,
-                       view: str = "json_events", fmt: str = "parquet") -> None:
+                       view: str = "json_events", fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """JSON messages parsed into ``a, b, c`` text, registered as a streaming
     view and selected with SQL, appended to ``target``."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
     R.parse_json_events(topic_values(stream, "json_events")).createOrReplaceTempView(view)
     _file_sink(spark.sql(f"SELECT a, b, c FROM {view}"), target, checkpoint)
 
 
 def people_group_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        view: str = "people_stream", fmt: str = "parquet") -> None:
+                        view: str = "people_stream", fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Counts of arriving person JSON records by name and age, computed with
     SQL over a streaming view; the complete result replaces ``target`` on
     every trigger."""
-    stream = read_message_stream(spark, source, fmt=fmt)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
     values = topic_values(stream, "people_json")
     doc = F.when(is_json_object(F.col("value")), F.from_json("value", "name string, age int"))
     values.select(doc.alias("_p")).select("_p.name", "_p.age").createOrReplaceTempView(view)
@@ -266,9 +279,10 @@ def people_group_counts(spark: SparkSession, source: str, target: str, checkpoin
 # ----------------------------------------------------------------- words
 
 def batch_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                      max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                      max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Word counts of each micro-batch on its own, tagged with ``batch_id``."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     lines = topic_values(stream, "words")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -278,10 +292,11 @@ def batch_word_counts(spark: SparkSession, source: str, target: str, checkpoint:
 
 
 def running_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
-                        max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                        max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Cumulative word counts kept in the state store (never expiring); the
     whole table replaces ``target`` on every trigger."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     counts = W.word_count(topic_values(stream, "words"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -291,10 +306,11 @@ def running_word_counts(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def word_count_snapshots(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                         max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """After each batch, append ``time, word, total`` for every known word
     (one snapshot per ``batch_id``, replaced if the batch is replayed)."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     counts = W.word_count(topic_values(stream, "words"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -308,9 +324,10 @@ def word_count_snapshots(spark: SparkSession, source: str, target: str, checkpoi
 # --------------------------------------------------------------- offsets
 
 def offset_ledger(spark: SparkSession, source: str, target: str, checkpoint: str,
-                  max_per_trigger: int | None = None, fmt: str = "parquet") -> None:
+                  max_per_trigger: int | None = None, fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Append one ledger row per batch, topic and partition."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         overwrite_batch(O.batch_ledger(batch), target, batch_id)
@@ -336,18 +353,20 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
     For a broker, pass ``starting`` built by
     ``operators.offsets.starting_offsets_json`` so the broker itself skips
     what was processed; the offset filter stays as a guard."""
-    stream = read_message_stream(spark, source, fmt=fmt, starting=starting, options=options)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting)
     fresh = O.after_saved_offsets(stream, saved)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = batch.select(F.col("key").cast("string").alias("key"),
-                            F.col("value").cast("string").alias("value"),
-                            "topic", "partition", "offset", "timestamp")
-        overwrite_batch(rows, f"{target}/rows", batch_id)
-        overwrite_batch(O.batch_ledger(batch).select("topic", "partition", "until_offset"),
-                        f"{target}/positions", batch_id)
-        batch.unpersist()
+        try:
+            rows = batch.select(F.col("key").cast("string").alias("key"),
+                                F.col("value").cast("string").alias("value"),
+                                "topic", "partition", "offset", "timestamp")
+            overwrite_batch(rows, f"{target}/rows", batch_id)
+            overwrite_batch(O.batch_ledger(batch).select("topic", "partition", "until_offset"),
+                            f"{target}/positions", batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(for_each_batch(fresh, handle), checkpoint)
 
@@ -360,7 +379,8 @@ ROLLING_ORDER = ["timestamp", "partition", "offset", "position"]
 
 def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_per_trigger: int | None = None, chunk_seconds: int = 60,
-                        fmt: str = "parquet") -> None:
+                        fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Emit each word occurrence with the word's running total over the
     whole stream, one output row per occurrence.
 
@@ -373,26 +393,28 @@ def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoin
     batch rewrites them. Totals match the batch computation when
     micro-batches arrive in time order.
     """
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     keep = ("timestamp", "partition", "offset")
     lines = topic_values(stream, "words", *keep)
     counts_path = f"{target}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        occurrences = W.tokens(batch, keep=keep, position="position")
-        within = W.rolling_totals(occurrences, "word", ROLLING_ORDER, chunk_seconds=chunk_seconds)
-        if path_exists(spark, counts_path):
-            earlier = (spark.read.schema("word string, n bigint, batch_id bigint").parquet(counts_path)
-                       .where(F.col("batch_id") < batch_id)
-                       .groupBy("word").agg(F.sum("n").alias("_before")))
-            within = (within.join(broadcast_if_small(earlier), "word", "left")
-                      .withColumn("total", F.col("total") + F.coalesce(F.col("_before"), F.lit(0))))
-        overwrite_batch(within.select("partition", "offset", "position", "word",
-                                      F.col("total").cast("bigint").alias("total")),
-                        f"{target}/rows", batch_id)
-        overwrite_batch(occurrences.groupBy("word").agg(F.count("*").alias("n")), counts_path, batch_id)
-        batch.unpersist()
+        try:
+            occurrences = W.tokens(batch, keep=keep, position="position")
+            within = W.rolling_totals(occurrences, "word", ROLLING_ORDER, chunk_seconds=chunk_seconds)
+            if path_exists(spark, counts_path):
+                earlier = (spark.read.schema("word string, n bigint, batch_id bigint").parquet(counts_path)
+                           .where(F.col("batch_id") < batch_id)
+                           .groupBy("word").agg(F.sum("n").alias("_before")))
+                within = (within.join(broadcast_if_small(earlier), "word", "left")
+                          .withColumn("total", F.col("total") + F.coalesce(F.col("_before"), F.lit(0))))
+            overwrite_batch(within.select("partition", "offset", "position", "word",
+                                          F.col("total").cast("bigint").alias("total")),
+                            f"{target}/rows", batch_id)
+            overwrite_batch(occurrences.groupBy("word").agg(F.count("*").alias("n")), counts_path, batch_id)
+        finally:
+            batch.unpersist()
 
     run_available(for_each_batch(lines, handle), checkpoint)
 
@@ -404,11 +426,12 @@ def read_rolling_word_totals(spark: SparkSession, target: str) -> DataFrame:
 
 def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          size: str = "5 seconds", max_per_trigger: int | None = None,
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Word counts per tumbling window of message time, kept without expiry
     so a late row still updates its own window; the complete table replaces
     ``target`` on every trigger."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     words = W.tokens(topic_values(stream, "words", "timestamp"), keep=("timestamp",))
     counts = W.windowed_counts(words, size=size)
 
@@ -420,11 +443,12 @@ def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoi
 
 def windowed_number_sums(spark: SparkSession, source: str, target: str, checkpoint: str,
                          size: str = "5 seconds", max_per_trigger: int | None = None,
-                         fmt: str = "parquet") -> None:
+                         fmt: str = "parquet",
+        options: dict[str, str] | None = None) -> None:
     """Sums of comma-separated integers per tumbling window of message time,
     kept without expiry; the complete table replaces ``target`` on every
     trigger."""
-    stream = read_message_stream(spark, source, fmt=fmt, max_per_trigger=max_per_trigger)
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     numbers = W.integers(topic_values(stream, "numbers", "timestamp"), keep=("timestamp",))
     sums = W.windowed_sums(numbers, size=size)
 

@@ -77,7 +77,7 @@ def test_windows(spark, tables, envelopes):
                 sums[start(r["timestamp"])] += int(piece.strip(" "))
     got = {int(r["window_start"].replace(tzinfo=timezone.utc).timestamp()): r["total"]
            for r in messages.windowed_number_sums(spark, tables).collect()}
-    assert got == {k: v for k, v in sums.items() if k in got} and set(got) <= set(sums)
+    assert got == sums
 
 
 def test_person_json_jobs(spark, tables, envelopes):
