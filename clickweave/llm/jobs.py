@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.llm import (bpe, exact_dedup, kneser_ney, mixing, personal_data, repetition, simhash, token_files,
                             url_filter, warc)
+from clickweave.llm.common import settled
 from clickweave.sources import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -55,7 +56,8 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
 def archived_captures(spark: SparkSession, tables: str) -> DataFrame:
     """Writes all pages to web archives and describes the captures read from them."""
     archives = warc.write_archives(read_table(spark, tables, "pages"))
-    return warc.describe_captures(warc.assemble_captures(warc.read_records(archives)))
+    records = settled(warc.read_records(archives), "archive-records")
+    return warc.describe_captures(warc.assemble_captures(records))
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -70,12 +70,13 @@ def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[by
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
                      id_col: str, text_col: str) -> str:
-    """Fits the shared dictionary on the short documents whose ids hash lowest and
+    """Fits the shared dictionary on about ``SAMPLE_DOCUMENTS`` short documents, drawn by hash, and
     saves it in ``folder``; returns its address, empty if the corpus is too small to fit one."""
     text = named(text_col)
-    sample = (docs.select(text.alias("text"), F.xxhash64(named(id_col)).alias("draw"))
-              .where(F.octet_length("text").between(1, SAMPLE_BYTES))
-              .orderBy("draw").limit(SAMPLE_DOCUMENTS).collect())
+    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    sample = (docs.where(F.pmod(F.xxhash64(named(id_col)), F.lit(1 << 40)) < int(share * (1 << 40)))
+              .where(F.octet_length(text).between(1, SAMPLE_BYTES))
+              .select(text.alias("text")).limit(2 * SAMPLE_DOCUMENTS).collect())
     ids = token_bytes([r["text"].encode() for r in sample], tokenizer_file, end_id)
     if sum(map(len, ids)) < 10 * DICTIONARY_BYTES:
         return None
@@ -184,5 +185,6 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                      pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = manifest.select("address", "dictionary", "start").repartition(F.col("address"))
+    # As many tasks as shards: the rows are tiny, the files they name are not.
+    spread = manifest.select("address", "dictionary", "start").repartition(max(1, manifest.count()))
     return map_batches(spread, read, "doc_id long, start long, n_tokens long, ids_crc32 long")

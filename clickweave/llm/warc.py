@@ -157,7 +157,8 @@ def read_records(archives: DataFrame, with_payload: bool = False) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
     schema = RECORD + (", payload binary" if with_payload else "")
-    return map_batches(archives.select("address").repartition(F.col("address")), read, schema)
+    # As many tasks as archives: the rows are tiny, the files they name are not.
+    return map_batches(archives.select("address").repartition(max(1, archives.count())), read, schema)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
