@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 from clickweave.llm.common import map_texts
 
 # Words whose tokens a worker remembers: two generations of at most this many.
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 400_000
 # Room for a token id in a key that holds a pair of them.
 ID_BITS = 24
 # How the vocabulary's split pattern cuts words of printable ASCII characters.
@@ -79,20 +80,21 @@ class PairIndexEncoder:
         pieces = list(dict.fromkeys(pieces))
         symbols: list[int] = []
         starts = []
+        id_of = self.ids.__getitem__
         for piece in pieces:
             starts.append(len(symbols))
-            symbols += [self.ids[c] for c in piece[:-1]]
-            symbols += [self.ids[piece[-1] + self.suffix], -1]
+            symbols += map(id_of, piece[:-1])
+            symbols += (id_of(piece[-1] + self.suffix), -1)
         starts.append(len(symbols))
         # Pieces are set apart by -1; merged-away symbols become -2 and are skipped by the links.
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         rank_of = self.ranks.get
-        places: dict[int, list[int]] = {}
+        places: dict[int, list[int]] = defaultdict(list)
         for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)):
             rank = rank_of(a << ID_BITS | b)
             if rank is not None:
-                places.setdefault(rank, []).append(i)
+                places[rank].append(i)
         active = sorted(places)
         while active:
             rank = heappop(active)
@@ -108,11 +110,9 @@ class PairIndexEncoder:
                 for at, pair in ((h, symbols[h] << ID_BITS | merged), (i, merged << ID_BITS | symbols[k])):
                     new = rank_of(pair)
                     if new is not None:
-                        if new in places:
-                            places[new].append(at)
-                        else:
-                            places[new] = [at]
+                        if new not in places:
                             heappush(active, new)
+                        places[new].append(at)
         return {p: [s for s in symbols[a:b] if s >= 0] for p, a, b in zip(pieces, starts, starts[1:], strict=False)}
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
@@ -169,11 +169,12 @@ def spaced_words(text: bytes) -> list[bytes]:
 def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
     """One encoder per worker process, with its words' ids and decoded tokens as text."""
     encoder = PairIndexEncoder(path)
+    number = {i: b"%d " % i for i in encoder.tokens}.__getitem__
+    text = {i: encoder.decode([i]).encode() + b" " for i in encoder.tokens}.__getitem__
 
     def compute(words: set[bytes]) -> dict[bytes, tuple[int, bytes, bytes]]:
         found = encoder.encode_words(w.decode() for w in words)
-        return {w.encode(): (len(ids), "".join(f"{i} " for i in ids).encode(),
-                             f"{encoder.decode(ids)} ".encode() if ids else b"") for w, ids in found.items()}
+        return {w.encode(): (len(ids), b"".join(map(number, ids)), b"".join(map(text, ids))) for w, ids in found.items()}
 
     return encoder, WordMemory(compute)
 

@@ -69,9 +69,9 @@ def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[by
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
-                     id_col: str, text_col: str) -> str:
+                     id_col: str, text_col: str) -> str | None:
     """Fits the shared dictionary on about ``SAMPLE_DOCUMENTS`` short documents, drawn by hash, and
-    saves it in ``folder``; returns its address, empty if the corpus is too small to fit one."""
+    saves it in ``folder``; returns its address, None if the corpus is too small to fit one."""
     text = named(text_col)
     share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
     sample = (docs.where(F.pmod(F.xxhash64(named(id_col)), F.lit(1 << 40)) < int(share * (1 << 40)))
