@@ -61,7 +61,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
         F.regexp_count("host", F.lit(r"\.")).cast("double").alias("host_depth"),
         F.regexp_count("path", F.lit("/")).cast("double").alias("path_depth"),
         (F.regexp_count(url, F.lit("[0-9]")) / size).alias("digit_ratio"),
-        _entropy(F.substr(url, F.lit(1), F.lit(2048))).alias("entropy"),
+        _entropy(url).alias("entropy"),
         F.regexp_count(url, F.lit("[?&][^=&#]*=")).cast("double").alias("parameters"),
         F.regexp_count("host", F.lit("-")).cast("double").alias("hyphens"),
         F.regexp_extract("host", r"[^.]*$", 0).alias("suffix"),
