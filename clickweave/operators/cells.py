@@ -61,3 +61,18 @@ def put_cells(rows: DataFrame, row_key: str, family: str, fields: list[str],
     return (stacked.where(F.col("_cell.value").isNotNull())
             .select("row_key", F.lit(family).alias("family"), "_cell.qualifier", "_cell.value",
                     "version"))
+
+
+def people_in_cells(cells: DataFrame) -> DataFrame:
+    """``id, name, age, country`` documents kept as cells; of row keys that share an
+    id the greatest counts, and rows without an id are left out."""
+    from clickweave.functions.text import int_or_null
+
+    places = {"id": ("basic", "id"), "name": ("basic", "name"), "age": ("basic", "age"), "country": ("extra", "city")}
+    newest = [F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.struct("version", "value")))
+              .getField("value").alias(name) for name, (family, qualifier) in places.items()]
+    rows = cells.groupBy("row_key").agg(*newest).select(
+        "row_key", int_or_null(F.trim("id")).alias("id"), "name", int_or_null(F.trim("age"), "int").alias("age"), "country")
+    return (rows.where("id IS NOT NULL").groupBy("id")
+            .agg(F.max(F.struct("row_key", "name", "age", "country")).alias("doc"))
+            .select("id", "doc.name", "doc.age", "doc.country"))

@@ -54,3 +54,19 @@ def starting_offsets_json(saved: DataFrame, topics: list[str],
     for row in saved.where(F.col("topic").isin(topics)).dropDuplicates(LEDGER_KEYS).collect():
         positions[row["topic"]][str(row["partition"])] = int(row["until_offset"])
     return json.dumps({t: p for t, p in positions.items() if p})
+
+
+def consumer_backlog(envelopes: DataFrame, saved: DataFrame) -> DataFrame:
+    """``topic, partition, until_offset, waiting, oldest_waiting`` of every partition
+    with messages or a saved position: how many distinct offsets wait at or after
+    the position (all where none is saved), and since when."""
+    positions = saved.groupBy(*LEDGER_KEYS).agg(F.max("until_offset").alias("until_offset"))
+    messages = envelopes.groupBy(*LEDGER_KEYS, "offset").agg(F.min("timestamp").alias("timestamp"))
+    waits = F.col("until_offset").isNull() | (F.col("offset") >= F.col("until_offset"))
+    counted = (messages.join(broadcast_if_small(positions), LEDGER_KEYS, "left").groupBy(*LEDGER_KEYS)
+               .agg(F.max("until_offset").alias("until_offset"), F.count(F.when(waits, F.col("offset"))).alias("waiting"),
+                    F.min(F.when(waits, F.col("timestamp"))).alias("oldest_waiting")))
+    idle = positions.select("*", F.lit(0).cast("bigint").alias("waiting"), F.lit(None).cast("timestamp").alias("oldest_waiting"))
+    return counted.unionByName(idle).groupBy(*LEDGER_KEYS).agg(
+        F.max("until_offset").alias("until_offset"), F.max("waiting").alias("waiting"),
+        F.min("oldest_waiting").alias("oldest_waiting"))

@@ -152,3 +152,16 @@ def first_n_per_group(df: DataFrame, keys: list[str], n: int) -> DataFrame:
 def first_n(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` under ``order``."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every document of either side, a change replacing the whole stored document
+    of its id, with ``change``: ``replaced``, ``added`` or ``kept``. Ids are unique on
+    both sides."""
+    fields = ["name", "age", "country"]
+    old = stored.select("id", F.struct(*fields).alias("old"))
+    new = changes.select("id", F.struct(*fields).alias("new"))
+    change = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "added").otherwise("replaced"))
+    return (old.join(new, "id", "full_outer")
+            .select("id", F.coalesce("new", "old").alias("doc"), change.alias("change"))
+            .select("id", *[f"doc.{f}" for f in fields], "change"))

@@ -3,11 +3,12 @@ snapshots, gateway log lines, city metrics and flower measurements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.jsonx import is_json_object
 from clickweave.functions.text import double_or_null, int_or_null, split_keep
+from clickweave.functions.times import parse_utc
 from clickweave.operators.common import apply_on_error, first_error, keep_where
 
 # One device reading as JSON; timestamp is in epoch seconds.
@@ -148,3 +149,50 @@ def measurements(values: DataFrame, on_error: str = "drop", value: str = "value"
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """A typed projection: each named column cast, null where it does not fit."""
     return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def alert_episodes(readings: DataFrame, min_temp: int = 10, min_signal: int = 15) -> DataFrame:
+    """``device_id, start_id, started_at, ended_at, readings, max_temp``: unbroken
+    runs of a device's alerting readings, in order of time and id.
+
+    Runs are found within each hour first. Only an hour's first and last run can
+    go on in another hour, so no device's readings are ever sorted as a whole.
+    """
+    alert = F.coalesce((F.col("temp") > min_temp) & (F.col("signal") > min_signal), F.lit(False))
+    hour = F.floor(F.unix_seconds("timestamp") / 3600)
+    known = (readings.where("device_id IS NOT NULL AND timestamp IS NOT NULL").dropDuplicates(["id"])
+             .select("id", "device_id", "timestamp", "temp", alert.alias("alert"), hour.alias("hour")))
+    within = Window.partitionBy("device_id", "hour").orderBy("timestamp", "id")
+    turns = known.withColumn("turn", (F.col("alert") != F.lag("alert").over(within)).cast("int"))
+    runs = (turns.withColumn("run", F.coalesce(F.sum("turn").over(within), F.lit(0)))
+            .groupBy("device_id", "hour", "run", "alert")
+            .agg(F.min(F.struct("timestamp", "id")).alias("start"), F.max("timestamp").alias("ended_at"),
+                 F.count("*").alias("readings"), F.max("temp").alias("max_temp"))
+            .withColumn("last", F.max("run").over(Window.partitionBy("device_id", "hour"))))
+    inner = (F.col("run") > 0) & (F.col("run") < F.col("last"))
+    order = Window.partitionBy("device_id").orderBy("hour", "run")
+    goes_on = F.lag("alert").over(order) & (F.lag("hour").over(order) != F.col("hour"))
+    edges = (runs.where(~inner).withColumn("opens", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+             .withColumn("episode", F.sum("opens").over(order)).where("alert")
+             .groupBy("device_id", "episode")
+             .agg(F.min("start").alias("start"), F.max("ended_at").alias("ended_at"),
+                  F.sum("readings").alias("readings"), F.max("max_temp").alias("max_temp")).drop("episode"))
+    columns = ["device_id", "start", "ended_at", "readings", "max_temp"]
+    return runs.where(inner & F.col("alert")).select(*columns).unionByName(edges).select(
+        "device_id", F.col("start.id").alias("start_id"), F.col("start.timestamp").alias("started_at"),
+        "ended_at", "readings", "max_temp")
+
+
+def gateway_health(lines: DataFrame, min_temp: int = 10, min_signal: int = 15, value: str = "value") -> DataFrame:
+    """``gateway, day, lines, warnings, readings, alerts, max_temp`` of gateway log
+    lines; lines without a real time and a gateway are ignored."""
+    f = split_keep(F.col(value), " ")
+    time = parse_utc(F.concat_ws(" ", F.get(f, 0), F.get(f, 1)), "yyyy-MM-dd HH:mm:ss")
+    text = F.regexp_extract(F.col(value), r"(?s)\{.*\}", 0)
+    parsed = lines.where((F.size(f) >= 4) & time.isNotNull()).select(
+        F.get(f, 3).alias("gateway"), F.get(f, 0).alias("day"), F.get(f, 2).alias("level"),
+        F.when(is_json_object(text), F.from_json(text, "temp long, signal long")).alias("r"))
+    alert = (F.col("r.temp") > min_temp) & (F.col("r.signal") > min_signal)
+    return parsed.groupBy("gateway", "day").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("level") == "WARN").alias("warnings"),
+        F.count("r").alias("readings"), F.count_if(alert).alias("alerts"), F.max("r.temp").alias("max_temp"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import access as A
+from clickweave.operators import behaviour as B
 from clickweave.session import scratch_path
 from clickweave.sinks.files import (delete_where_jdbc, replace_partition, write_jdbc, write_lines,
                                    write_partitioned)
@@ -232,3 +233,14 @@ def daily_traffic_percentiles_approx(spark: SparkSession, tables: str) -> DataFr
 def daily_content_views_by_type(spark: SparkSession, tables: str) -> DataFrame:
     """Views, distinct items and bytes per day and content type."""
     return A.content_views_by_type(A.clean_access_log(_lines(spark, tables)))
+
+
+def access_log_city_traffic(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes served per day, city and content type."""
+    clean = A.clean_access_log(_lines(spark, tables), _ranges(spark, tables))
+    return clean.groupBy("day", "city", "cms_type").agg(F.sum("traffic").alias("traffics"))
+
+
+def client_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each client's visits to the site."""
+    return B.client_sessions(A.clean_access_log(_lines(spark, tables)))

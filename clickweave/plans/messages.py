@@ -6,12 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.operators import behaviour as B
 from clickweave.operators import cells as C
 from clickweave.operators import clicks as K
 from clickweave.operators import people as P
 from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.common import rejected
+from clickweave.operators.offsets import consumer_backlog as backlog
 from clickweave.session import scratch_path
 from clickweave.sinks.files import save_table, write_documents, write_messages, write_partitioned
 from clickweave.sources.files import read_table
@@ -41,6 +43,11 @@ def topic_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return _messages(spark, tables).groupBy("topic").agg(F.count("*").alias("rows"))
 
 
+def consumer_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """Messages that wait for their consumer, per topic and partition."""
+    return backlog(_messages(spark, tables), read_table(spark, tables, "saved_offsets"))
+
+
 # --------------------------------------------------------------- clicks
 
 def _course_clicks(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,6 +105,21 @@ def daily_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
     return K.daily_visitors_approx(_pageviews(spark, tables))
 
 
+def related_courses(spark: SparkSession, tables: str) -> DataFrame:
+    """The five courses with the most similar audience to each course."""
+    return B.related_courses(_course_clicks(spark, tables))
+
+
+def search_terms_to_courses(spark: SparkSession, tables: str) -> DataFrame:
+    """Which courses each search term leads to."""
+    return B.search_terms(_course_clicks(spark, tables))
+
+
+def visitor_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each day's new visitors come back on later days."""
+    return B.visitor_retention(_pageviews(spark, tables))
+
+
 # --------------------------------------------------------------- people
 
 def _people(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,6 +154,27 @@ def people_latest_versions(spark: SparkSession, tables: str, stored: str | None
     return spark.read.parquet(_latest_collection(spark, tables, stored)).select(*P.DOCUMENT_COLUMNS)
 
 
+def merge_into_collection(spark: SparkSession, collection: str, changes: DataFrame) -> DataFrame:
+    """Merge ``changes`` into the documents stored at ``collection`` and return every
+    document with what happened to it.
+
+    The result is written apart first: it replaces the collection only when it is
+    whole, and stays there should the replacement be interrupted."""
+    merged = P.merge_changes(spark.read.parquet(collection), changes)
+    staged = scratch_path(spark, "merged_people")
+    merged.write.parquet(staged)
+    result = spark.read.schema(merged.schema).parquet(staged)
+    write_documents(result.drop("change"), collection, mode="overwrite")
+    return result
+
+
+def people_collection_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Newly arrived person documents merged into the collection kept as cells."""
+    collection = scratch_path(spark, "people_collection")
+    write_documents(C.people_in_cells(_cells(spark, tables)), collection)
+    return merge_into_collection(spark, collection, people_latest_versions(spark, tables))
+
+
 def people_documents_by_name(spark: SparkSession, tables: str,
                              name: str = DEFAULT_PERSON_NAME) -> DataFrame:
     """Documents of the person collection with one exact name, by SQL; the
@@ -209,6 +252,11 @@ def device_ratio_ranking(spark: SparkSession, tables: str) -> DataFrame:
     return R.rank_by_ratio(R.filter_readings(R.device_readings(_devices(spark, tables))))
 
 
+def device_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """How long each device stayed in alert."""
+    return R.alert_episodes(R.device_readings(_devices(spark, tables)))
+
+
 def device_json_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Three device fields as text, without a schema."""
     return R.json_paths(_devices(spark, tables), "device",

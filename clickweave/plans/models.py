@@ -3,7 +3,7 @@ scoring of stored and streamed measurements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.operators import models as M
@@ -114,3 +114,24 @@ def boosted_trees_train(spark: SparkSession, tables: str, num_features: int = 20
         samples.unpersist()
     return spark.createDataFrame([(metrics["test_rows"], metrics["accuracy"], metrics["test_error"])],
                                  "test_rows bigint, accuracy double, test_error double")
+
+
+def evaluate_flower_model(spark: SparkSession, model_path: str, rows_path: str, target: str) -> DataFrame:
+    """Score labelled measurements with the model saved at ``model_path``, store each
+    scored row at ``target`` and count how often each species is taken for another:
+    ``species, predicted_label, rows, species_rows``, pairs that never occur included."""
+    model = M.load_model(model_path)
+    scored = model.transform(M.parse_labelled_rows(spark.read.parquet(rows_path)))
+    write_documents(scored.select(*M.FEATURES, "species", "prediction", "predicted_label"), target)
+    counts = spark.read.parquet(target).groupBy("species", "predicted_label").agg(F.count("*").alias("n"))
+    species = model.stages[0].labels
+    pairs = spark.createDataFrame([(a, b) for a in species for b in species], "species string, predicted_label string")
+    rows = F.coalesce("n", F.lit(0)).cast("bigint")
+    return (pairs.join(counts, ["species", "predicted_label"], "left").select("species", "predicted_label", rows.alias("rows"))
+            .withColumn("species_rows", F.sum("rows").over(Window.partitionBy("species"))))
+
+
+def flower_model_evaluation(spark: SparkSession, tables: str) -> DataFrame:
+    """How often the saved species model takes each species for another."""
+    return evaluate_flower_model(spark, _trained(spark, tables), table_path(tables, "flower_train"),
+                                 scratch_path(spark, "evaluated_flowers"))

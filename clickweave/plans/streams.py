@@ -147,3 +147,10 @@ def windowed_number_sums_stream(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _paths(spark, "windowed_number_sums")
     J.windowed_number_sums(spark, _source(tables), out, ckpt)
     return spark.read.schema("window_start timestamp, window_end timestamp, total bigint").parquet(out)
+
+
+def gateway_health_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Each gateway's daily readings, alerts and warnings, fed by the device log."""
+    out, ckpt = _paths(spark, "gateway_health")
+    J.gateway_health(spark, _source(tables), out, ckpt)
+    return J.read_gateway_health(spark, out)

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.functions.jsonx import is_json_object
 from clickweave.operators import clicks as K
@@ -26,7 +27,7 @@ from clickweave.operators.common import broadcast_if_small
 from clickweave.sinks.files import overwrite_batch
 from clickweave.sources.files import path_exists, stream_files
 from clickweave.sources.messages import read_message_stream, topic_values
-from clickweave.streaming.runner import for_each_batch, run_available
+from clickweave.streaming.runner import for_each_batch, run_available, start
 
 ENVELOPE = ("topic", "partition", "offset")
 TRAFFIC_COLUMNS = ["kind", "metric_key", "member", "n"]
@@ -456,3 +457,33 @@ def windowed_number_sums(spark: SparkSession, source: str, target: str, checkpoi
         batch.write.mode("overwrite").parquet(target)
 
     run_available(for_each_batch(sums, handle, mode="complete"), checkpoint)
+
+
+GATEWAY_SCHEMA = ("gateway string, day string, lines bigint, warnings bigint, readings bigint, alerts bigint, "
+                  "max_temp bigint")
+
+
+def gateway_health(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet",
+                   options: dict[str, str] | None = None, starting: str = "earliest",
+                   max_per_trigger: int | None = None, interval: str | None = None,
+                   store: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep each gateway's daily health current from the device log.
+
+    Each batch hands its counts and its id to ``store``, by default as the batch's own
+    delta at ``target``; a store must replace what it holds of a repeated id.
+    Without an ``interval`` the query ends when all is read; otherwise it runs on."""
+    stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting,
+                                 max_per_trigger=max_per_trigger)
+    keep = store or (lambda counts, batch_id: overwrite_batch(counts, f"{target}/deltas", batch_id))
+    writer = for_each_batch(topic_values(stream, "device_log"),
+                            lambda batch, batch_id: keep(R.gateway_health(batch), batch_id))
+    query = start(writer, checkpoint, available_now=interval is None, interval=interval)
+    if interval is None:
+        query.awaitTermination()
+    return query
+
+
+def read_gateway_health(spark: SparkSession, target: str) -> DataFrame:
+    """Current totals per gateway and day; readable while the stream runs."""
+    sums = [F.sum(c).alias(c) for c in ("lines", "warnings", "readings", "alerts")]
+    return newest_rows(spark, target, GATEWAY_SCHEMA).groupBy("gateway", "day").agg(*sums, F.max("max_temp").alias("max_temp"))
