@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,6 +39,8 @@ LEVEL = 3
 # The compression dictionary is fitted on at most this many documents of at most
 # this many bytes each. It affects file size only, never content.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 4_000, 64_000
+# ASCII punctuation without the characters that bracket special tokens.
+CLOSING = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
 
 
 @lru_cache(maxsize=2)
@@ -52,14 +55,28 @@ def _word_ids(tokenizer_file: str) -> WordMemory:
     library.no_truncation()
     library.no_padding()
 
-    def compute(words: set[bytes]) -> dict[bytes, bytes]:
+    def encode(words: set[bytes]) -> dict[bytes, bytes]:
         order = list(words)
         encoded = library.encode_batch_fast([w.decode() for w in order], add_special_tokens=False)
-        return {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(order, encoded, strict=True)}
+        return {w: array("I", e.ids).tobytes() for w, e in zip(order, encoded, strict=True)}
+
+    parts = WordMemory(encode)
+
+    def compute(words: set[bytes]) -> dict[bytes, bytes]:
+        cut = {w: stem_and_marks(w) for w in words}
+        known = parts.look_up({p for pair in cut.values() for p in pair})
+        return {w: known[stem] + known[marks] for w, (stem, marks) in cut.items()}
 
     return WordMemory(compute)
 
 
+def stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word without its closing punctuation, and the punctuation, which the vocabulary never
+    joins to a letter or digit. Most distinct words differ from another in these marks only."""
+    stem = word.rstrip(CLOSING)
+    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+
+
 def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[bytes]:
     """Each text's ids and ``end_id``, as little-endian 32-bit integers."""
     split = [spaced_words(t) for t in texts]
