@@ -15,7 +15,8 @@ from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, chain
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,7 +52,11 @@ class PairIndexEncoder:
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         # By rank: the two symbols of the pair and the symbol they become.
         self.merges = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
-        self.ranks = {a << ID_BITS | b: rank for rank, (a, b, _) in enumerate(self.merges)}
+        # The same by symbol: ranks of its pairs with each symbol after it, and with each one before it.
+        self.followed: dict[int, dict[int, int]] = defaultdict(dict)
+        self.preceded: dict[int, dict[int, int]] = defaultdict(dict)
+        for rank, (a, b, _) in enumerate(self.merges):
+            self.followed[a][b] = self.preceded[b][a] = rank
         if len({merged for *_, merged in self.merges}) != len(pairs):
             raise ValueError("the vocabulary merges different pairs into one token")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -76,8 +81,10 @@ class PairIndexEncoder:
         return cut
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct piece."""
-        pieces = list(dict.fromkeys(pieces))
+        """Token ids of each distinct piece or special token."""
+        pieces = dict.fromkeys(pieces)
+        special = {t: [i] for t, i in self.special.items() if t in pieces}
+        pieces = [p for p in pieces if p not in special]
         symbols: list[int] = []
         starts = []
         id_of = self.ids.__getitem__
@@ -89,17 +96,19 @@ class PairIndexEncoder:
         # Pieces are set apart by -1; merged-away symbols become -2 and are skipped by the links.
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
-        rank_of = self.ranks.get
-        places: dict[int, list[int]] = defaultdict(list)
+        followed, preceded, none = self.followed, self.preceded, {}
+        places: dict[int, list[int]] = {}
         for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)):
-            rank = rank_of(a << ID_BITS | b)
+            rank = followed.get(a, none).get(b)
             if rank is not None:
-                places[rank].append(i)
+                places.setdefault(rank, []).append(i)
         active = sorted(places)
         while active:
             rank = heappop(active)
             left, right, merged = self.merges[rank]
-            for i in sorted(places.pop(rank)):
+            rank_after, rank_before = followed.get(merged, none).get, preceded.get(merged, none).get
+            found = places.pop(rank)
+            for i in sorted(found) if left == right else found:  # only equal symbols can overlap
                 j = after[i]
                 if symbols[i] != left or symbols[j] != right:
                     continue  # an earlier merge took one of the two
@@ -107,27 +116,33 @@ class PairIndexEncoder:
                 after[i] = k = after[j]
                 before[k] = i
                 h = before[i]
-                for at, pair in ((h, symbols[h] << ID_BITS | merged), (i, merged << ID_BITS | symbols[k])):
-                    new = rank_of(pair)
+                for at, new in ((h, rank_before(symbols[h])), (i, rank_after(symbols[k]))):
                     if new is not None:
-                        if new not in places:
+                        if new in places:
+                            places[new].append(at)
+                        else:
+                            places[new] = [at]
                             heappush(active, new)
-                        places[new].append(at)
-        return {p: [s for s in symbols[a:b] if s >= 0] for p, a, b in zip(pieces, starts, starts[1:], strict=False)}
+        return special | {p: [s for s in symbols[a:b] if s >= 0] for p, a, b in zip(pieces, starts, starts[1:], strict=False)}
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct word (no ASCII white space inside)."""
+    def cut_words(self, words: Iterable[str]) -> dict[str, list[str]]:
+        """The pieces and special tokens of each distinct word (no ASCII white space inside)."""
         words = list(words)
-        cut: dict[str, list] = {}
+        cut: dict[str, list[str]] = {}
         for word in [w for w in words if self.special_text.search(w)]:
             texts = self.special_text.split(word)
             parts = self.pieces([t or " " for t in texts])
-            found = [[self.special[t]] for t in self.special_text.findall(word)] + [[]]
+            found = [[t] for t in self.special_text.findall(word)] + [[]]
             cut[word] = [p for pair in zip(parts, found, strict=True) for part in pair for p in part]
         plain = [w for w in words if w not in cut]
         cut.update(zip(plain, self.pieces(plain), strict=True))
-        known = self.encode_pieces(p for parts in cut.values() for p in parts if isinstance(p, str))
-        return {word: [i for p in parts for i in (known[p] if isinstance(p, str) else [p])] for word, parts in cut.items()}
+        return cut
+
+    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+        """Token ids of each distinct word (no ASCII white space inside)."""
+        cut = self.cut_words(words)
+        known = self.encode_pieces(chain.from_iterable(cut.values()))
+        return {word: [i for p in parts for i in known[p]] for word, parts in cut.items()}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts joined by spaces, as the library decodes a vocabulary without a decoder."""
@@ -144,10 +159,10 @@ class WordMemory:
 
     def __init__(self, compute, limit: int = REMEMBERED_WORDS) -> None:
         self.compute, self.limit = compute, limit
-        self.recent: dict[bytes, object] = {}
-        self.older: dict[bytes, object] = {}
+        self.recent: dict[bytes | str, object] = {}
+        self.older: dict[bytes | str, object] = {}
 
-    def look_up(self, words: set[bytes]) -> dict[bytes, object]:
+    def look_up(self, words: set) -> dict:
         if len(self.recent) > self.limit:
             self.recent, self.older = {}, self.recent
         missing = words - self.recent.keys()
@@ -165,6 +180,11 @@ def spaced_words(text: bytes) -> list[bytes]:
     return (text if b"<|" in text else text.lower()).split()
 
 
+def joined(found: list[tuple[int, bytes, bytes]]) -> tuple[int, bytes, bytes]:
+    """Number of tokens, ids as text and decoded text of parts in a row."""
+    return sum(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found)), b"".join(map(itemgetter(2), found))
+
+
 @lru_cache(maxsize=2)
 def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
     """One encoder per worker process, with its words' ids and decoded tokens as text."""
@@ -172,9 +192,17 @@ def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
     number = {i: b"%d " % i for i in encoder.tokens}.__getitem__
     text = {i: encoder.decode([i]).encode() + b" " for i in encoder.tokens}.__getitem__
 
+    def rendered(ids: list[int]) -> tuple[int, bytes, bytes]:
+        return len(ids), b"".join(map(number, ids)), b"".join(map(text, ids))
+
+    # Words share most of their pieces: "end", "end." and "end," need one encoding of "end".
+    pieces = WordMemory(lambda missing: {p: rendered(ids) for p, ids in encoder.encode_pieces(missing).items()})
+
     def compute(words: set[bytes]) -> dict[bytes, tuple[int, bytes, bytes]]:
-        found = encoder.encode_words(w.decode() for w in words)
-        return {w.encode(): (len(ids), b"".join(map(number, ids)), b"".join(map(text, ids))) for w, ids in found.items()}
+        cut = encoder.cut_words(w.decode() for w in words)
+        known = pieces.look_up(set(chain.from_iterable(cut.values())))
+        return {word.encode(): known[parts[0]] if len(parts) == 1 else joined([known[p] for p in parts])
+                for word, parts in cut.items()}
 
     return encoder, WordMemory(compute)
 
@@ -194,10 +222,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
         known = worker_memory(tokenizer_file)[1].look_up(set().union(*split))
         counts, ids, decoded = [], [], []
         for words in split:
-            found = [known[w] for w in words]
-            counts.append(sum(f[0] for f in found))
-            ids.append(sha256(b"".join([f[1] for f in found])[:-1]).hexdigest())
-            decoded.append(sha256(b"".join([f[2] for f in found])[:-1]).hexdigest())
+            count, numbers, text = joined([known[w] for w in words])
+            counts.append(count)
+            ids.append(sha256(memoryview(numbers)[:-1]).hexdigest())
+            decoded.append(sha256(memoryview(text)[:-1]).hexdigest())
         return [pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)]
 
     return map_texts(docs, text_col, [id_col], fields, compute)
