@@ -1,4 +1,4 @@
-"""JSON validity checks."""
+"""JSON validity checks and text as written."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A JSON string, matched without backtracking.
 STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The next number outside strings, after everything that is neither.
+NUMBER = rf'\G((?:[^"0-9-]++|{STRING})*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json_object(c: Column) -> Column:
@@ -17,3 +19,14 @@ def is_json_object(c: Column) -> Column:
     # The parser also takes strings in single quotes, which JSON does not have.
     quoted = F.when(F.contains(c, F.lit("'")), F.contains(F.regexp_replace(c, STRING, ""), F.lit("'"))).otherwise(False)
     return F.coalesce(F.json_object_keys(c).isNotNull() & alone & ~quoted, F.lit(False))
+
+
+def json_text(c: Column, key: str) -> Column:
+    """The text of a JSON object's field ``key``: a string's content, a number as it is
+    written (``1.50``, ``1e3``), any other value's JSON text. Null when the field is absent
+    or null, or the text is not one complete JSON object."""
+    field = f"`{key}` string"
+    plain = F.from_json(c, field)[key]
+    # The parser rewrites numbers but not strings. Nested values keep their own numbers unquoted.
+    as_written = F.from_json(F.regexp_replace(c, NUMBER, '$1"$2"'), field)[key]
+    return F.when(is_json_object(c), F.when(plain.rlike(r"^[\[{]"), plain).otherwise(as_written))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.jsonx import is_json_object
+from clickweave.functions.jsonx import is_json_object, json_text
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.operators.common import apply_on_error, broadcast_if_small, first_error
 
@@ -96,12 +96,9 @@ def search_documents(docs: DataFrame, term: str, fields: list[str], keep: list[s
 
 
 def json_field_lookup(values: DataFrame, key: str, default: str = "", value: str = "value") -> DataFrame:
-    """``key``'s text from a flat JSON object read as a string map; the
-    default when the key is absent or null or the value is not a complete
-    JSON object."""
-    as_map = F.from_json(F.col(value), "map<string,string>")
-    found = F.when(is_json_object(F.col(value)), F.try_element_at(as_map, F.lit(key)))
-    return values.select(F.coalesce(found, F.lit(default)).alias(key))
+    """``key``'s text from a JSON object, numbers as written; the default when
+    the key is absent or null or the value is not a complete JSON object."""
+    return values.select(F.coalesce(json_text(F.col(value), key), F.lit(default)).alias(key))
 
 
 def route_by_json_field(values: DataFrame, field: str, routes: dict[str, str],

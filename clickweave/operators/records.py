@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.functions.jsonx import is_json_object
+from clickweave.functions.jsonx import is_json_object, json_text
 from clickweave.functions.text import double_or_null, int_or_null, split_keep
 from clickweave.functions.times import parse_utc
 from clickweave.operators.common import apply_on_error, first_error, keep_where
@@ -20,7 +20,7 @@ DEVICE_COLUMNS = ["id", "device_id", "device_type", "ip", "cca3", "cn", "temp",
 SENSOR_DOC_SCHEMA = (
     "dc_id string, source map<string, struct<description: string, ip: string, id: long, "
     "temp: long, c02_level: long, geo: struct<lat: double, long: double>>>")
-JSON_EVENT_SCHEMA = "a string, b string, c string"
+JSON_EVENT_FIELDS = ["a", "b", "c"]
 CITY_METRIC_COLUMNS = ["city", "five", "four", "three", "two", "one"]
 MEASUREMENTS = ["c1", "c2", "c3", "c4"]
 
@@ -102,8 +102,7 @@ def extract_embedded_json(lines: DataFrame, nested: bool = False, value: str = "
 def parse_json_events(values: DataFrame, value: str = "value") -> DataFrame:
     """``a, b, c`` as text (numbers as written); all null when the value is
     not a JSON object."""
-    doc = F.when(is_json_object(F.col(value)), F.from_json(F.col(value), JSON_EVENT_SCHEMA))
-    return values.select(doc.alias("_e")).select("_e.a", "_e.b", "_e.c")
+    return values.select(*[json_text(F.col(value), f).alias(f) for f in JSON_EVENT_FIELDS])
 
 
 def delimited_to_table(lines: DataFrame, sep: str, columns: dict[str, str],

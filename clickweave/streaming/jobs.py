@@ -268,8 +268,12 @@ def people_group_counts(spark: SparkSession, source: str, target: str, checkpoin
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     values = topic_values(stream, "people_json")
     doc = F.when(is_json_object(F.col("value")), F.from_json("value", "name string, age int"))
-    values.select(doc.alias("_p")).select("_p.name", "_p.age").createOrReplaceTempView(view)
-    counts = spark.sql(f"SELECT name, age, count(*) AS cnt FROM {view} GROUP BY name, age")
+    _count_by_name_and_age(values.select(doc.alias("_p")).select("_p.name", "_p.age"), target, checkpoint, view)
+
+
+def _count_by_name_and_age(people: DataFrame, target: str, checkpoint: str, view: str) -> None:
+    people.createOrReplaceTempView(view)
+    counts = people.sparkSession.sql(f"SELECT name, age, count(*) AS cnt FROM {view} GROUP BY name, age")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
@@ -277,6 +281,22 @@ def people_group_counts(spark: SparkSession, source: str, target: str, checkpoin
     run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
 
 
+def ingest_people_files(spark: SparkSession, folder: str, collection: str, counts: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, separator: str | None = None) -> None:
+    """Person JSON documents picked up from text files as they arrive in ``folder``, each
+    file once, and appended to ``collection`` under fixed types. ``counts`` holds how many
+    there are by name and age, replaced on every trigger.
+
+    Documents stand on a line each, or end with ``separator`` where they may hold
+    line breaks. Text that is not one complete JSON object is left out.
+    """
+    options = {"lineSep": separator} if separator else None
+    texts = stream_files(spark, folder, "value string", "text", max_files_per_trigger, options)
+    people = P.person_documents(texts)
+    _file_sink(people, collection, f"{checkpoint}/documents")
+    _count_by_name_and_age(people, counts, f"{checkpoint}/counts", "people_from_files")
+
+
 # ----------------------------------------------------------------- words
 
 def batch_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,

@@ -243,3 +243,17 @@ def test_clean_stream_restart_neither_loses_nor_repeats(spark, tmp_path):
     expect = bag(clean_access_log(every, spark.read.parquet(ranges)).select("cms_id", "day", "city").collect())
     assert got == expect == bag([(1, "20260302", "Beta"), (1, "20260302", "Beta"), (2, "20260303", "Beta"),
                                  (3, "20260303", "Beta")])
+
+
+def test_person_files_are_picked_up_once(spark, tmp_path):
+    # Made-up documents, one with a line break inside, and text that is no document.
+    arrivals = [['{"id":1,"name":"Ann","age":"30",\n"version":2}', "{broken"], ['{"id":1,"name":"Ann","age":30}', '{"id":2,"name":" Bo ","age":1.5}']]
+    inbox, out, counts, checkpoint = (str(tmp_path / n) for n in ("inbox", "out", "counts", "checkpoint"))
+    for n, texts in enumerate(arrivals):
+        (tmp_path / "inbox").mkdir(exist_ok=True)
+        (tmp_path / "inbox" / f"{n}.json").write_text("".join(t + "\x1e" for t in texts))
+        for _ in range(2):  # a restart without new files changes nothing
+            J.ingest_people_files(spark, inbox, out, counts, checkpoint, separator="\x1e")
+    assert bag(spark.read.parquet(out).select("id", "name", "age", "version").collect()) == bag(
+        [(1, "Ann", 30, 2), (1, "Ann", 30, None), (2, " Bo ", None, None)])
+    assert bag(spark.read.parquet(counts).select("name", "age", "cnt").collect()) == bag([("Ann", 30, 2), (" Bo ", None, 1)])

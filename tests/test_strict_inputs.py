@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from clickweave.functions import double_or_null, int_or_null, ipv4_number, is_json_object, parse_utc, wall_clock
+from clickweave.functions import double_or_null, int_or_null, ipv4_number, is_json_object, json_text, parse_utc, wall_clock
 from clickweave.operators import clicks as K
 from clickweave.operators import models as M
 from clickweave.plans import messages
@@ -23,6 +23,14 @@ def test_only_one_complete_json_object_passes(spark):
     assert results(spark, good + bad, is_json_object(F.col("value"))) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
+def test_json_numbers_keep_their_digits(spark):
+    long = r"1.50, \" and 'x' " * 5000
+    texts = {'{"a":1.50}': "1.50", '{"b":"7","a": -1e3 }': "-1e3", '{"a":"1.50"}': "1.50", '{"1":2,"a":12345678901234567890.10}': "12345678901234567890.10",
+             '{"a":{"x":1}}': '{"x":1}', '{"a":[1,"2"]}': '[1,"2"]', '{"a":"[1"}': "[1", '{"a":true}': "true", '{"a":null}': None, '{"b":1}': None,
+             '{"a":1} 2': None, f'{{"b":"{long}","a":2.0}}': "2.0", "7": None, None: None}
+    assert results(spark, list(texts), json_text(F.col("value"), "a")) == texts
+
+
 def test_numbers_are_whole_plain_texts(spark):
     assert results(spark, ["30", "30\r", "30\n", "-7", "3.0"], int_or_null("value")) == {"30": 30, "30\r": None, "30\n": None, "-7": -7, "3.0": None}
     numbers = {"1.5": 1.5, "-2e3": -2000.0, ".5": 0.5, "NaN": None, "inf": None, "12.5d": None, "0x1p3": None, "1e999": None, "": None, "1\n": None}
