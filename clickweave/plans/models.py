@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.operators import models as M
 from clickweave.operators.records import measurements
@@ -12,7 +13,7 @@ from clickweave.session import scratch_path
 from clickweave.sinks.files import write_documents
 from clickweave.sources.files import read_table, table_path
 from clickweave.sources.messages import read_message_stream, topic_values
-from clickweave.streaming.runner import run_available
+from clickweave.streaming.runner import start
 
 
 def _flowers(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,23 +69,37 @@ def _trained(spark: SparkSession, tables: str) -> str:
     return model_path
 
 
+def score_measurements(spark: SparkSession, model_path: str, messages_path: str, target: str) -> DataFrame:
+    """Score the log's measurement messages with the model saved at ``model_path`` and
+    store them as documents at ``target``."""
+    rows = measurements(topic_values(spark.read.parquet(messages_path), "flower_readings"))
+    write_documents(M.score(M.load_model(model_path), rows), target)
+    return spark.read.parquet(target)
+
+
+def stream_scores(spark: SparkSession, model_path: str, source: str, target: str, checkpoint: str,
+                  fmt: str = "parquet", options: dict[str, str] | None = None,
+                  interval: str | None = None) -> StreamingQuery:
+    """Score measurement messages as they arrive with the model saved at ``model_path``,
+    which is loaded once, and append them to ``target``. Returns the running query: it stops
+    when the available messages are used up, or goes on every ``interval``."""
+    stream = read_message_stream(spark, source, fmt=fmt, options=options)
+    scored = M.score(M.load_model(model_path), measurements(topic_values(stream, "flower_readings")))
+    writer = scored.writeStream.outputMode("append").format("parquet").option("path", target)
+    return start(writer, checkpoint, available_now=interval is None, interval=interval)
+
+
 def score_flower_table(spark: SparkSession, tables: str) -> DataFrame:
     """Stored measurements scored with the saved model, stored as documents."""
-    model = M.load_model(_trained(spark, tables))
-    rows = measurements(topic_values(read_table(spark, tables, "messages"), "flower_readings"))
-    collection = scratch_path(spark, "scored_flowers")
-    write_documents(M.score(model, rows), collection)
-    return spark.read.parquet(collection)
+    return score_measurements(spark, _trained(spark, tables), table_path(tables, "messages"),
+                              scratch_path(spark, "scored_flowers"))
 
 
 def score_flower_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """The measurement stream scored with the saved model (loaded once)."""
-    model = M.load_model(_trained(spark, tables))
-    stream = read_message_stream(spark, table_path(tables, "messages"))
-    scored = M.score(model, measurements(topic_values(stream, "flower_readings")))
+    """The measurement stream scored with the saved model."""
     root = scratch_path(spark, "scored_flower_stream")
-    writer = scored.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
-    run_available(writer, f"{root}/checkpoint")
+    stream_scores(spark, _trained(spark, tables), table_path(tables, "messages"), f"{root}/out",
+                  f"{root}/checkpoint").awaitTermination()
     return spark.read.schema("c1 double, c2 double, c3 double, c4 double, prediction double, "
                              "predicted_label string").parquet(f"{root}/out")
 
