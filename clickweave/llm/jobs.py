@@ -40,10 +40,10 @@ def token_file_index(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """Scores every document with a bigram model of four fifths of them."""
+    """Scores every document with a model of the word triples in four fifths of them."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     training = kneser_ney.in_training(docs["doc_id"])
-    model = kneser_ney.train_model(docs.where(training))
+    model = kneser_ney.train_model(docs.where(training), order=3)
     return kneser_ney.score_texts(docs.withColumn("held_out", ~training), model, ["doc_id", "held_out"])
 
 

@@ -1,16 +1,18 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark and served from
-sorted hash arrays that workers map into memory.
+"""Interpolated modified Kneser-Ney model of word sequences, counted in Spark and
+served from hash tables that workers map into memory.
 
-Words and word pairs are 64-bit hashes. A pair's count lives in the shard of its
-first word, next to that word's totals, so nothing is joined to build the model.
-A text is scored by looking its pairs and words up in the mapped arrays.
+Words and sequences are 64-bit hashes. A sequence's count lives in the shard of its
+context (all its words but the last), next to that context's totals, so nothing is
+joined to build the model. Shorter sequences are derived from the longer ones, one
+length at a time. A text is scored by looking its sequences up in the mapped tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,12 @@ from clickweave.session import scratch_path
 # Stand for the start and the end of a document; no word contains white space.
 START, END = (np.uint64(xxh64_intdigest(w)) for w in (b" start", b" end"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
-# Pairs counted together before they are handed to the shuffle.
+# Tokens counted together before they are handed to the shuffle.
 COUNTED_TOKENS = 2_000_000
+# Keys of a table that share an entry of its index, on average.
+BUCKET = 4
+LOW = np.uint64(0xFFFFFFFF)
+HALF = np.uint64(32)
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -45,90 +51,137 @@ def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(29)) * MIX
 
 
-def with_previous(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' words in a row, and for each the word before it (or the start)."""
-    words = np.concatenate(texts)
-    previous = np.empty_like(words)
-    previous[1:] = words[:-1]
-    previous[np.cumsum([0, *map(len, texts[:-1])])] = START
-    return previous, words
+def with_previous(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
+    """All texts' words in a row, after the ``order - 1`` words before each (or the
+    start, as often as needed), furthest first."""
+    columns = [np.concatenate(texts)]
+    starts = np.cumsum([0, *map(len, texts[:-1])])
+    for _ in range(order - 1):
+        previous = np.empty_like(columns[0])
+        previous[1:] = columns[0][:-1]
+        previous[starts] = START
+        columns.insert(0, previous)
+    return columns
 
 
-def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
-    """Which of the equal ranges of the hash space a word falls in."""
-    return ((words >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+def context_and_key(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the sequences without their last word, and of the whole sequences.
+    A single word is its own context."""
+    if len(words) == 1:
+        return words[0], words[0]
+    context = reduce(pair_hash, words[:-1])
+    return context, pair_hash(context, words[-1])
 
 
-def summed(keys: list[np.ndarray], counts: np.ndarray, by: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Which of the equal ranges of the hash space a hash falls in."""
+    return ((hashes >> HALF) * np.uint64(shards) >> HALF).astype(np.int64)
+
+
+def summed(keys: list[np.ndarray], counts: list[np.ndarray], by: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Rows with equal ``keys`` added up, in the order of ``by``, which equal rows share."""
     order = np.argsort(by, kind="stable")
     keys = [k[order] for k in keys]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
     starts = np.flatnonzero(new)
-    return [k[starts] for k in keys], np.add.reduceat(counts[order], starts)
+    return [k[starts] for k in keys], [np.add.reduceat(c[order], starts) for c in counts]
 
 
-def _parts(shard: np.ndarray, *columns: np.ndarray) -> Iterator[dict]:
-    """One row per shard (ascending in ``shard``) with its part of each column as bytes."""
-    starts = np.flatnonzero(np.diff(shard, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(shard)], strict=True):
-        yield {"shard": int(shard[start])} | {f"c{i}": c[start:end].tobytes() for i, c in enumerate(columns)}
+def packed(words: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
+    """Columns of words and counts, compressed: each different word once, then
+    numbers whose bytes of equal weight stand together."""
+    coded = pa.array(np.concatenate(words)).dictionary_encode()
+    known = coded.dictionary.to_numpy()
+    numbers = np.concatenate([coded.indices.to_numpy().astype(np.uint64), *counts])
+    data = known.tobytes() + numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.array([len(known), len(numbers)], np.uint64).tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
-PART = "shard int, c0 binary, c1 binary, c2 binary"
-# A file's role, shard and sizes, the sum of its counts, and how many of them are 1, 2, 3 and 4.
-FILE = "role string, address string, rows long, others long, total long, ones long, twos long, threes long, fours long"
+def unpacked(data: bytes, width: int) -> np.ndarray:
+    """What ``packed`` was given: ``width`` columns, the last two of them counts."""
+    known, size = map(int, np.frombuffer(data, np.uint64, 2))
+    plain = pa.decompress(data[16:], 8 * (known + size), "zstd", asbytes=True)
+    numbers = np.frombuffer(plain, np.uint8, offset=8 * known).reshape(8, -1).T.copy().view(np.uint64).reshape(width, -1)
+    return np.concatenate([np.frombuffer(plain, np.uint64, known)[numbers[:-2]], numbers[-2:]])
 
-PART_ARROW = [("shard", pa.int32()), ("c0", pa.binary()), ("c1", pa.binary()), ("c2", pa.binary())]
-FILE_ARROW = [("role", pa.string()), ("address", pa.string()),
-              *((n, pa.int64()) for n in ("rows", "others", "total", "ones", "twos", "threes", "fours"))]
 
+PART_ARROW = [("shard", pa.int32()), ("part", pa.binary())]
+# A table's role, address and size, the sums of its counts and of the plain counts, and how many counts are 1, 2, 3 and 4.
+NUMBERS = ("rows", "total", "tokens", "ones", "twos", "threes", "fours")
+ROW_ARROW = pa.schema([*PART_ARROW, ("role", pa.string()), ("address", pa.string()), *((n, pa.int64()) for n in NUMBERS)])
+ROW = "shard int, part binary, role string, address string, " + ", ".join(f"{n} long" for n in NUMBERS)
 
-def _file_row(role: str, shard: int, address: str, counts: np.ndarray, others: int = 0) -> dict:
-    few = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)
-    return {"shard": shard, "role": role, "address": address, "rows": len(counts), "others": others,
-            "total": int(counts.sum())} | dict(zip(("ones", "twos", "threes", "fours"), few[1:5].tolist(), strict=True))
 
+def _parts(words: list[np.ndarray], counts: list[np.ndarray], shards: int) -> list[dict]:
+    """Equal sequences added up, and one row for each shard with its part of them."""
+    context, key = context_and_key(words)
+    (context, *words), counts = summed([context, *words], counts, context & ~LOW | key >> HALF)
+    shard = shard_of(context, shards)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    return [{"shard": int(shard[start]), "part": packed([w[start:end] for w in words], [c[start:end] for c in counts])}
+            for start, end in zip(starts, [*starts[1:], len(shard)], strict=True)]
 
-def _by_shard(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, list[np.ndarray], list[dict]]]:
+
+def _by_shard(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray | None, list[dict]]]:
     """Gathers the parts of each shard from rows sorted by shard; rows that describe
-    a file already written are handed on as they are."""
-    shard, parts, files = None, [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["shard"] != shard and shard is not None:
-                yield shard, [np.frombuffer(b"".join(c), np.uint64) for c in zip(*parts, strict=True)], files
-                parts, files = [], []
-            shard = row["shard"]
+    a table already written are handed on as they are."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for shard, group in groupby(rows, lambda row: row["shard"]):
+        parts, files = [], []
+        for row in group:
             if row.get("role"):
-                files.append({k: v for k, v in row.items() if k[0] != "c"})
+                files.append(row)
             else:
-                parts.append([row[f"c{i}"] for i in range(width)])
-    if shard is not None:
-        yield shard, [np.frombuffer(b"".join(c), np.uint64) for c in zip(*parts, strict=True)], files
+                parts.append(unpacked(row["part"], width))
+        yield shard, np.concatenate(parts, axis=1) if parts else None, files
+
 
+def _write_table(folder: str, keys: np.ndarray, *values: np.ndarray) -> str:
+    """Writes a table from hashes to rows of values.
 
-def _write(folder: str, *arrays: np.ndarray) -> str:
+    Keys are sorted by their bucket (the low bits of their upper half) and keep only
+    their lower half; each different row of values is kept once. That tells keys
+    apart by about as many bits as the whole hash has in a large model.
+    """
+    buckets = 1 << (len(keys) // BUCKET).bit_length()
+    place = keys & (np.uint64(buckets - 1) << HALF | LOW)
+    order = np.argsort(place)
+    place = place[order]
+    ends = np.cumsum(np.bincount((place >> HALF).astype(np.int64), minlength=buckets))
+    code = np.zeros(len(keys), np.int64)
+    for column in values:
+        coded = pa.array(column).dictionary_encode()
+        code = code * len(coded.dictionary) + coded.indices.to_numpy()
+        code = pa.array(code).dictionary_encode().indices.to_numpy().astype(np.int64)
+    sample = np.zeros(code.max() + 1, np.int64)
+    sample[code] = np.arange(len(code))
+    rows = np.array([column[sample] for column in values], np.uint64)
+    code = code[order].astype(np.min_scalar_type(len(sample) - 1))
     address = new_file(folder, ".hashes")
     store, path = open_store(address)
     with store.open_output_stream(path) as file:
-        for array in arrays:
+        for array in (np.array([len(keys), buckets, code.itemsize, *rows.shape], np.uint64), rows,
+                      np.concatenate([[0], ends]).astype(np.uint64 if len(keys) > LOW else np.uint32),
+                      (place & LOW).astype(np.uint32), code):
             file.write(array.tobytes())
     return address
 
 
-def train_model(docs: DataFrame, text_col: str = "text", folder: str | None = None) -> BigramModel:
-    """Counts ``docs`` and writes the model's hash arrays to ``folder`` (a new one in
-    the session's shared folder by default).
+def train_model(docs: DataFrame, text_col: str = "text", folder: str | None = None, order: int = 3) -> SequenceModel:
+    """Counts ``docs`` and writes the model's tables to ``folder`` (a new one in the
+    session's shared folder by default).
 
-    Every word pair of every text counts; null and empty texts are documents without
-    words. The arrays are cut into as many shards as the session has shuffle
-    partitions, so set those in proportion to the corpus. Counts are added up in each
-    task before the shuffle, also those of very frequent words.
+    ``order`` is the length of the longest sequences, two at least: a word is judged by
+    the ``order - 1`` words before it. Every sequence of every text counts; null and
+    empty texts are documents without words. The tables are cut into as many shards as
+    the session has shuffle partitions, so set those in proportion to the corpus.
+    Counts are added up in each task before the shuffle, also those of very frequent words.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     spark = docs.sparkSession
-    folder = make_folder(folder or scratch_path(spark, "bigram-model"))
+    folder = make_folder(folder or scratch_path(spark, "sequence-model"))
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,48 +192,54 @@ def train_model(docs: DataFrame, text_col: str = "text", folder: str | None = No
                 texts += found
                 size += sum(map(len, found))
                 if size >= COUNTED_TOKENS:
-                    yield pairs(texts)
+                    yield sequences(texts)
                     texts, size = [], 0
         if texts:
-            yield pairs(texts)
-
-    def pairs(texts: list[np.ndarray]) -> pa.RecordBatch:
-        first, second = with_previous(texts)
-        # Ordered by first word, so that shards are ranges and repeated words compress.
-        by = first & np.uint64(0xFFFFFFFF << 32) | pair_hash(first, second) >> np.uint64(32)
-        (first, second), counts = summed([first, second], np.ones(len(first), np.uint64), by)
-        return pa.RecordBatch.from_pylist(list(_parts(shard_of(first, shards), first, second, counts)),
-                                          pa.schema(PART_ARROW))
-
-    def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (first, second, counts), _ in _by_shard(batches, 3):
-            (first, second), counts = summed([first, second], counts, pair_hash(first, second))
-            (context,), total = summed([first], counts, first)
-            followers = [summed([first], (counts == n if n < 3 else counts >= n).astype(np.uint64), first)[1]
-                         for n in (1, 2, 3)]
-            address = _write(folder, pair_hash(first, second), counts, context, total, *followers)
-            (word,), firsts = summed([second], np.ones(len(second), np.uint64), second)
-            rows = [*_parts(shard_of(word, shards), word, firsts), _file_row("pairs", shard, address, counts, len(context))]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(PART_ARROW + FILE_ARROW))
-
-    def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, columns, files in _by_shard(batches, 2):
-            if columns:
-                (word,), firsts = summed([columns[0]], columns[1], columns[0])
-                files.append(_file_row("words", shard, _write(folder, word, firsts), firsts))
-            yield pa.RecordBatch.from_pylist(files, pa.schema(PART_ARROW[:1] + FILE_ARROW))
-
-    counted = map_batches(docs.select(named(text_col)), count, PART)
-    placed = counted.repartition(shards, "shard").sortWithinPartitions("shard")
-    stored = map_batches(placed, store_pairs, f"{PART}, {FILE}").repartition(shards, "shard").sortWithinPartitions("shard")
-    files = settled(map_batches(stored, store_words, f"shard int, {FILE}"), "bigram-model-files")
-    return BigramModel(shards, tuple(r.asDict() for r in files.collect()))
+            yield sequences(texts)
+
+    def sequences(texts: list[np.ndarray]) -> pa.RecordBatch:
+        words = with_previous(texts, order)
+        once = np.ones(len(words[0]), np.uint64)
+        return pa.RecordBatch.from_pylist(_parts(words, [once, once], shards), pa.schema(PART_ARROW))
+
+    def store(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Writes the sequences of one length and hands on those that are a word shorter."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard, columns, rows in _by_shard(batches, length + 2):
+                if columns is not None:
+                    rows += tables(shard, list(columns[:length]), columns[length:])
+                yield pa.RecordBatch.from_pylist(rows, ROW_ARROW)
+
+        def tables(shard: int, words: list[np.ndarray], counts: np.ndarray) -> list[dict]:
+            context, key = context_and_key(words)
+            (key, context, *words), (seen, times) = summed([key, context, *words], list(counts), key)
+            few = np.bincount(np.minimum(seen, 5).astype(np.int64), minlength=6)[1:5].tolist()
+            sizes = dict(zip(NUMBERS, [len(key), int(seen.sum()), int(times.sum()), *few], strict=True))
+            values = [seen] if length > 1 else [seen, times]
+            rows = [{"shard": shard, "role": f"sequences {length}", "address": _write_table(folder, key, *values)} | sizes]
+            if length > 1:
+                kinds = [(seen == n if n < 3 else seen >= n).astype(np.uint64) for n in (1, 2, 3)]
+                (context,), totals = summed([context], [seen, *kinds], context)
+                rows.append({"shard": shard, "role": f"contexts {length}", "address": _write_table(folder, context, *totals)})
+                # A shorter sequence counts once for each word before it; nothing comes before a start.
+                seen = np.where(words[1] == START, seen, np.uint64(1))
+                rows += _parts(words[1:], [seen, times], shards)
+            return rows
+
+        return run
+
+    stored = map_batches(docs.select(named(text_col)), count, "shard int, part binary")
+    for length in range(order, 0, -1):
+        stored = map_batches(stored.repartition(shards, "shard").sortWithinPartitions("shard"), store(length), ROW)
+    files = settled(stored.drop("part"), "sequence-model-files")
+    return SequenceModel(order, shards, tuple(r.asDict() for r in files.collect()))
 
 
 @dataclass(frozen=True)
-class BigramModel:
-    """Where the model's arrays are; ``files`` has one entry per shard and role."""
+class SequenceModel:
+    """Where the model's tables are; ``files`` has one entry per shard and role."""
 
+    order: int
     shards: int
     files: tuple[dict, ...]
 
@@ -190,7 +249,7 @@ class BigramModel:
     @property
     def tokens(self) -> int:
         """Training tokens, ends of documents included."""
-        return self.total("pairs", "total")
+        return self.total("sequences 1", "tokens")
 
     def discounts(self, role: str) -> np.ndarray:
         """What is taken off counts of 0, 1, 2, and 3 or more (Chen and Goodman's estimates).
@@ -204,53 +263,78 @@ class BigramModel:
                 out[k] = guess if 0 < guess < k else out[k]
         return np.array(out)
 
-    def find(self, role: str, owners: np.ndarray, keys: np.ndarray, part: int, values: int) -> np.ndarray:
+    def find(self, role: str, owners: np.ndarray, keys: np.ndarray, values: int) -> np.ndarray:
         """The ``values`` numbers stored with each key in its owner's shard; zeros if absent."""
         out = np.zeros((values, len(keys)))
-        places = {f["shard"]: f for f in self.files if f["role"] == role}
+        places = {f["shard"]: f["address"] for f in self.files if f["role"] == role}
         shard = shard_of(owners, self.shards)
         order = np.argsort(shard, kind="stable")
         starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(order)], strict=True):
             asked = order[start:end]
-            if file := places.get(int(shard[asked[0]])):
-                stored, *columns = mapped_arrays(file["address"], file["rows"], file["others"])[part]
-                at = np.minimum(np.searchsorted(stored, keys[asked]), len(stored) - 1)
-                hit = stored[at] == keys[asked]
-                for row, column in zip(out, columns, strict=True):
-                    row[asked[hit]] = column[at[hit]]
+            if address := places.get(int(shard[asked[0]])):
+                hit, found = mapped_table(address).find(keys[asked])
+                out[:, asked[hit]] = found
         return out
 
-    def score(self, previous: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log10 probability after the one before it, and its training count."""
-        discount, floor_discount = self.discounts("pairs"), self.discounts("words")
-        distinct, pairs = self.total("words", "rows"), max(self.total("words", "total"), 1)
+    def score(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each last word's log10 probability after the ``order - 1`` words before it
+        (columns as from ``with_previous``), and its training count."""
+        discount = self.discounts("sequences 1")
+        distinct, total = self.total("sequences 1", "rows"), max(self.total("sequences 1", "total"), 1)
         # Lowest order: how many different words a word follows, smoothed over all words and one unknown.
-        follows, = self.find("words", words, words, 0, 1)
-        few = [self.total("words", f) for f in ("ones", "twos")]
-        spare = floor_discount[1:] @ [*few, distinct - sum(few)] if distinct else pairs
-        lower = (follows - floor_discount[np.minimum(follows, 3).astype(int)] + spare / (distinct + 1)) / pairs
-        count, = self.find("pairs", previous, pair_hash(previous, words), 0, 1)
-        total, *followers = self.find("pairs", previous, previous, 1, 4)
-        spare = np.where(total > 0, discount[1:] @ np.array(followers), 1)
-        probability = (count - discount[np.minimum(count, 3).astype(int)] + spare * lower) / np.maximum(total, 1)
-        own = np.where(words == END, START, words)
-        return np.log10(probability), self.find("pairs", own, own, 1, 4)[0]
+        seen, times = self.find("sequences 1", words[-1], words[-1], 2)
+        few = [self.total("sequences 1", f) for f in ("ones", "twos")]
+        spare = discount[1:] @ [*few, distinct - sum(few)] if distinct else total
+        probability = (seen - discount[np.minimum(seen, 3).astype(int)] + spare / (distinct + 1)) / total
+        for length in range(2, self.order + 1):
+            discount = self.discounts(f"sequences {length}")
+            context, key = context_and_key(words[-length:])
+            seen, = self.find(f"sequences {length}", context, key, 1)
+            total, *kinds = self.find(f"contexts {length}", context, context, 4)
+            spare = np.where(total > 0, discount[1:] @ np.array(kinds), 1)
+            probability = (seen - discount[np.minimum(seen, 3).astype(int)] + spare * probability) / np.maximum(total, 1)
+        return np.log10(probability), times
+
+
+class Table:
+    """A table as ``_write_table`` lays it out."""
+
+    def __init__(self, data: np.ndarray):
+        size, buckets, width, values, different = map(int, data[:40].view(np.uint64))
+        at = 40 + 8 * values * different
+        self.rows = data[40:at].view(np.uint64).reshape(values, different)
+        wide = 8 if size > LOW else 4
+        self.starts = data[at:(at := at + wide * (buckets + 1))].view(f"u{wide}")
+        self.keys = data[at:(at := at + 4 * size)].view(np.uint32)
+        self.codes = data[at:].view(f"u{width}")
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are stored, and the values of those."""
+        bucket = (keys >> HALF & np.uint64(len(self.starts) - 2)).astype(np.int64)
+        low = (keys & LOW).astype(np.uint32)
+        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
+        hit = np.zeros(len(keys), bool)
+        left = np.flatnonzero(at < end)
+        while len(left):
+            stored = self.keys[at[left]]
+            hit[left[stored == low[left]]] = True
+            left = left[stored < low[left]]
+            at[left] += 1
+            left = left[at[left] < end[left]]
+        return hit, self.rows[:, self.codes[at[hit]]]
 
 
 @lru_cache(maxsize=None)
-def mapped_arrays(address: str, rows: int, others: int) -> list[list[np.ndarray]]:
-    """A file's arrays, mapped into memory where the store is a mounted folder, else loaded."""
+def mapped_table(address: str) -> Table:
+    """A table, mapped into memory where the store is a mounted folder, else loaded."""
     store, path = open_store(address)
     if isinstance(store, LocalFileSystem):
-        data = np.memmap(path, np.uint64, "r")
-    else:
-        data = np.frombuffer(read_bytes(address), np.uint64)
-    pairs, contexts = data[:2 * rows].reshape(2, -1), data[2 * rows:].reshape(5, -1)
-    return [list(pairs), list(contexts)] if others else [list(pairs)]
+        return Table(np.memmap(path, np.uint8, "r"))
+    return Table(np.frombuffer(read_bytes(address), np.uint8))
 
 
-def score_texts(docs: DataFrame, model: BigramModel, keep: list[str], text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, model: SequenceModel, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns with ``n_tokens`` (words and one end), ``n_known`` (those seen
     in training), ``train_tokens``, ``base_score`` (log10 probability by word counts
     alone, plus a half each), ``score`` (the model's) and ``perplexity``.
@@ -259,9 +343,9 @@ def score_texts(docs: DataFrame, model: BigramModel, keep: list[str], text_col:
     """
     def compute(texts: list[bytes]) -> list[pa.Array]:
         hashed = [word_hashes(t) for t in texts]
-        logs, counts = model.score(*with_previous(hashed))
+        logs, counts = model.score(with_previous(hashed, model.order))
         starts = np.cumsum([0, *map(len, hashed[:-1])])
-        norm = model.tokens + 0.5 * (model.total("words", "rows") + 1)
+        norm = model.tokens + 0.5 * (model.total("sequences 1", "rows") + 1)
         sizes = np.array([len(h) for h in hashed])
         scores = np.add.reduceat(logs, starts)
         return [pa.array(x) for x in (sizes, np.add.reduceat((counts > 0).astype(np.int64), starts),

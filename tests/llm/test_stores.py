@@ -86,13 +86,35 @@ def test_token_files_hold_what_the_library_encodes(spark, odd_docs, vocabulary):
     assert read_token_files(write_token_files(odd_docs.limit(0), vocabulary, 2)).count() == 0
 
 
-def test_bigram_probabilities_add_up_to_one(spark):
-    texts = ["a b a c", "a b", "", "b a a d e a b c a b", None, "c c c", "A a b", " x a b"] * 3
-    model = train_model(spark.createDataFrame([(t,) for t in texts], "text string"))
-    words = {w for t in texts for w in (t or "").lower().split()}
-    every = np.array([*map(xxh64_intdigest, words), END, 12345], np.uint64)
-    for before in (START, *every):
-        assert math.isclose((10 ** model.score(np.full(len(every), before), every)[0]).sum(), 1, rel_tol=1e-9)
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_probabilities_follow_from_all_counts_and_add_up_to_one(spark, order):
+    texts = ["a b a c", "a b", "", "b a a d e a b c a b", None, "c c c", "A a b", " x a b", "d a b x", "e a b x"] * 3
+    model = train_model(spark.createDataFrame([(t,) for t in texts], "text string"), order=order)
+    counts = {order: Counter()}
+    for text in texts:
+        words = ["^"] * (order - 1) + (text or "").lower().split() + ["$"]
+        counts[order].update(tuple(words[i:i + order]) for i in range(len(words) - order + 1))
+    for length in range(order, 1, -1):
+        counts[length - 1] = Counter()
+        for words, count in counts[length].items():
+            counts[length - 1][words[1:]] += count if words[1] == "^" else 1
+
+    def probability(words):
+        discount = model.discounts(f"sequences {len(words)}")
+        after = [c for w, c in counts[len(words)].items() if w[:-1] == words[:-1]]
+        lower = probability(words[1:]) if len(words) > 1 else 1 / (len(after) + 1)
+        if not after:
+            return lower
+        count = counts[len(words)][words]
+        return (count - discount[min(count, 3)] + sum(discount[min(c, 3)] for c in after) * lower) / sum(after)
+
+    every = [*sorted({w[0] for w in counts[1]}), "unseen"]
+    hashed = {w: xxh64_intdigest(w) for w in every} | {"^": START, "$": END}
+    for before in {w[:-1] for w in counts[order]} | {("unseen",) * (order - 1), ("unseen",) * (order - 2) + ("a",)}:
+        columns = [np.full(len(every), hashed[w], np.uint64) for w in before] + [np.array([hashed[w] for w in every], np.uint64)]
+        found = 10 ** model.score(columns)[0]
+        assert np.allclose(found, [probability((*before, w)) for w in every], rtol=1e-9)
+        assert math.isclose(found.sum(), 1, rel_tol=1e-9)
 
 
 def test_scores_match_counts_and_beat_them_on_held_out_texts(spark, tables, odd_docs):
