@@ -80,6 +80,31 @@ def _is_account(value: Column) -> Column:
     return F.when(F.length(account).between(15, 34), passes_mod97(account)).otherwise(False)
 
 
+# How long account numbers are, by the countries that issue them.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Account numbers in groups of four or in one piece, each as long as its country
+    has them, so that a word or number that follows is not taken in. Codes of other
+    countries take as many groups as there are before the next such number."""
+    def groups(length: int) -> str:
+        whole, rest = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{whole}}}" + f" ?[A-Z0-9]{{{rest}}}" * (rest > 0)
+
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{groups(length)}" for length, codes in ACCOUNT_LENGTHS.items()]
+    listed = "|".join(ACCOUNT_LENGTHS.values()).replace(" ", "|")
+    other = (f"(?!{listed})[A-Z]{{2}}[0-9]{{2}}(?:(?! (?:{listed})[0-9]{{2}}) ?[A-Z0-9]{{4}}){{2,7}}"
+             "(?: ?[A-Z0-9]{1,3})?")
+    return f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])"
+
+
 LOCAL_PART = "[A-Za-z0-9._%+-]"
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
@@ -93,8 +118,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", _is_card, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]",
          lambda v: F.length(digits(v)).between(10, 15), 0.7, "phone|tel|call|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _is_account, 0.8, "iban|account|bank", least=0.5),
+    Kind("iban", account_pattern(), _is_account, 0.8, "iban|account|bank", least=0.5),
     Kind("local_phone", r"(?<![0-9+(.-])(?<!\+[0-9]{1,3} )\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9])",
          lambda v: F.length(digits(v)).between(9, 12), 0.3, "phone|tel|call|mobile|fax", least=0.5),
 )

@@ -56,6 +56,18 @@ def test_check_digits_and_context_decide_on_further_spans(spark):
     assert spans == {0: "iban:8:35", 1: "local_phone:6:18,local_phone:28:40"}
 
 
+def test_account_numbers_end_where_their_country_ends_them(spark):
+    # Published example numbers in sentences made up for this test.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT61 1904 3002 3457 3201",
+               "PL61 1090 1014 0000 0712 1981 2874", "NO93 8601 1117 947", "DE89370400440532013000"]
+    texts = [f"pay {n}{after}" for n in numbers for after in (" EUR 50", " 1000 EUR", " BIC ABCD", ".", "")]
+    texts += ["pay " + " ".join(numbers), f"pay AB12 {numbers[0]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"]
+             for r in find_personal_data(docs).collect()}
+    assert found == {i: [n for n in numbers if n in text] for i, text in enumerate(texts)}
+
+
 def test_longest_repeats_by_brute_force():
     rng = np.random.default_rng(4)
     for _ in range(150):
