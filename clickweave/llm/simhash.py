@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -90,13 +90,23 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``print`` (the fingerprint as a signed long) of every document."""
+def with_fingerprint(docs: DataFrame, name: str, keep: list[str], shingle_words: int = 3, text_col: str = "text") -> DataFrame:
+    """The ``keep`` columns and, as ``name``, each text's fingerprint as a signed long."""
     def compute(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))]
 
-    fields = T.StructType([T.StructField("print", T.LongType(), False)])
-    return map_texts(docs.select(named(id_col).alias("id"), named(text_col).alias("text")), "text", ["id"], fields, compute)
+    return map_texts(docs, text_col, keep, T.StructType([T.StructField(name, T.LongType(), False)]), compute)
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id`` and ``print`` (the fingerprint as a signed long) of every document."""
+    named_so = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
+    return with_fingerprint(named_so, "print", ["id"], shingle_words)
+
+
+def written(value: Column) -> Column:
+    """A fingerprint as 16 hex digits."""
+    return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -180,14 +190,19 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     labels = settled(groups.join(linked.join(firsts, "component").select("print", "component_id"), "print", "left")
                      .select("print", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
     return prints.join(labels, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), written(F.col("print")).alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the
-    smallest id. Rows are told apart by their id: rows that repeat the smallest
-    id all stay, and so do rows without an id."""
+    smallest id. Each row is judged by its own text, also where an id repeats with
+    different texts: rows of a group that repeat its smallest id all stay, and so do
+    rows without an id."""
     groups = group_near_copies(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(named(id_col) != F.col("component_id")).select(named(id_col).alias("_dropped_id")).distinct()
-    return docs.join(dropped, named(id_col) == F.col("_dropped_id"), "left_anti")
+    dropped = groups.where(named(id_col) != F.col("component_id")).select(
+        named(id_col).alias("_dropped_id"), F.col("fingerprint").alias("_dropped_print")).distinct()
+    own = "_" + max(docs.columns, key=len)  # longer than any column's name, so it is free
+    marked = with_fingerprint(docs, own, docs.columns, shingle_words, text_col)
+    copies = (named(id_col) == F.col("_dropped_id")) & (written(named(own)) == F.col("_dropped_print"))
+    return marked.join(dropped, copies, "left_anti").drop(own)

@@ -110,3 +110,9 @@ def test_near_copies_of_odd_documents(spark, odd_docs):
     assert left.columns == odd_docs.columns
     assert {1, 2, 4, 5}.isdisjoint(r.doc_id for r in left.collect()) and left.where(F.col("doc_id").isNull()).count() == 1
     assert group_near_copies(odd_docs.limit(0)).count() == 0
+
+
+def test_a_repeated_id_loses_only_the_text_that_is_a_copy(spark):
+    copied, unique = "one two three four five six", "nothing like the other text at all"
+    docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_copies(docs).collect())) == [(1, copied), (2, unique)]
