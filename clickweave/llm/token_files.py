@@ -36,8 +36,8 @@ from clickweave.session import scratch_path
 FOOTER = "<Q8s8s"
 MAGIC = b"CWTOKEN1"
 LEVEL = 3
-# The compression dictionary is fitted on at most this many documents of at most
-# this many bytes each. It affects file size only, never content.
+# The compression dictionary is fitted on about this many documents, or more of each where
+# there are fewer, in pieces of this many bytes. It affects file size only, never content.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 4_000, 64_000
 # ASCII punctuation without the characters that bracket special tokens.
 CLOSING = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
@@ -87,17 +87,21 @@ def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[by
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
                      id_col: str, text_col: str) -> str | None:
-    """Fits the shared dictionary on about ``SAMPLE_DOCUMENTS`` short documents, drawn by hash, and
-    saves it in ``folder``; returns its address, None if the corpus is too small to fit one."""
-    text = named(text_col)
-    share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
+    """Fits the shared dictionary on about ``SAMPLE_DOCUMENTS`` documents of any length, drawn by hash,
+    and saves it in ``folder``; returns its address, None if the corpus is too small to fit one.
+
+    Long documents give their beginnings, so that the sample stays bounded."""
+    text, count = named(text_col), max(docs.count(), 1)
+    share = min(1.0, SAMPLE_DOCUMENTS / count)
+    most = SAMPLE_BYTES * SAMPLE_DOCUMENTS // min(count, SAMPLE_DOCUMENTS)
     sample = (docs.where(F.pmod(F.xxhash64(named(id_col)), F.lit(1 << 40)) < int(share * (1 << 40)))
-              .where(F.octet_length(text).between(1, SAMPLE_BYTES))
-              .select(text.alias("text")).limit(2 * SAMPLE_DOCUMENTS).collect())
+              .where(F.octet_length(text) > 0)
+              .select(F.substring(text, 1, most).alias("text")).limit(2 * SAMPLE_DOCUMENTS).collect())
     ids = token_bytes([r["text"].encode() for r in sample], tokenizer_file, end_id)
     if sum(map(len, ids)) < 10 * DICTIONARY_BYTES:
         return None
-    data = zstandard.train_dictionary(DICTIONARY_BYTES, ids, level=LEVEL).as_bytes()
+    pieces = [i[at:at + SAMPLE_BYTES] for i in ids for at in range(0, len(i), SAMPLE_BYTES)]
+    data = zstandard.train_dictionary(DICTIONARY_BYTES, pieces, level=LEVEL).as_bytes()
     address = f"{folder}/{sha256(data).hexdigest()}.dictionary"
     write_bytes(address, data)
     return address

@@ -86,6 +86,18 @@ def test_token_files_hold_what_the_library_encodes(spark, odd_docs, vocabulary):
     assert read_token_files(write_token_files(odd_docs.limit(0), vocabulary, 2)).count() == 0
 
 
+def test_long_documents_get_a_shared_dictionary(spark, vocabulary):
+    rng = np.random.default_rng(5)
+    words = np.array([f"{a}{b}" for a in ("over", "under", "water", "house") for b in ("night", "line", "fall", "work", "hold")])
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 8_000))) for i in range(40)], "doc_id long, text string")
+    manifest = write_token_files(docs, vocabulary, 2)
+    assert manifest.where("dictionary is null").count() == 0
+    library = Tokenizer.from_file(vocabulary)
+    expected = {r.doc_id: zlib.crc32(np.array([*library.encode(r.text, add_special_tokens=False).ids, 2], "<u4").tobytes())
+                for r in docs.collect()}
+    assert {r.doc_id: r.ids_crc32 for r in read_token_files(manifest).collect()} == expected
+
+
 @pytest.mark.parametrize("order", [2, 3, 4])
 def test_probabilities_follow_from_all_counts_and_add_up_to_one(spark, order):
     texts = ["a b a c", "a b", "", "b a a d e a b c a b", None, "c c c", "A a b", " x a b", "d a b x", "e a b x"] * 3
