@@ -26,8 +26,10 @@ from tokenizers import Tokenizer
 
 from clickweave.llm.common import map_texts
 
-# Words whose tokens a worker remembers: two generations of at most this many.
-REMEMBERED_WORDS = 400_000
+# What a worker remembers of words and their tokens: two generations of about this many bytes.
+REMEMBERED_BYTES = 128 << 20
+# What a remembered word takes, and what each of its bytes or characters adds with the tokens made of it.
+ENTRY_BYTES, TOKEN_BYTES = 250, 12
 # Room for a token id in a key that holds a pair of them.
 ID_BITS = 24
 # How the vocabulary's split pattern cuts words of printable ASCII characters.
@@ -152,20 +154,22 @@ class PairIndexEncoder:
 class WordMemory:
     """What a function returns for words, remembered for the frequent ones.
 
-    ``look_up`` fills the memory for a list of words and returns a mapping that
-    has them all. Words unused for two generations are forgotten, which bounds
-    the memory at any corpus size.
+    ``look_up`` fills the memory for a set of words and returns a mapping that
+    has them all. Words unused for two generations are forgotten. A generation ends
+    when its words and results fill ``limit`` bytes, so that texts without spaces,
+    which are one long word each, take no more memory than others.
     """
 
-    def __init__(self, compute, limit: int = REMEMBERED_WORDS) -> None:
-        self.compute, self.limit = compute, limit
+    def __init__(self, compute, limit: int = REMEMBERED_BYTES) -> None:
+        self.compute, self.limit, self.filled = compute, limit, 0
         self.recent: dict[bytes | str, object] = {}
         self.older: dict[bytes | str, object] = {}
 
     def look_up(self, words: set) -> dict:
-        if len(self.recent) > self.limit:
-            self.recent, self.older = {}, self.recent
+        if self.filled > self.limit:
+            self.recent, self.older, self.filled = {}, self.recent, 0
         missing = words - self.recent.keys()
+        self.filled += ENTRY_BYTES * len(missing) + TOKEN_BYTES * sum(map(len, missing))
         if self.older:
             back = missing & self.older.keys()
             self.recent.update((w, self.older[w]) for w in back)

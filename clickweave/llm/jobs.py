@@ -8,12 +8,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.llm import (bpe, exact_dedup, kneser_ney, mixing, personal_data, repetition, simhash, token_files,
-                            url_filter, warc)
+from clickweave.llm import (bpe, exact_dedup, kneser_ney, mixing, personal_data, pieces, repetition, simhash,
+                            token_files, url_filter, warc)
 from clickweave.llm.common import settled
 from clickweave.sources import read_table
 
 VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 # No source is repeated more than this often, and no document is left out.
 MAX_PASSES = 2.0
@@ -21,9 +22,9 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
              "net/es/": "block", "net/fr/": "block"}
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def mixed_training_order(spark: SparkSession, tables: str) -> DataFrame:
@@ -84,3 +85,8 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Encodes every document and decodes it again."""
     return bpe.encode_and_decode(read_table(spark, tables, "documents"), vocabulary())
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encodes every document into sentence pieces and decodes it again."""
+    return pieces.encode_and_decode(read_table(spark, tables, "documents"), vocabulary(name=PIECE_MODEL))
