@@ -90,18 +90,14 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, name: str, keep: list[str], shingle_words: int = 3, text_col: str = "text") -> DataFrame:
-    """The ``keep`` columns and, as ``name``, each text's fingerprint as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id``, ``digest`` (a hash of the whole text) and ``print`` (the fingerprint as a signed long) of every document."""
     def compute(texts: list[bytes]) -> list[pa.Array]:
         return [pa.array(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))]
 
-    return map_texts(docs, text_col, keep, T.StructType([T.StructField(name, T.LongType(), False)]), compute)
-
-
-def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``print`` (the fingerprint as a signed long) of every document."""
-    named_so = docs.select(named(id_col).alias("id"), named(text_col).alias("text"))
-    return with_fingerprint(named_so, "print", ["id"], shingle_words)
+    text = named(text_col)
+    return map_texts(docs.select(named(id_col).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text")), "text",
+                     ["id", "digest"], T.StructType([T.StructField("print", T.LongType(), False)]), compute)
 
 
 def written(value: Column) -> Column:
@@ -172,6 +168,19 @@ def _stars(anchors: np.ndarray, values: np.ndarray, max_bits: int) -> pa.RecordB
                                        pa.array(values[root[linked]].view(np.int64))], names=["a", "b"])
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """The documents' ``fingerprints`` with their groups' smallest id as ``component_id``."""
+    prints = settled(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
+    groups = settled(prints.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    linked = settled(connected_components(near_links(groups.select("print"), max_bits))
+                     .join(groups, F.col("node") == F.col("print")).select("print", "component", "first_id"),
+                     "linked-fingerprints")
+    firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    labels = settled(groups.join(linked.join(firsts, "component").select("print", "component_id"), "print", "left")
+                     .select("print", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
+    return prints.join(labels, "print")
+
+
 def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, ``fingerprint`` (16 hex digits) and ``component_id``,
@@ -181,15 +190,7 @@ def group_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2
     Repeated rows are grouped like copies; a null id never names a group unless
     all its ids are null. An empty table gives an empty result.
     """
-    prints = settled(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
-    groups = settled(prints.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    linked = settled(connected_components(near_links(groups.select("print"), max_bits))
-                     .join(groups, F.col("node") == F.col("print")).select("print", "component", "first_id"),
-                     "linked-fingerprints")
-    firsts = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = settled(groups.join(linked.join(firsts, "component").select("print", "component_id"), "print", "left")
-                     .select("print", F.coalesce("component_id", "first_id").alias("component_id")), "fingerprint-groups")
-    return prints.join(labels, "print").select(
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
         F.col("id").alias(id_col), written(F.col("print")).alias("fingerprint"), "component_id")
 
 
@@ -198,11 +199,9 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
     """``docs`` with one document of each near-duplicate group, the one with the
     smallest id. Each row is judged by its own text, also where an id repeats with
     different texts: rows of a group that repeat its smallest id all stay, and so do
-    rows without an id."""
-    groups = group_near_copies(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(named(id_col) != F.col("component_id")).select(
-        named(id_col).alias("_dropped_id"), F.col("fingerprint").alias("_dropped_print")).distinct()
-    own = "_" + max(docs.columns, key=len)  # longer than any column's name, so it is free
-    marked = with_fingerprint(docs, own, docs.columns, shingle_words, text_col)
-    copies = (named(id_col) == F.col("_dropped_id")) & (written(named(own)) == F.col("_dropped_print"))
-    return marked.join(dropped, copies, "left_anti").drop(own)
+    rows without an id. Columns may have any names."""
+    dropped = (_grouped(docs, shingle_words, max_bits, id_col, text_col).where("id <> component_id")
+               .select("id", "digest").distinct())
+    marked = docs.select(F.struct(*map(named, docs.columns)).alias("document"), named(id_col).alias("id"),
+                         F.xxhash64(named(text_col)).alias("digest"))
+    return marked.join(dropped, ["id", "digest"], "left_anti").select("document.*")

@@ -116,3 +116,9 @@ def test_a_repeated_id_loses_only_the_text_that_is_a_copy(spark):
     copied, unique = "one two three four five six", "nothing like the other text at all"
     docs = spark.createDataFrame([(1, copied), (2, copied), (2, unique)], "doc_id long, text string")
     assert sorted(map(tuple, drop_near_copies(docs).collect())) == [(1, copied), (2, unique)]
+
+
+def test_columns_of_any_name_survive_the_removal_of_near_copies(spark):
+    rows = [(1, "a b c d e f", 1, 2, 3, 4), (2, "a b c d e f", 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int, digest int, document int, _dropped_id int")
+    assert list(map(tuple, drop_near_copies(docs).collect())) == rows[:1]
