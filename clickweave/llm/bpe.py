@@ -19,7 +19,9 @@ from itertools import accumulate, chain
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -179,9 +181,24 @@ class WordMemory:
         return self.recent
 
 
-def spaced_words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased unless the text may hold a special token."""
-    return (text if b"<|" in text else text.lower()).split()
+def distinct_words(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of the texts, which of them each word in turn is, and where
+    each text's words begin (and the last ends).
+
+    Words lie between ASCII white space, with A-Z lower-cased unless the text may hold a special token.
+    """
+    lowered = pa.array([t if b"<|" in t else t.lower() for t in texts], pa.large_string())
+    split = pc.ascii_split_whitespace(lowered)
+    words = split.flatten().dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), split.offsets.to_numpy()
+
+
+def laid_out(parts: pa.Array, order: np.ndarray, bounds: np.ndarray) -> list[memoryview]:
+    """Each text's ``parts`` (long binary) in a row, where ``order`` names the part of every word."""
+    _, ends, data = parts.take(pa.array(order)).buffers()
+    places = np.frombuffer(ends, np.int64, len(order) + 1)[bounds] if len(order) else np.zeros(len(bounds), np.int64)
+    data = memoryview(data or b"")
+    return [data[start:end] for start, end in zip(places, places[1:], strict=False)]
 
 
 def joined(found: list[tuple[int, bytes, bytes]]) -> tuple[int, bytes, bytes]:
@@ -222,14 +239,13 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
                            T.StructField("decoded_sha256", T.StringType(), False)])
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
-        split = [spaced_words(t) for t in texts]
-        known = worker_memory(tokenizer_file)[1].look_up(set().union(*split))
-        counts, ids, decoded = [], [], []
-        for words in split:
-            count, numbers, text = joined([known[w] for w in words])
-            counts.append(count)
-            ids.append(sha256(memoryview(numbers)[:-1]).hexdigest())
-            decoded.append(sha256(memoryview(text)[:-1]).hexdigest())
-        return [pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)]
+        words, order, bounds = distinct_words(texts)
+        words = words.cast(pa.large_binary()).to_pylist()
+        known = worker_memory(tokenizer_file)[1].look_up(set(words))
+        counts, *parts = zip(*(known[w] for w in words), strict=True) if words else ((), (), ())
+        tokens = np.cumsum([0, *np.array(counts, np.int64)[order]])[bounds]
+        # Every token ends with a space, which the last one of a text loses.
+        ids, decoded = ([sha256(t[:-1]).hexdigest() for t in laid_out(pa.array(p, pa.large_binary()), order, bounds)] for p in parts)
+        return [pa.array(np.diff(tokens)), pa.array(ids), pa.array(decoded)]
 
     return map_texts(docs, text_col, [id_col], fields, compute)

@@ -23,12 +23,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickweave.llm.bpe import WordMemory, spaced_words
+from clickweave.llm.bpe import distinct_words, laid_out
 from clickweave.llm.common import map_batches, named, settled, slices, utf8_texts
 from clickweave.llm.store import make_folder, new_file, open_store, read_bytes, write_bytes
 from clickweave.session import scratch_path
@@ -39,50 +40,39 @@ LEVEL = 3
 # The compression dictionary is fitted on about this many documents, or more of each where
 # there are fewer, in pieces of this many bytes. It affects file size only, never content.
 SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 4_000, 64_000
-# ASCII punctuation without the characters that bracket special tokens.
-CLOSING = b"!\"#$%&'()*+,-./:;=?@[\\]^_`{}~"
+# Words are split before closing ASCII punctuation, but for the characters that bracket special tokens.
+STEM_AND_MARKS = r"""(?s)^(?P<stem>.*[0-9A-Za-z])(?P<marks>[!"#$%&'()*+,\-./:;=?@\[\\\]^_`{}~]+)$"""
+# Text encoded together; more of it repeats more words.
+SLICE_BYTES = 16 << 20
 
 
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> WordMemory:
-    """Per worker process: each word's ids in 4 bytes each, from the tokenizers library.
-
-    The vocabulary never joins characters across white space, so a text's ids are
-    its words' ids one after another.
-    """
+def _library(tokenizer_file: str) -> Tokenizer:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
     library = Tokenizer.from_file(tokenizer_file)
     library.no_truncation()
     library.no_padding()
-
-    def encode(words: set[bytes]) -> dict[bytes, bytes]:
-        order = list(words)
-        encoded = library.encode_batch_fast([w.decode() for w in order], add_special_tokens=False)
-        return {w: array("I", e.ids).tobytes() for w, e in zip(order, encoded, strict=True)}
-
-    parts = WordMemory(encode)
-
-    def compute(words: set[bytes]) -> dict[bytes, bytes]:
-        cut = {w: stem_and_marks(w) for w in words}
-        known = parts.look_up({p for pair in cut.values() for p in pair})
-        return {w: known[stem] + known[marks] for w, (stem, marks) in cut.items()}
-
-    return WordMemory(compute)
-
-
-def stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
-    """A word without its closing punctuation, and the punctuation, which the vocabulary never
-    joins to a letter or digit. Most distinct words differ from another in these marks only."""
-    stem = word.rstrip(CLOSING)
-    return (stem, word[len(stem):]) if stem[-1:].isalnum() else (word, b"")
+    return library
 
 
 def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[bytes]:
-    """Each text's ids and ``end_id``, as little-endian 32-bit integers."""
-    split = [spaced_words(t) for t in texts]
-    known = _word_ids(tokenizer_file).look_up(set().union(*split))
+    """Each text's ids and ``end_id``, as little-endian 32-bit integers.
+
+    The vocabulary never joins characters across white space, so a text's ids are its
+    words' ids in a row. Each different word is encoded once, without its closing
+    punctuation, which the vocabulary never joins to a letter or digit and by which alone
+    many words differ.
+    """
+    words, order, bounds = distinct_words(texts)
+    parts = pc.extract_regex(words, STEM_AND_MARKS)
+    stems, marks = (pc.struct_field(parts, name) for name in ("stem", "marks"))
+    split = pc.is_valid(parts)
+    coded = pa.concat_arrays([pc.if_else(split, stems, words), pc.if_else(split, marks, "")]).dictionary_encode()
+    encoded = _library(tokenizer_file).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
+    ids = pa.array([array("I", e.ids).tobytes() for e in encoded], pa.large_binary()).take(coded.indices)
+    whole = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
     end = struct.pack("<I", end_id)
-    return [b"".join([*map(known.__getitem__, words), end]) for words in split]
+    return [b"".join((found, end)) for found in laid_out(whole, order, bounds)]
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str,
@@ -131,7 +121,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         store, path = open_store(address)
         with store.open_output_stream(path) as file:
             for batch in batches:
-                for piece in slices(batch, 1):
+                for piece in slices(batch, 1, SLICE_BYTES):
                     shard = shard if shard is not None else piece.column(2)[0].as_py()
                     ids += piece.column(0).to_pylist()
                     for data in token_bytes(utf8_texts(piece.column(1)), tokenizer_file, end_id):
