@@ -84,7 +84,7 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
 
 
 def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: T.StructType,
-              compute: Callable[[list[bytes]], list[pa.Array]]) -> DataFrame:
+              compute: Callable[[list[bytes]], list[pa.Array]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The ``keep`` columns of ``docs`` followed by ``fields``, which
     ``compute`` derives from a list of whole texts (UTF-8, null as empty).
 
@@ -101,7 +101,7 @@ def map_texts(docs: DataFrame, text_col: str, keep: list[str], fields: T.StructT
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, at):
+            for piece in slices(batch, at, slice_bytes):
                 made = compute(utf8_texts(piece.column(at)))
                 yield pa.RecordBatch.from_arrays([*piece.columns[:len(keep)], *made], names=names)
 

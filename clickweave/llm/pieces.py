@@ -10,26 +10,26 @@ whole text are then read off the table from its end.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from clickweave.llm.bpe import WordMemory
+from clickweave.llm.bpe import laid_out
 from clickweave.llm.common import map_texts
 
 SPACE = "▁"
-# Spaces stay in front of the word they precede; a line feed stands alone.
-WORD_WITH_SPACES = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
 # Pairs of pieces whose fit a worker remembers.
 REMEMBERED_PAIRS = 1 << 20
+# Text encoded together; more of it repeats more words.
+SLICE_BYTES = 16 << 20
 
 
 class PrefixEncoder:
@@ -55,7 +55,8 @@ class PrefixEncoder:
             raise ValueError("the model has too many pieces")
         # Marks that no piece holds right after a letter or digit: words may be cut there.
         held = {b for p in self.ids for a, b in zip(p, p[1:], strict=False) if a.isascii() and a.isalnum()}
-        self.closing = "".join(c for c in punctuation if c not in held)
+        closing = re.escape("".join(c for c in punctuation if c not in held))
+        self.stem_and_marks = f"(?s)^(?P<stem>.*[0-9A-Za-z])(?P<marks>[{closing}]+)$"
         # The table names pieces by their place in this list; 0 stands for no piece.
         self.pieces = ["", *self.ids]
         self.endings = Automaton()
@@ -63,8 +64,10 @@ class PrefixEncoder:
             self.endings.add_word(piece, (number, len(piece)))
         self.endings.make_automaton()
         self.fitting: dict[int, bool] = {}
-        self.texts = {i: b"" for i in everything} | {i: b for b, i in self.byte_ids.items()}
-        self.texts |= {i: p.replace(SPACE, " ").encode() for p, i in self.ids.items()}
+        # By number: a piece's ids and what they decode to, and its length in characters.
+        self.contents = [([], b""), *(([i], p.replace(SPACE, " ").encode()) for p, i in self.ids.items())]
+        self.lengths = np.array([1, *map(len, self.ids)])
+        self.strange: dict[str, int] = {}
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text, by merging neighbours in the order of their scores, leftmost first."""
@@ -90,58 +93,86 @@ class PrefixEncoder:
         self.fitting[pair] = fit = self.merged("".join(parts)) == parts
         return fit
 
-    def cut(self, word: str) -> list[str]:
-        """The pieces of a word; characters beyond the vocabulary stand for themselves."""
-        last = [0] * (len(word) + 1)  # piece of the prefix that ends with each character; none before the first
+    def cut(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the pieces of all words (without line feeds) in a row, and where each word's begin.
+
+        Characters beyond the vocabulary get numbers of their own, after all pieces.
+        """
+        chain = "\n".join(words) + "\n"
+        last = [0] * len(chain)  # piece of the prefix that ends with each character
         known = self.fitting.get
-        for end, (piece, length) in self.endings.iter(word):
+        for end, (piece, length) in self.endings.iter(chain):
             if not last[end]:
-                # Nothing merges with a character that no piece holds, so it counts as no piece.
+                # Nothing merges with a line feed or another character that no piece holds, so it counts as no piece.
                 pair = last[end - length] << 16 | piece
                 fit = known(pair)
                 if self.fits(pair) if fit is None else fit:
                     last[end] = piece
-        pieces, end = [], len(word) - 1
-        while end >= 0:
-            pieces.append(self.pieces[last[end]] or word[end])
-            end -= len(pieces[-1])
-        return pieces[::-1]
-
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
-        """Ids of each word (normalised, spaces only in front)."""
-        ids, single = self.ids, self.byte_ids
-        return {w: [i for p in self.cut(w) for i in ([ids[p]] if p in ids else (single[bytes([b])] for b in p.encode()))]
-                for w in words}
-
-    def stem_and_marks(self, word: str) -> tuple[str, str]:
-        """A word without its closing marks, and the marks, where no piece joins them."""
-        stem = word.rstrip(self.closing)
-        return (stem, word[len(stem):]) if stem and stem[-1].isascii() and stem[-1].isalnum() else (word, "")
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The text of the ids in UTF-8, without the space that encoding puts in front."""
-        return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ")
+        ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64) - 1
+        table = np.array(last)
+        separate = np.zeros(len(chain), bool)
+        separate[ends] = True
+        for at in np.flatnonzero((table == 0) & ~separate):
+            table[at] = self.number(chain[at])
+        # All words are read off from their ends at once, a piece each time.
+        at, left, read = ends - 1, np.arange(len(words)), []
+        while len(left := left[(at[left] >= 0) & ~separate[at[left]]]):
+            read.append((left, table[at[left]]))
+            at[left] -= self.lengths[read[-1][1]]
+        counts = np.zeros(len(words), np.int64)
+        for owner, _ in read:
+            counts[owner] += 1
+        bounds = np.concatenate([[0], np.cumsum(counts)])
+        numbers = np.zeros(bounds[-1], np.int64)
+        for turn, (owner, piece) in enumerate(read, 1):
+            numbers[bounds[owner + 1] - turn] = piece
+        return numbers, bounds
+
+    def number(self, character: str) -> int:
+        """The number of a character beyond the vocabulary, which stands for its bytes."""
+        if character not in self.strange:
+            self.strange[character] = len(self.contents)
+            self.contents.append(([self.byte_ids[bytes([b])] for b in character.encode()], character.encode()))
+            self.lengths = np.append(self.lengths, 1)
+        return self.strange[character]
+
+    def encode_texts(self, texts: list[str]) -> tuple[list[memoryview], list[memoryview]]:
+        """Each text's ids (4 bytes each, little-endian) and the text decoded from them, with a space in front."""
+        # Words keep the spaces before them. A character that no text holds sets them apart, also from line feeds.
+        mark = next(c for c in map(chr, range(1, 0xD800)) if c not in f"\n{SPACE}" and not any(c in t for t in texts))
+        texts = [self.library.normalize(t).replace(SPACE, mark + SPACE).replace(SPACE + mark, SPACE)
+                 .replace("\n", f"{mark}\n{mark}") for t in texts]
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), mark)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        # Words differ most by closing marks, which no piece joins to a letter or digit.
+        cut = pc.extract_regex(words, self.stem_and_marks)
+        found = pc.is_valid(cut)
+        stems, marks = (pc.if_else(found, pc.struct_field(cut, name), other) for name, other in (("stem", words), ("marks", "")))
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        line_feed = self.number("\n")
+        numbers, bounds = self.cut([p.replace("\n", "") for p in parts.dictionary.to_pylist()])
+        out = []
+        for i in (0, 1):
+            contents = pa.array([np.array(c[0], "<u4").tobytes() if i == 0 else c[1] for c in self.contents], pa.large_binary())
+            made = grouped(contents, numbers, bounds)
+            made = pc.if_else(pc.equal(parts.dictionary, "\n"), contents[line_feed], made).take(parts.indices)
+            whole = pc.binary_join_element_wise(made[:len(words)], made[len(words):], pa.scalar(b"", pa.large_binary()))
+            out.append(laid_out(whole, coded.indices.to_numpy(), split.offsets.to_numpy()))
+        return out[0], out[1]
+
+
+def grouped(parts: pa.Array, order: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ``parts`` (long binary) that ``order`` names, joined from each bound to the next."""
+    joined = parts.take(pa.array(order))
+    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(joined)))]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends[bounds]), joined.buffers()[2]])
 
 
 @lru_cache(maxsize=2)
-def worker_memory(path: str) -> tuple[PrefixEncoder, WordMemory]:
-    """One encoder per worker process, with its words' ids (4 bytes each) and decoded texts."""
-    encoder = PrefixEncoder(path)
-    text = encoder.texts.__getitem__
-    number = {i: np.uint32(i).tobytes() for i in encoder.texts}.__getitem__
-
-    def encode(words: set[str]) -> dict[str, tuple[bytes, bytes]]:
-        return {w: (b"".join(map(number, ids)), b"".join(map(text, ids))) for w, ids in encoder.encode_words(words).items()}
-
-    parts = WordMemory(encode)
-
-    def compute(words: set[str]) -> dict[str, tuple[bytes, bytes]]:
-        cut = {w: encoder.stem_and_marks(w) for w in words}
-        known = parts.look_up({p for pair in cut.values() for p in pair})
-        return {w: (known[stem][0] + known[marks][0], known[stem][1] + known[marks][1]) if marks else known[stem]
-                for w, (stem, marks) in cut.items()}
-
-    return encoder, WordMemory(compute)
+def worker_encoder(path: str) -> PrefixEncoder:
+    """One encoder per worker process."""
+    return PrefixEncoder(path)
 
 
 def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,17 +187,11 @@ def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id",
                            T.StructField("decoded_sha256", T.StringType(), False)])
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
-        encoder, memory = worker_memory(model_file)
+        encoder = worker_encoder(model_file)
         begin, end = (np.array([i], "<u4").tobytes() for i in (encoder.library.bos_id(), encoder.library.eos_id()))
-        split = [WORD_WITH_SPACES.findall(encoder.library.normalize(t.decode())) for t in texts]
-        known = memory.look_up(set().union(*split))
-        counts, ids, decoded = [], [], []
-        for words in split:
-            found = [known[w] for w in words]
-            numbers = b"".join([begin, *(f[0] for f in found), end])
-            counts.append(len(numbers) // 4)
-            ids.append(sha256(numbers).hexdigest())
-            decoded.append(sha256(b"".join([f[1] for f in found]).removeprefix(b" ")).hexdigest())
-        return [pa.array(counts, pa.int64()), pa.array(ids), pa.array(decoded)]
-
-    return map_texts(docs, text_col, [id_col], fields, compute)
+        ids, decoded = encoder.encode_texts([t.decode() for t in texts])
+        return [pa.array([len(i) // 4 + 2 for i in ids], pa.int64()),
+                pa.array([sha256(b"".join((begin, i, end))).hexdigest() for i in ids]),
+                pa.array([sha256(t[1:]).hexdigest() for t in decoded])]
+
+    return map_texts(docs, text_col, [id_col], fields, compute, SLICE_BYTES)

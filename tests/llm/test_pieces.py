@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from clickweave.llm.bpe import WordMemory
-from clickweave.llm.pieces import WORD_WITH_SPACES, PrefixEncoder, encode_and_decode
+from clickweave.llm.pieces import PrefixEncoder, encode_and_decode
 
 
 @pytest.fixture(scope="session")
@@ -21,12 +21,10 @@ def test_prefix_table_gives_the_library_s_pieces(model):
     encoder = PrefixEncoder(model)
     dice = random.Random(5)
     texts = ["".join(dice.choices("aab bcdethe in  g.,'\"é\n\t_²1中文▁ﬁ①😀", k=dice.randint(0, 30))) for _ in range(3000)]
-    for text in [*texts, "x" * 20_000, " " * 3000, "中" * 5000, "<s> </s> <0x41>"]:
-        words = WORD_WITH_SPACES.findall(encoder.library.normalize(text))
-        known = encoder.encode_words(set(words))
-        ids = [i for w in words for i in known[w]]
-        assert ids == encoder.library.encode(text)
-        assert encoder.decode(ids).decode() == encoder.library.decode(ids)
+    texts += ["x" * 20_000, " " * 3000, "中" * 5000, "<s> </s> <0x41>", "", "\n", "\x01\x02"]
+    for text, ids, decoded in zip(texts, *encoder.encode_texts(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == (expected := encoder.library.encode(text)), text
+        assert bytes(decoded[1:]).decode() == encoder.library.decode(expected), text
 
 
 def test_whole_documents_round_trip(odd_docs, model):
