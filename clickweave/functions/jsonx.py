@@ -15,7 +15,9 @@ def is_json_object(c: Column) -> Column:
     """True when the text is one complete JSON object; false otherwise,
     including for null, empty, truncated and non-object JSON text, and for an
     object with more text after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1
+    # Text after the object breaks the array, or closes it early and then breaks the outer object.
+    alone = ((F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"_":'), c, F.lit("}"))).isNotNull())
     # The parser also takes strings in single quotes, which JSON does not have.
     quoted = F.when(F.contains(c, F.lit("'")), F.contains(F.regexp_replace(c, STRING, ""), F.lit("'"))).otherwise(False)
     return F.coalesce(F.json_object_keys(c).isNotNull() & alone & ~quoted, F.lit(False))

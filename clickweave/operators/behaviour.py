@@ -41,7 +41,7 @@ def visitor_retention(views: DataFrame) -> DataFrame:
     each day's new visitors appear on each later day. Days that are no real
     dates are ignored."""
     day = day_of_hour(F.col("hour"))
-    date = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.to_date(parse_utc(F.concat(day, F.lit(" 12")), "yyyy-MM-dd HH")))
+    date = F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}\z"), day.try_cast("date"))
     seen = views.select("user_id", date.alias("day")).where("day IS NOT NULL").dropDuplicates()
     first = seen.withColumn("first", F.min("day").over(Window.partitionBy("user_id")))
     counts = (first.groupBy("first", F.date_diff("day", "first").alias("days_later"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import digits_of, parse_utc, wall_clock
-from clickweave.operators.common import apply_on_error, distinct_hashed, first_error
+from clickweave.operators.common import apply_on_error, distinct_hashed, first_error, keep_where
 
 CLICK_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 COURSE_PREFIX = "/class"
@@ -71,6 +71,21 @@ def course_clicks(values: DataFrame, prefix: str = COURSE_PREFIX, on_error: str
                           on_error=on_error, raw=value, what="click message")
 
 
+def course_visits(values: DataFrame, value: str = "value") -> DataFrame:
+    """``values`` with ``kind``, ``ip``, ``course_id`` and ``time`` (a timestamp) of the clicks on the way to a
+    course: ``list`` for the course list, ``view`` for a course page, ``start`` for ``/learn/ID``."""
+    parsed = parse_course_clicks(values, value=value)
+    path = F.get(split_keep(F.col("request"), " "), 1)
+    stamp = parse_utc(F.col("click_time"), CLICK_TIME_PATTERN)
+    learned = int_or_null(F.regexp_extract(path, r"^/learn/([0-9]+)\z", 1), "int")
+    kind = (F.when(F.col("error").isNull(), "view").when(path == "/course/list", "list")
+            .when(path.rlike(r"^/learn/[0-9]+\z"), "start"))
+    known = F.when(F.col("field_error").isNull() & stamp.isNotNull(), kind)
+    return (keep_where(parsed.withColumns({"kind": known, "stamp": stamp, "learned": learned}), F.col("kind").isNotNull())
+            .select(*values.columns, "kind", "ip", F.when(F.col("kind") == "start", F.col("learned"))
+                    .when(F.col("kind") == "view", F.col("course_id")).alias("course_id"), F.col("stamp").alias("time")))
+
+
 def daily_course_clicks(clicks: DataFrame) -> DataFrame:
     """``day_course, click_count`` keyed ``yyyyMMdd_courseid``; a late click
     counts toward the day of its own time."""

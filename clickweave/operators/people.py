@@ -77,6 +77,21 @@ def upsert_documents(base: DataFrame | None, changes: DataFrame, id_col: str = "
             .select(id_col, *[F.col("_newest")[c].alias(c) for c in order + tuple(columns)]))
 
 
+def document_history(documents: DataFrame) -> DataFrame:
+    """``id, version, name, age, country, valid_from, valid_to`` of every version that was ever current.
+
+    A version counts from its first message on, until a greater one arrives; one that arrives with or after a
+    greater version never counts. Its fields are those of its latest message (``timestamp``, then ``offset``).
+    """
+    versions = (documents.where("id IS NOT NULL AND version IS NOT NULL").groupBy("id", "version")
+                .agg(F.min("timestamp").alias("valid_from"),
+                     F.max(F.struct("timestamp", "offset", "name", "age", "country")).alias("newest")))
+    greater = Window.partitionBy("id").orderBy(F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+    return (versions.withColumn("valid_to", F.min("valid_from").over(greater))
+            .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to")))
+            .select("id", "version", "newest.name", "newest.age", "newest.country", "valid_from", "valid_to"))
+
+
 def documents_named(collection: DataFrame, name: str) -> DataFrame:
     """Documents whose name equals ``name`` exactly."""
     return collection.where(F.col("name") == name)

@@ -182,6 +182,40 @@ def alert_episodes(readings: DataFrame, min_temp: int = 10, min_signal: int = 15
         "ended_at", "readings", "max_temp")
 
 
+def logged_alerts(lines: DataFrame, min_temp: int = 10, min_signal: int = 15, value: str = "value") -> DataFrame:
+    """``partition, offset, device_id, alerted_at, temp`` of the gateway log lines whose reading is an
+    alert of a known device at a known time; copies of a line count once."""
+    text = F.regexp_extract(F.col(value), r"(?s)\{.*\}", 0)
+    reading = F.when(is_json_object(text), F.from_json(text, "device_id long, temp long, signal long, timestamp long"))
+    return (lines.select("partition", "offset", reading.alias("r")).select("partition", "offset", "r.*")
+            .where((F.col("temp") > min_temp) & (F.col("signal") > min_signal))
+            .where("device_id IS NOT NULL AND timestamp IS NOT NULL").dropDuplicates(["partition", "offset"])
+            .select("partition", "offset", "device_id", F.timestamp_seconds("timestamp").alias("alerted_at"), "temp"))
+
+
+def with_last_reading(alerts: DataFrame, readings: DataFrame) -> DataFrame:
+    """``alerts`` with ``last_id, last_at, last_temp`` of the device's latest reading up to the alert (the
+    greatest id of several); nulls where there is none.
+
+    Readings and alerts are put in order within each hour of a device. What an hour starts with comes
+    from one row per earlier hour, so no device's history is ever sorted as a whole.
+    """
+    hour = F.floor(F.unix_seconds("at") / 3600).alias("hour")
+    known = (readings.where("device_id IS NOT NULL AND timestamp IS NOT NULL").dropDuplicates(["id"])
+             .select("device_id", F.col("timestamp").alias("at"), F.struct(F.col("timestamp").alias("at"), "id", "temp").alias("reading")))
+    asked = alerts.select("device_id", F.col("alerted_at").alias("at"), F.struct(*alerts.columns).alias("alert"))
+    both = known.unionByName(asked, allowMissingColumns=True).select("*", hour)
+    within = (Window.partitionBy("device_id", "hour").orderBy("at", F.col("alert").isNotNull(), "reading.id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = Window.partitionBy("device_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("device_id", "hour").agg(F.max("reading").alias("newest"))
+               .select("device_id", "hour", F.last("newest", ignorenulls=True).over(before).alias("carried")))
+    found = both.withColumn("near", F.last("reading", ignorenulls=True).over(within)).where("alert IS NOT NULL")
+    last = F.coalesce("near", "carried")
+    return found.join(carried, ["device_id", "hour"]).select(
+        "alert.*", last["id"].alias("last_id"), last["at"].alias("last_at"), last["temp"].alias("last_temp"))
+
+
 def gateway_health(lines: DataFrame, min_temp: int = 10, min_signal: int = 15, value: str = "value") -> DataFrame:
     """``gateway, day, lines, warnings, readings, alerts, max_temp`` of gateway log
     lines; lines without a real time and a gateway are ignored."""

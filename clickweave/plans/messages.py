@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clickweave.operators import audience as A
 from clickweave.operators import behaviour as B
 from clickweave.operators import cells as C
 from clickweave.operators import clicks as K
@@ -14,6 +15,7 @@ from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.common import rejected
 from clickweave.operators.offsets import consumer_backlog as backlog
+from clickweave.operators.search import build_index, search_index
 from clickweave.session import scratch_path
 from clickweave.sinks.files import save_table, write_documents, write_messages, write_partitioned
 from clickweave.sources.files import read_table
@@ -105,6 +107,33 @@ def daily_visitors_approx(spark: SparkSession, tables: str) -> DataFrame:
     return K.daily_visitors_approx(_pageviews(spark, tables))
 
 
+def update_visitor_summaries(spark: SparkSession, views: DataFrame, stored: str | None = None) -> str:
+    """Merge the visitors of ``views`` into the daily summaries at ``stored`` (if any) and return where
+    the merged ones are. Beacons that were merged before change nothing."""
+    target = scratch_path(spark, "visitor_summaries")
+    sketches = A.day_sketches(views)
+    if stored:
+        sketches = A.merge_sketches(spark.read.schema("day string, visitors binary").parquet(stored), sketches)
+    sketches.write.parquet(target)
+    return target
+
+
+def active_visitors_approx(spark: SparkSession, tables: str, spans: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Estimated distinct visitors in the 1, 7 and 30 days up to each day, from stored daily summaries."""
+    stored = update_visitor_summaries(spark, _pageviews(spark, tables))
+    return A.active_visitors(spark.read.schema("day string, visitors binary").parquet(stored), spans)
+
+
+def course_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """How far visitors get from the course list over a course page to learning."""
+    return A.course_funnel(K.course_visits(_topic(spark, tables, "course_clicks")))
+
+
+def course_bundles(spark: SparkSession, tables: str, min_share: float = 0.1) -> DataFrame:
+    """Sets of courses that many visitors look at together."""
+    return A.course_bundles(_course_clicks(spark, tables), min_share)
+
+
 def related_courses(spark: SparkSession, tables: str) -> DataFrame:
     """The five courses with the most similar audience to each course."""
     return B.related_courses(_course_clicks(spark, tables))
@@ -154,6 +183,11 @@ def people_latest_versions(spark: SparkSession, tables: str, stored: str | None
     return spark.read.parquet(_latest_collection(spark, tables, stored)).select(*P.DOCUMENT_COLUMNS)
 
 
+def people_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each person document with the time span in which it was current."""
+    return P.document_history(_person_docs(spark, tables, "timestamp", "offset"))
+
+
 def merge_into_collection(spark: SparkSession, collection: str, changes: DataFrame) -> DataFrame:
     """Merge ``changes`` into the documents stored at ``collection`` and return every
     document with what happened to it.
@@ -257,6 +291,12 @@ def device_alert_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return R.alert_episodes(R.device_readings(_devices(spark, tables)))
 
 
+def alerts_with_last_reading(spark: SparkSession, tables: str) -> DataFrame:
+    """Each alert in the gateway log with the device's last stored reading before it."""
+    lines = _topic(spark, tables, "device_log", "partition", "offset")
+    return R.with_last_reading(R.logged_alerts(lines), R.device_readings(_devices(spark, tables)))
+
+
 def device_json_paths(spark: SparkSession, tables: str) -> DataFrame:
     """Three device fields as text, without a schema."""
     return R.json_paths(_devices(spark, tables), "device",
@@ -423,3 +463,12 @@ def cells_put(spark: SparkSession, tables: str) -> DataFrame:
     write_documents(cells, store)
     return spark.read.schema("row_key string, family string, qualifier string, value string, "
                              "version bigint").parquet(store)
+
+
+# --------------------------------------------------------- conversations
+
+def conversation_search_ranked(spark: SparkSession, tables: str, query: str = "from this thing") -> DataFrame:
+    """The ten conversations that fit a text query best."""
+    index = scratch_path(spark, "conversation_index")
+    build_index(read_table(spark, tables, "conversations"), "conv_id", "text", index)
+    return search_index(spark, index, query).withColumnRenamed("id", "conv_id")

@@ -9,6 +9,7 @@ from clickweave.plans.access import read_clean
 from clickweave.session import scratch_path
 from clickweave.sources.files import read_table, table_path
 from clickweave.streaming import jobs as J
+from clickweave.streaming import visits as V
 
 
 def _paths(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -154,3 +155,24 @@ def gateway_health_stream(spark: SparkSession, tables: str) -> DataFrame:
     out, ckpt = _paths(spark, "gateway_health")
     J.gateway_health(spark, _source(tables), out, ckpt)
     return J.read_gateway_health(spark, out)
+
+
+def messages_without_retries_stream(spark: SparkSession, tables: str, delay: int = 60) -> DataFrame:
+    """All messages but the retries of their producers."""
+    out, ckpt = _paths(spark, "messages_once")
+    V.messages_without_retries(spark, _source(tables), out, ckpt, delay)
+    return spark.read.schema(V.MESSAGE_ROWS + ", batch_id bigint").parquet(f"{out}/messages").drop("batch_id")
+
+
+def course_starts_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Starts of courses with the visit of the course's page that led to them."""
+    out, ckpt = _paths(spark, "course_starts")
+    V.course_starts(spark, _source(tables), out, ckpt)
+    return V.read_course_starts(spark, out)
+
+
+def heavy_clients_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Client addresses with an outsize share of a day's requests."""
+    out, ckpt = _paths(spark, "heavy_clients")
+    V.heavy_clients(spark, table_path(tables, "access_log"), out, ckpt)
+    return V.read_heavy_clients(spark, out)

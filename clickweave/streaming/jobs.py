@@ -81,7 +81,9 @@ def newest_rows(spark: SparkSession, target: str, schema: str, last: int | None
         deltas = deltas.where(F.col("batch_id") <= last)
     if path_exists(spark, f"{target}/base"):
         base = spark.read.schema(schema + ", through bigint").parquet(f"{target}/base")
-        through = base.agg(F.max("through")).collect()[0][0]
+        # Files of a base appear one by one; the marker comes last.
+        versions = sorted((r.through for r in base.select("through").distinct().collect()), reverse=True)
+        through = next((v for v in versions if path_exists(spark, f"{target}/base/through={v}/_SUCCESS")), None)
         if through is not None:
             return deltas.where(F.col("batch_id") > through).drop("batch_id").unionByName(
                 base.where(F.col("through") == through).drop("through"))

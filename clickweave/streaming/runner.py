@@ -27,6 +27,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def run_until_read(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Without an ``interval``, process everything available and return the ended query
+    (errors are raised); otherwise return the query that runs on."""
+    query = start(writer, checkpoint, available_now=interval is None, interval=interval)
+    if interval is None:
+        query.awaitTermination()
+    return query
+
+
 def for_each_batch(stream: DataFrame, handler, mode: str = "append") -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``handler``."""
     return stream.writeStream.outputMode(mode).foreachBatch(handler)
