@@ -29,9 +29,11 @@ from tokenizers import Tokenizer
 from clickweave.llm.common import map_texts
 
 # What a worker remembers of words and their tokens: two generations of about this many bytes.
-REMEMBERED_BYTES = 128 << 20
+REMEMBERED_BYTES = 64 << 20
 # What a remembered word takes, and what each of its bytes or characters adds with the tokens made of it.
 ENTRY_BYTES, TOKEN_BYTES = 250, 12
+# Text encoded together, which needs about a hundred times as much memory.
+SLICE_BYTES = 2 << 20
 # Room for a token id in a key that holds a pair of them.
 ID_BITS = 24
 # How the vocabulary's split pattern cuts words of printable ASCII characters.
@@ -208,7 +210,9 @@ def joined(found: list[tuple[int, bytes, bytes]]) -> tuple[int, bytes, bytes]:
 
 @lru_cache(maxsize=2)
 def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
-    """One encoder per worker process, with its words' ids and decoded tokens as text."""
+    """One encoder per worker process, with the ids and decoded tokens of pieces as text.
+
+    Words share most of their pieces: "end", "end." and "end," need one encoding of "end"."""
     encoder = PairIndexEncoder(path)
     number = {i: b"%d " % i for i in encoder.tokens}.__getitem__
     text = {i: encoder.decode([i]).encode() + b" " for i in encoder.tokens}.__getitem__
@@ -216,16 +220,7 @@ def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
     def rendered(ids: list[int]) -> tuple[int, bytes, bytes]:
         return len(ids), b"".join(map(number, ids)), b"".join(map(text, ids))
 
-    # Words share most of their pieces: "end", "end." and "end," need one encoding of "end".
-    pieces = WordMemory(lambda missing: {p: rendered(ids) for p, ids in encoder.encode_pieces(missing).items()})
-
-    def compute(words: set[bytes]) -> dict[bytes, tuple[int, bytes, bytes]]:
-        cut = encoder.cut_words(w.decode() for w in words)
-        known = pieces.look_up(set(chain.from_iterable(cut.values())))
-        return {word.encode(): known[parts[0]] if len(parts) == 1 else joined([known[p] for p in parts])
-                for word, parts in cut.items()}
-
-    return encoder, WordMemory(compute)
+    return encoder, WordMemory(lambda missing: {p: rendered(ids) for p, ids in encoder.encode_pieces(missing).items()})
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,12 +235,15 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
         words, order, bounds = distinct_words(texts)
-        words = words.cast(pa.large_binary()).to_pylist()
-        known = worker_memory(tokenizer_file)[1].look_up(set(words))
-        counts, *parts = zip(*(known[w] for w in words), strict=True) if words else ((), (), ())
+        encoder, memory = worker_memory(tokenizer_file)
+        words = words.to_pylist()
+        cut = encoder.cut_words(words)
+        known = memory.look_up(set(chain.from_iterable(cut.values())))
+        values = (known[cut[w][0]] if len(cut[w]) == 1 else joined([known[p] for p in cut[w]]) for w in words)
+        counts, *parts = zip(*values, strict=True) if words else ((), (), ())
         tokens = np.cumsum([0, *np.array(counts, np.int64)[order]])[bounds]
         # Every token ends with a space, which the last one of a text loses.
         ids, decoded = ([sha256(t[:-1]).hexdigest() for t in laid_out(pa.array(p, pa.large_binary()), order, bounds)] for p in parts)
         return [pa.array(np.diff(tokens)), pa.array(ids), pa.array(decoded)]
 
-    return map_texts(docs, text_col, [id_col], fields, compute)
+    return map_texts(docs, text_col, [id_col], fields, compute, SLICE_BYTES)
