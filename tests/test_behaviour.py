@@ -4,6 +4,7 @@ gateway health and collection merges."""
 import duckdb
 import pytest
 
+from clickweave.operators.behaviour import visitor_retention
 from clickweave.operators import behaviour, records
 from clickweave.plans import access, behaviour_sql, messages, models, streams
 from clickweave.streaming import jobs
@@ -86,3 +87,13 @@ def test_evaluation_accounts_for_every_labelled_row(spark, tables):
         own = [r for r in rows if r["species"] == species]
         assert sum(r["rows"] for r in own) == own[0]["species_rows"] > 0
     assert sum(r["rows"] for r in rows if r["species"] == r["predicted_label"]) >= 0.9 * sum(r["rows"] for r in rows)
+
+
+def test_first_days_do_not_depend_on_the_session_zone(spark):
+    views = spark.createDataFrame([("2026-03-01-10", "u"), ("2026-02-30-10", "u")], "hour string, user_id string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert [r.first_day for r in visitor_retention(views).collect()] == ["2026-03-01"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -19,7 +19,7 @@ def results(spark, values, expression):
 
 def test_only_one_complete_json_object_passes(spark):
     good = ['{"id":1}', '{"a":"it\'s {\\"x\\"}"}', ' {"a":{"b":[1,2]}} ', "{}"]
-    bad = ['{"id":1} junk', '{"id":3}{"id":4}', '{"id":3},{"id":4}', "{'id':1}", '{"id":', "[1]", "", None]
+    bad = ['{"id":1} junk', '{"id":3}{"id":4}', '{"id":3},{"id":4}', "{'id':1}", '{"id":1}] junk', '{"id":1}],[2', '{"id":1}} x', '{"id":1},', '{"id":', "[1]", "", None]
     assert results(spark, good + bad, is_json_object(F.col("value"))) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
 
 
