@@ -82,17 +82,18 @@ def with_shares(urls: DataFrame, suffixes: DataFrame, sections: DataFrame) -> Da
 
 def train_url_model(labelled: DataFrame, training_urls: int = TRAINING_URLS, seed: int = 5) -> GBTClassificationModel | None:
     """Boosted trees that tell blocked (``label`` 1) from allowed (0) URLs; None if
-    only one of the two occurs. Fitted on about ``training_urls`` rows, chosen by hash."""
-    total, kinds = labelled.agg(F.count("*"), F.countDistinct("label")).first()
-    if kinds < 2:
+    only one of the two occurs. Fitted on about ``training_urls`` rows, chosen by hash: half of them of
+    each kind, or all where there are fewer, weighted by how many they stand for."""
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
-    share = min(1.0, training_urls / total)
+    share = F.when(F.col("label") == 1, min(1.0, training_urls / 2 / sizes[1.0])).otherwise(min(1.0, training_urls / 2 / sizes[0.0]))
     chosen = labelled.where(F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(1_000_000)) < share * 1_000_000)
     vectors = settled(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(chosen)
-                      .select("features", "label"), "url-vectors")
+                      .select("features", "label", (1 / share).alias("weight")), "url-vectors")
     if vectors.select("label").distinct().count() < 2:
         return None
-    return GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=seed, subsamplingRate=0.8,
+    return GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=seed, subsamplingRate=0.8,
                          cacheNodeIds=False).fit(vectors)
 
 

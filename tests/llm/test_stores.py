@@ -207,3 +207,13 @@ def test_urls_without_labels_are_allowed(spark):
     pages = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (2, "http://a.org/b", None)], "page_id long, url string, verdict string")
     assert [r.verdict for r in judge_urls(pages, {}).collect()] == ["allow"] * 3
     assert judge_urls(pages.limit(0), jobs.URL_RULES).count() == 0
+
+
+def test_a_few_blocked_urls_among_many_still_train_a_model(spark):
+    # Made-up URLs: three blocked ones among twenty thousand.
+    urls = spark.range(20_000).select(F.concat(F.lit("http://shop.com/"), F.col("id").cast("string")).alias("url"))
+    blocked = spark.createDataFrame([(f"http://example.com/en/{i}",) for i in range(3)], "url string")
+    host, path = url_parts(F.col("url"))
+    rows = lexical_features(urls.unionByName(blocked).select("url", host.alias("host"), path.alias("path")))
+    rows = rows.withColumns({n: F.lit(0.0) for n in ("suffix_blocked", "suffix_seen", "section_blocked", "section_seen")})
+    assert train_url_model(rows.withColumn("label", (F.col("host") == "example.com").cast("double")), 1000) is not None
