@@ -52,30 +52,59 @@ def visitor_retention(views: DataFrame) -> DataFrame:
                     (F.col("returned") / F.col("new_visitors")).alias("retention")))
 
 
-def related_courses(clicks: DataFrame, n: int = 5) -> DataFrame:
-    """``course_id, rank, related_id, shared, similarity``: the ``n`` courses whose
-    visitors overlap most with a course's own.
+def course_sets(clicks: DataFrame) -> DataFrame:
+    """``ip, courses``: the sorted distinct courses of each visitor."""
+    return (clicks.select("ip", "course_id").dropDuplicates()
+            .groupBy("ip").agg(F.sort_array(F.collect_set("course_id")).alias("courses")))
+
+
+def course_similarity(visitors: DataFrame) -> DataFrame:
+    """``course_id, related_id, shared, similarity`` of all courses with a common visitor,
+    each course with itself included: common visitors, and their share of the visitors of either.
 
     Visitors of the same set of courses are counted together before the set is
     turned into pairs, so the pairs grow with the sets, not with the visitors.
     """
-    visits = clicks.select("ip", "course_id").dropDuplicates()
-    sets = (visits.groupBy("ip").agg(F.sort_array(F.collect_set("course_id")).alias("courses"))
-            .groupBy("courses").agg(F.count("*").alias("visitors")))
+    sets = visitors.groupBy("courses").agg(F.count("*").alias("visitors"))
     pairs = (sets.select("courses", "visitors", F.explode("courses").alias("course_id"))
              .select("course_id", "visitors", F.explode("courses").alias("related_id"))
              .groupBy("course_id", "related_id").agg(F.sum("visitors").alias("shared")))
     # A course paired with itself counts all its visitors.
     own = pairs.where("course_id = related_id").select("course_id", F.col("shared").alias("own"))
     either = F.col("own") + F.col("theirs") - F.col("shared")
-    best = Window.partitionBy("course_id").orderBy(F.desc("similarity"), "related_id")
-    return (pairs.where("course_id <> related_id").join(own, "course_id")
+    return (pairs.join(own, "course_id")
             .join(own.select(F.col("course_id").alias("related_id"), F.col("own").alias("theirs")), "related_id")
-            .withColumn("similarity", F.col("shared") / either)
+            .select("course_id", "related_id", "shared", (F.col("shared") / either).alias("similarity")))
+
+
+def related_courses(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """``course_id, rank, related_id, shared, similarity``: the ``n`` courses whose
+    visitors overlap most with a course's own."""
+    best = Window.partitionBy("course_id").orderBy(F.desc("similarity"), "related_id")
+    return (course_similarity(course_sets(clicks)).where("course_id <> related_id")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("course_id", "rank", "related_id", "shared", "similarity"))
 
 
+def recommended_courses(clicks: DataFrame, n: int = 5) -> DataFrame:
+    """``ip, rank, course_id, score``: up to ``n`` courses that each visitor has not seen, by
+    the sum of their similarities to the courses that it has. Scores that agree to nine
+    decimals are ties and go to the lower ``course_id``.
+
+    Visitors of the same courses get the same recommendations, which are computed once.
+    """
+    visitors = course_sets(clicks)
+    keyed = visitors.withColumn("taste", F.sha2(F.array_join("courses", ","), 256))
+    tastes = keyed.groupBy("taste").agg(F.any_value("courses").alias("courses"))
+    # A course meets itself only where the visitor has seen it.
+    scores = (tastes.select("taste", F.explode("courses").alias("course_id")).join(course_similarity(visitors), "course_id")
+              .groupBy("taste", "related_id")
+              .agg(F.sum("similarity").alias("score"), F.max(F.col("course_id") == F.col("related_id")).alias("seen")))
+    best = Window.partitionBy("taste").orderBy(F.desc(F.round("score", 9)), "related_id")
+    top = scores.where("NOT seen").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return keyed.select("ip", "taste").join(top, "taste").select("ip", "rank", F.col("related_id").alias("course_id"), "score")
+
+
 def search_terms(clicks: DataFrame) -> DataFrame:
     """``term, course_id, clicks, share``: the courses that each search term in a
     referer leads to, and their shares of the term's clicks."""

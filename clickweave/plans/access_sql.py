@@ -134,6 +134,14 @@ SELECT day, cms_id, CAST(count(DISTINCT ip) AS DOUBLE) AS approx_ips FROM clean
 GROUP BY day, cms_id
 """
 
+# The three reports of every day as one table.
+DAILY_REPORTS_SQL = f"""
+SELECT 'views' AS report, day, CAST(NULL AS VARCHAR) AS city, cms_id, times AS value, CAST(NULL AS INTEGER) AS value_rank
+FROM ({DAILY_VIDEO_VIEWS_SQL})
+UNION ALL SELECT 'traffic', day, NULL, cms_id, traffics, NULL FROM ({DAILY_VIDEO_TRAFFIC_SQL})
+UNION ALL SELECT 'city_top', day, city, cms_id, times, times_rank FROM ({DAILY_CITY_TOP_VIDEOS_SQL})
+"""
+
 # The three reports of 2026-03-15 as one table.
 DAILY_REPORTS_20260315_SQL = f"""
 WITH clean AS ({CLEAN_ACCESS_ROWS_SQL}),

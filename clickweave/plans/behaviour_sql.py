@@ -74,3 +74,17 @@ sizes AS (SELECT first, count(*) AS n FROM firsts GROUP BY first)
 SELECT first::VARCHAR AS first_day, day - first AS days_later, n AS new_visitors, count(*) AS returned, count(*) / n AS retention
 FROM seen JOIN firsts USING (user_id) JOIN sizes USING (first) GROUP BY first, day, n
 """
+
+RECOMMENDED_COURSES_SQL = f"""
+WITH visits AS (SELECT DISTINCT ip, course_id FROM ({COURSE_CLICKS_SQL})),
+own AS (SELECT course_id, count(*) AS n FROM visits GROUP BY course_id),
+pairs AS (
+  SELECT a.course_id, b.course_id AS other, count(*) AS shared
+  FROM visits a JOIN visits b ON a.ip = b.ip AND a.course_id <> b.course_id GROUP BY ALL),
+scores AS (
+  SELECT v.ip, p.other AS course_id, sum(p.shared / (x.n + y.n - p.shared)) AS score
+  FROM visits v JOIN pairs p USING (course_id) JOIN own x USING (course_id) JOIN own y ON y.course_id = p.other
+  GROUP BY v.ip, p.other)
+SELECT ip, row_number() OVER (PARTITION BY ip ORDER BY round(score, 9) DESC, course_id)::INTEGER AS rank, course_id, score
+FROM scores ANTI JOIN visits USING (ip, course_id) QUALIFY rank <= 5
+"""

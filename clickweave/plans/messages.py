@@ -139,6 +139,23 @@ def related_courses(spark: SparkSession, tables: str) -> DataFrame:
     return B.related_courses(_course_clicks(spark, tables))
 
 
+def store_recommendations(clicks: DataFrame, target: str) -> None:
+    """Store up to five courses for each visitor, ordered by ``ip`` so that a lookup reads little."""
+    B.recommended_courses(clicks).orderBy("ip", "rank").write.mode("overwrite").parquet(target)
+
+
+def recommendations_for(spark: SparkSession, target: str, ip: str) -> DataFrame:
+    """The stored recommendations of one visitor."""
+    return spark.read.parquet(target).where(F.col("ip") == ip)
+
+
+def courses_for_visitors(spark: SparkSession, tables: str) -> DataFrame:
+    """Courses that each visitor may want to look at next."""
+    target = scratch_path(spark, "recommended_courses")
+    store_recommendations(_course_clicks(spark, tables), target)
+    return spark.read.parquet(target)
+
+
 def search_terms_to_courses(spark: SparkSession, tables: str) -> DataFrame:
     """Which courses each search term leads to."""
     return B.search_terms(_course_clicks(spark, tables))

@@ -3,6 +3,9 @@ scoring of stored and streamed measurements."""
 
 from __future__ import annotations
 
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,6 +50,44 @@ def flower_train_model(spark: SparkSession, tables: str) -> DataFrame:
                               scratch_path(spark, "flower_model"))
 
 
+def select_flower_model(spark: SparkSession, rows: DataFrame, model_path: str, depths: tuple[int, ...] = (1, 3, 5, 8),
+                        seed: int = M.DEFAULT_SEED, parts: int = 5, at_once: int = 4) -> DataFrame:
+    """Find the depth at which species trees name unseen flowers best, train such a tree on all
+    valid ``rows`` (CSV lines) and save it with its species order.
+
+    The lines are divided into ``parts`` by a seeded hash, copies of a line together; each
+    part is named by trees that learned from the others. Returns ``max_depth, rows,
+    accuracy, chosen``. ``at_once`` trees are trained at a time.
+    """
+    part = F.pmod(F.xxhash64(F.lit(seed), "value"), F.lit(parts)).cast("int")
+    # A fixed order of the rows, since the trees choose their thresholds from samples of them.
+    flowers = (M.parse_labelled_rows(rows).withColumn("part", part)
+               .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "value").sortWithinPartitions("value").persist())
+    try:
+        indexer = M.fit_label_indexer(flowers)
+
+        def named(trial: tuple[int, int]) -> DataFrame:
+            depth, part = trial
+            model = M.decision_tree_pipeline(indexer, max_depth=depth, seed=seed).fit(flowers.where(F.col("part") != part))
+            right = (F.col("species") == F.col("predicted_label")).cast("double")
+            return model.transform(flowers.where(F.col("part") == part)).select(F.lit(depth).alias("max_depth"), right.alias("right"))
+
+        with ThreadPool(at_once) as pool:
+            judged = reduce(DataFrame.unionByName, pool.map(named, [(d, p) for d in depths for p in range(parts)]))
+        found = judged.groupBy("max_depth").agg(F.count("*").alias("rows"), F.avg("right").alias("accuracy")).collect()
+        best = min(found, key=lambda row: (-row.accuracy, row.max_depth)).max_depth
+        M.save_model(M.decision_tree_pipeline(indexer, max_depth=best, seed=seed).fit(flowers), model_path)
+    finally:
+        flowers.unpersist()
+    return spark.createDataFrame([(r.max_depth, r.rows, r.accuracy, r.max_depth == best) for r in found],
+                                 "max_depth int, rows bigint, accuracy double, chosen boolean")
+
+
+def flower_model_selection(spark: SparkSession, tables: str) -> DataFrame:
+    """How well species trees of several depths name unseen flowers; the best one is saved."""
+    return select_flower_model(spark, read_table(spark, tables, "flower_train"), scratch_path(spark, "flower_model"))
+
+
 def flower_label_index(spark: SparkSession, tables: str) -> DataFrame:
     """Species and their index, most frequent first."""
     return M.label_index(_flowers(spark, tables))

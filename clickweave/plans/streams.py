@@ -9,6 +9,7 @@ from clickweave.plans.access import read_clean
 from clickweave.session import scratch_path
 from clickweave.sources.files import read_table, table_path
 from clickweave.streaming import jobs as J
+from clickweave.streaming import reports as R
 from clickweave.streaming import visits as V
 
 
@@ -29,6 +30,13 @@ def access_log_clean_stream(spark: SparkSession, tables: str) -> DataFrame:
     return read_clean(spark, out)
 
 
+def log_to_reports_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """The daily video reports, kept current from raw log files."""
+    out, ckpt = _paths(spark, "log_reports")
+    R.log_to_reports(spark, table_path(tables, "access_log"), table_path(tables, "ip_ranges"), out, ckpt)
+    return R.read_log_reports(spark, out)
+
+
 def course_click_counters_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Lasting per-day course click counters fed by the click stream."""
     out, ckpt = _paths(spark, "course_click_counters")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +97,22 @@ def overwrite_batch(df: DataFrame, table: str, batch_id: int, codec: str = "zstd
                       str(batch_id), codec=codec)
 
 
+def replace_touched(df: DataFrame, table: str, by: list[str], codec: str = "zstd") -> None:
+    """Replace those partitions of ``table`` that ``df`` has rows of; the others stay."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", codec)
+     .partitionBy(*by).parquet(table))
+
+
+def batches_in(table: str) -> Callable[[DataFrame, int], None]:
+    """A stream's store that keeps each batch in its own partition of ``table``."""
+    return lambda rows, batch_id: overwrite_batch(rows, table, batch_id)
+
+
+def latest_in(table: str) -> Callable[[DataFrame, int], None]:
+    """A stream's store that keeps the latest result only, for queries that give their complete result each time."""
+    return lambda rows, batch_id: rows.write.mode("overwrite").parquet(table)
+
+
 def delete_where_jdbc(spark, url: str, table: str, column: str, value: str,
                       properties: dict[str, str] | None = None, quote: str = '"') -> int:
     """Delete the rows of a relational table whose ``column`` equals

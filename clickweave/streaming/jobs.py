@@ -6,6 +6,11 @@ keep lasting counters never increment in place: each micro-batch rewrites
 its own ``batch_id`` partition of a delta table (so a replayed batch
 replaces, not adds) and readers sum the deltas. One output location belongs
 to one checkpoint, since batch ids restart with a new checkpoint.
+
+Without an ``interval`` a job returns its ended query once everything available is
+processed; with one it returns the query that runs on. A ``store`` receives each batch's
+rows and id in place of the Parquet output. Spark may hand it a batch again after a
+failure, so it must replace what it holds of a repeated id.
 """
 
 from __future__ import annotations
@@ -24,28 +29,30 @@ from clickweave.operators import records as R
 from clickweave.operators import words as W
 from clickweave.operators.access import clean_access_log
 from clickweave.operators.common import broadcast_if_small
-from clickweave.sinks.files import overwrite_batch
+from clickweave.sinks.files import batches_in, latest_in, overwrite_batch
 from clickweave.sources.files import path_exists, stream_files
 from clickweave.sources.messages import read_message_stream, topic_values
-from clickweave.streaming.runner import for_each_batch, run_available, start
+from clickweave.streaming.runner import Store, for_each_batch, run_until_read
+from clickweave.streaming.state import earlier_state, leave_state
 
 ENVELOPE = ("topic", "partition", "offset")
 TRAFFIC_COLUMNS = ["kind", "metric_key", "member", "n"]
 
 
-def _file_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               mode: str = "append") -> None:
-    writer = stream.writeStream.outputMode(mode).format("parquet").option("path", path)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    run_available(writer, checkpoint)
+def _append(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
+            interval: str | None = None, store: Store | None = None) -> StreamingQuery:
+    """Append the stream's rows to the table at ``path``, or hand them to ``store``."""
+    if store:
+        return run_until_read(for_each_batch(stream, store), checkpoint, interval)
+    writer = stream.writeStream.outputMode("append").format("parquet").option("path", path)
+    return run_until_read(writer.partitionBy(*partition_by) if partition_by else writer, checkpoint, interval)
 
 
 # ------------------------------------------------------------ access log
 
 def clean_access_stream(spark: SparkSession, log_folder: str, ranges_path: str, output: str,
                         checkpoint: str, max_files_per_trigger: int | None = None,
-                        zone: str = "UTC") -> None:
+                        zone: str = "UTC", interval: str | None = None, store: Store | None = None) -> StreamingQuery:
     """Clean log files as they arrive in ``log_folder`` (Parquet files of
     ``value`` lines) and append the rows to the day-partitioned table at
     ``output``. The file sink's commit log and the checkpoint make a restart
@@ -53,23 +60,25 @@ def clean_access_stream(spark: SparkSession, log_folder: str, ranges_path: str,
     lines = stream_files(spark, log_folder, "value string",
                          max_files_per_trigger=max_files_per_trigger)
     clean = clean_access_log(lines, spark.read.parquet(ranges_path), zone=zone)
-    _file_sink(clean, output, checkpoint, partition_by=["day"])
+    return _append(clean, output, checkpoint, partition_by=["day"], interval=interval, store=store)
 
 
 # ---------------------------------------------------------------- clicks
 
 def course_click_counters(spark: SparkSession, source: str, target: str, checkpoint: str,
                           max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                          options: dict[str, str] | None = None, interval: str | None = None,
+                          store: Store | None = None) -> StreamingQuery:
     """Keep per-day course click counters current from the click topic.
     Each batch writes its own ``daily_course_clicks`` deltas."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     clicks = K.course_clicks(topic_values(stream, "course_clicks"))
+    keep = store or batches_in(f"{target}/deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(K.daily_course_clicks(batch), f"{target}/deltas", batch_id)
+        keep(K.daily_course_clicks(batch), batch_id)
 
-    run_available(for_each_batch(clicks, handle), checkpoint)
+    return run_until_read(for_each_batch(clicks, handle), checkpoint, interval)
 
 
 def newest_rows(spark: SparkSession, target: str, schema: str, last: int | None = None) -> DataFrame:
@@ -116,13 +125,15 @@ def compact_course_click_counters(spark: SparkSession, target: str) -> int | Non
 
 def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint: str,
                      max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                     options: dict[str, str] | None = None, interval: str | None = None,
+                     store: Store | None = None) -> StreamingQuery:
     """Keep hourly page views, site-hour page views and daily visitor sets
     current. Each batch writes one delta partition holding its counts, its
     visitor members and its end offsets, so the three metrics and the read
     position commit together."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     beacons = topic_values(stream, "pageviews", *ENVELOPE)
+    keep = store or batches_in(f"{target}/deltas")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -142,12 +153,11 @@ def traffic_counters(spark: SparkSession, source: str, target: str, checkpoint:
                 F.lit("offset").alias("kind"),
                 F.concat_ws("/", "topic", F.col("partition").cast("string")).alias("metric_key"),
                 F.lit(None).cast("string").alias("member"), F.col("until_offset").alias("n"))
-            overwrite_batch(pv.unionByName(site_pv).unionByName(members).unionByName(ends),
-                            f"{target}/deltas", batch_id)
+            keep(pv.unionByName(site_pv).unionByName(members).unionByName(ends), batch_id)
         finally:
             batch.unpersist()
 
-    run_available(for_each_batch(beacons, handle), checkpoint)
+    return run_until_read(for_each_batch(beacons, handle), checkpoint, interval)
 
 
 TRAFFIC_ROW_SCHEMA = "kind string, metric_key string, member string, n bigint"
@@ -199,12 +209,13 @@ def compact_traffic_counters(spark: SparkSession, target: str) -> int | None:
 
 def route_clicks(spark: SparkSession, source: str, target: str, checkpoint: str,
                  fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                 options: dict[str, str] | None = None, interval: str | None = None,
+                 store: Store | None = None) -> StreamingQuery:
     """Route click records by status into one sub-collection per route, in
     one pass over the stream."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     routed = K.route_clicks_by_status(topic_values(stream, "course_clicks"))
-    _file_sink(routed, target, checkpoint, partition_by=["route"])
+    return _append(routed, target, checkpoint, partition_by=["route"], interval=interval, store=store)
 
 
 # ---------------------------------------------------------------- people
@@ -212,82 +223,88 @@ def route_clicks(spark: SparkSession, source: str, target: str, checkpoint: str,
 def ingest_people(spark: SparkSession, source: str, collection: str, checkpoint: str,
                   starting: str = "earliest", max_per_trigger: int | None = None,
                   fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                  options: dict[str, str] | None = None, interval: str | None = None,
+                  store: Store | None = None) -> StreamingQuery:
     """``name:country:age`` messages appended as typed documents."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting,
                                  max_per_trigger=max_per_trigger)
     people = P.people_records(topic_values(stream, "people"))
-    _file_sink(people, collection, checkpoint)
+    return _append(people, collection, checkpoint, interval=interval, store=store)
 
 
 def route_people(spark: SparkSession, source: str, target: str, checkpoint: str,
                  routes: dict[str, str] | None = None, default: str | None = None,
                  fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                 options: dict[str, str] | None = None, interval: str | None = None,
+                 store: Store | None = None) -> StreamingQuery:
     """Person JSON messages routed per message by their name."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     routed = P.route_by_json_field(topic_values(stream, "people_json"), "name",
                                    routes or P.NAME_ROUTES, default)
-    _file_sink(routed, target, checkpoint, partition_by=["route"])
+    return _append(routed, target, checkpoint, partition_by=["route"], interval=interval, store=store)
 
 
 def enrich_city_metrics(spark: SparkSession, source: str, load_dimension: Callable[[], DataFrame],
                         target: str, checkpoint: str, missing_id: int = 0,
                         fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                        options: dict[str, str] | None = None, interval: str | None = None,
+                        store: Store | None = None) -> StreamingQuery:
     """City metric messages left-joined to a city dimension that is loaded
     again for every batch, so added cities take effect at once. An id equal
     to ``missing_id`` reads as null, like no match."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     metrics = R.city_metrics(topic_values(stream, "city_metrics"))
+    keep = store or batches_in(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dim = load_dimension().select(F.col("city").alias("_city"), "city_id")
         joined = P.join_dimension(batch, dim, "city", "_city", how="left")
         out = joined.select("city", F.nullif(F.col("city_id"), F.lit(missing_id)).alias("city_id"),
                             "five", "four", "three", "two", "one")
-        overwrite_batch(out, target, batch_id)
+        keep(out, batch_id)
 
-    run_available(for_each_batch(metrics, handle), checkpoint)
+    return run_until_read(for_each_batch(metrics, handle), checkpoint, interval)
 
 
 def select_json_events(spark: SparkSession, source: str, target: str, checkpoint: str,
                        view: str = "json_events", fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                       options: dict[str, str] | None = None, interval: str | None = None,
+                       store: Store | None = None) -> StreamingQuery:
     """JSON messages parsed into ``a, b, c`` text, registered as a streaming
     view and selected with SQL, appended to ``target``."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     R.parse_json_events(topic_values(stream, "json_events")).createOrReplaceTempView(view)
-    _file_sink(spark.sql(f"SELECT a, b, c FROM {view}"), target, checkpoint)
+    return _append(spark.sql(f"SELECT a, b, c FROM {view}"), target, checkpoint, interval=interval, store=store)
 
 
 def people_group_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                         view: str = "people_stream", fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                        options: dict[str, str] | None = None, interval: str | None = None,
+                        store: Store | None = None) -> StreamingQuery:
     """Counts of arriving person JSON records by name and age, computed with
     SQL over a streaming view; the complete result replaces ``target`` on
     every trigger."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options)
     values = topic_values(stream, "people_json")
     doc = F.when(is_json_object(F.col("value")), F.from_json("value", "name string, age int"))
-    _count_by_name_and_age(values.select(doc.alias("_p")).select("_p.name", "_p.age"), target, checkpoint, view)
+    return _count_by_name_and_age(values.select(doc.alias("_p")).select("_p.name", "_p.age"), target, checkpoint, view,
+                                  interval, store)
 
 
-def _count_by_name_and_age(people: DataFrame, target: str, checkpoint: str, view: str) -> None:
+def _count_by_name_and_age(people: DataFrame, target: str, checkpoint: str, view: str, interval: str | None = None,
+                           store: Store | None = None) -> StreamingQuery:
     people.createOrReplaceTempView(view)
     counts = people.sparkSession.sql(f"SELECT name, age, count(*) AS cnt FROM {view} GROUP BY name, age")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
+    return run_until_read(for_each_batch(counts, store or latest_in(target), mode="complete"), checkpoint, interval)
 
 
 def ingest_people_files(spark: SparkSession, folder: str, collection: str, counts: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, separator: str | None = None) -> None:
+                        max_files_per_trigger: int | None = None, separator: str | None = None,
+                        interval: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Person JSON documents picked up from text files as they arrive in ``folder``, each
     file once, and appended to ``collection`` under fixed types. ``counts`` holds how many
-    there are by name and age, replaced on every trigger.
+    there are by name and age, replaced on every trigger. Returns the queries of both.
 
     Documents stand on a line each, or end with ``separator`` where they may hold
     line breaks. Text that is not one complete JSON object is left out.
@@ -295,67 +312,71 @@ def ingest_people_files(spark: SparkSession, folder: str, collection: str, count
     options = {"lineSep": separator} if separator else None
     texts = stream_files(spark, folder, "value string", "text", max_files_per_trigger, options)
     people = P.person_documents(texts)
-    _file_sink(people, collection, f"{checkpoint}/documents")
-    _count_by_name_and_age(people, counts, f"{checkpoint}/counts", "people_from_files")
+    return (_append(people, collection, f"{checkpoint}/documents", interval=interval),
+            _count_by_name_and_age(people, counts, f"{checkpoint}/counts", "people_from_files", interval))
 
 
 # ----------------------------------------------------------------- words
 
 def batch_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                       max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                      options: dict[str, str] | None = None, interval: str | None = None,
+                      store: Store | None = None) -> StreamingQuery:
     """Word counts of each micro-batch on its own, tagged with ``batch_id``."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     lines = topic_values(stream, "words")
+    keep = store or batches_in(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(W.word_count(batch), target, batch_id)
+        keep(W.word_count(batch), batch_id)
 
-    run_available(for_each_batch(lines, handle), checkpoint)
+    return run_until_read(for_each_batch(lines, handle), checkpoint, interval)
 
 
 def running_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                        options: dict[str, str] | None = None, interval: str | None = None,
+                        store: Store | None = None) -> StreamingQuery:
     """Cumulative word counts kept in the state store (never expiring); the
     whole table replaces ``target`` on every trigger."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     counts = W.word_count(topic_values(stream, "words"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
+    return run_until_read(for_each_batch(counts, store or latest_in(target), mode="complete"), checkpoint, interval)
 
 
 def word_count_snapshots(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                         options: dict[str, str] | None = None, interval: str | None = None,
+                         store: Store | None = None) -> StreamingQuery:
     """After each batch, append ``time, word, total`` for every known word
     (one snapshot per ``batch_id``, replaced if the batch is replayed)."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
     counts = W.word_count(topic_values(stream, "words"))
+    keep = store or batches_in(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = batch.select(F.current_timestamp().alias("time"), "word",
                             F.col("count").alias("total"))
-        overwrite_batch(snap, target, batch_id)
+        keep(snap, batch_id)
 
-    run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
+    return run_until_read(for_each_batch(counts, handle, mode="complete"), checkpoint, interval)
 
 
 # --------------------------------------------------------------- offsets
 
 def offset_ledger(spark: SparkSession, source: str, target: str, checkpoint: str,
                   max_per_trigger: int | None = None, fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                  options: dict[str, str] | None = None, interval: str | None = None,
+                  store: Store | None = None) -> StreamingQuery:
     """Append one ledger row per batch, topic and partition."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
+    keep = store or batches_in(target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        overwrite_batch(O.batch_ledger(batch), target, batch_id)
+        keep(O.batch_ledger(batch), batch_id)
 
-    run_available(for_each_batch(stream.select(*ENVELOPE), handle), checkpoint)
+    return run_until_read(for_each_batch(stream.select(*ENVELOPE), handle), checkpoint, interval)
 
 
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
@@ -366,7 +387,8 @@ def read_ledger(spark: SparkSession, target: str) -> DataFrame:
 
 def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target: str,
                       checkpoint: str, fmt: str = "parquet", starting: str = "earliest",
-                      options: dict[str, str] | None = None) -> None:
+                      options: dict[str, str] | None = None, interval: str | None = None,
+                      store: Store | None = None) -> StreamingQuery:
     """Consume messages from saved positions: rows before a partition's saved
     ``until_offset`` are skipped, partitions without one start at the
     earliest offset. After each batch's rows are written, the batch's end
@@ -378,6 +400,7 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
     what was processed; the offset filter stays as a guard."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting)
     fresh = O.after_saved_offsets(stream, saved)
+    keep = store or batches_in(f"{target}/rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -385,13 +408,13 @@ def resume_from_saved(spark: SparkSession, source: str, saved: DataFrame, target
             rows = batch.select(F.col("key").cast("string").alias("key"),
                                 F.col("value").cast("string").alias("value"),
                                 "topic", "partition", "offset", "timestamp")
-            overwrite_batch(rows, f"{target}/rows", batch_id)
+            keep(rows, batch_id)
             overwrite_batch(O.batch_ledger(batch).select("topic", "partition", "until_offset"),
                             f"{target}/positions", batch_id)
         finally:
             batch.unpersist()
 
-    run_available(for_each_batch(fresh, handle), checkpoint)
+    return run_until_read(for_each_batch(fresh, handle), checkpoint, interval)
 
 
 # ---------------------------------------------------- lasting running totals
@@ -403,7 +426,8 @@ ROLLING_ORDER = ["timestamp", "partition", "offset", "position"]
 def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
                         max_per_trigger: int | None = None, chunk_seconds: int = 60,
                         fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                        options: dict[str, str] | None = None, interval: str | None = None,
+                        store: Store | None = None) -> StreamingQuery:
     """Emit each word occurrence with the word's running total over the
     whole stream, one output row per occurrence.
 
@@ -411,35 +435,32 @@ def rolling_word_totals(spark: SparkSession, source: str, target: str, checkpoin
     message timestamp, partition, offset and position, with the batch job's
     time-chunked numbering (a hot word is spread over its chunks, never
     gathered in one task). Each batch then adds the word's total from earlier
-    batches, kept as per-batch word counts in ``target/counts``; the counts
-    and the rows are written to the batch's own partitions, so a replayed
-    batch rewrites them. Totals match the batch computation when
+    batches, which the batch before left in ``target/totals``; a replayed batch
+    finds the same totals again. Totals match the batch computation when
     micro-batches arrive in time order.
     """
     stream = read_message_stream(spark, source, fmt=fmt, options=options, max_per_trigger=max_per_trigger)
-    keep = ("timestamp", "partition", "offset")
-    lines = topic_values(stream, "words", *keep)
-    counts_path = f"{target}/counts"
+    envelope = ("timestamp", "partition", "offset")
+    lines = topic_values(stream, "words", *envelope)
+    totals = f"{target}/totals"
+    keep = store or batches_in(f"{target}/rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            occurrences = W.tokens(batch, keep=keep, position="position")
+            occurrences = W.tokens(batch, keep=envelope, position="position")
             within = W.rolling_totals(occurrences, "word", ROLLING_ORDER, chunk_seconds=chunk_seconds)
-            if path_exists(spark, counts_path):
-                earlier = (spark.read.schema("word string, n bigint, batch_id bigint").parquet(counts_path)
-                           .where(F.col("batch_id") < batch_id)
-                           .groupBy("word").agg(F.sum("n").alias("_before")))
-                within = (within.join(broadcast_if_small(earlier), "word", "left")
-                          .withColumn("total", F.col("total") + F.coalesce(F.col("_before"), F.lit(0))))
-            overwrite_batch(within.select("partition", "offset", "position", "word",
-                                          F.col("total").cast("bigint").alias("total")),
-                            f"{target}/rows", batch_id)
-            overwrite_batch(occurrences.groupBy("word").agg(F.count("*").alias("n")), counts_path, batch_id)
+            earlier = earlier_state(batch.sparkSession, totals, batch_id, "word string, n bigint")
+            before = broadcast_if_small(earlier.withColumnRenamed("n", "_before"))
+            total = F.col("total") + F.coalesce("_before", F.lit(0))
+            keep(within.join(before, "word", "left")
+                 .select("partition", "offset", "position", "word", total.cast("bigint").alias("total")), batch_id)
+            arrived = occurrences.groupBy("word").agg(F.count("*").alias("n"))
+            leave_state(earlier.unionByName(arrived).groupBy("word").agg(F.sum("n").alias("n")), totals, batch_id)
         finally:
             batch.unpersist()
 
-    run_available(for_each_batch(lines, handle), checkpoint)
+    return run_until_read(for_each_batch(lines, handle), checkpoint, interval)
 
 
 def read_rolling_word_totals(spark: SparkSession, target: str) -> DataFrame:
@@ -450,7 +471,8 @@ def read_rolling_word_totals(spark: SparkSession, target: str) -> DataFrame:
 def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoint: str,
                          size: str = "5 seconds", max_per_trigger: int | None = None,
                          fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                         options: dict[str, str] | None = None, interval: str | None = None,
+                         store: Store | None = None) -> StreamingQuery:
     """Word counts per tumbling window of message time, kept without expiry
     so a late row still updates its own window; the complete table replaces
     ``target`` on every trigger."""
@@ -458,16 +480,14 @@ def windowed_word_counts(spark: SparkSession, source: str, target: str, checkpoi
     words = W.tokens(topic_values(stream, "words", "timestamp"), keep=("timestamp",))
     counts = W.windowed_counts(words, size=size)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    run_available(for_each_batch(counts, handle, mode="complete"), checkpoint)
+    return run_until_read(for_each_batch(counts, store or latest_in(target), mode="complete"), checkpoint, interval)
 
 
 def windowed_number_sums(spark: SparkSession, source: str, target: str, checkpoint: str,
                          size: str = "5 seconds", max_per_trigger: int | None = None,
                          fmt: str = "parquet",
-        options: dict[str, str] | None = None) -> None:
+                         options: dict[str, str] | None = None, interval: str | None = None,
+                         store: Store | None = None) -> StreamingQuery:
     """Sums of comma-separated integers per tumbling window of message time,
     kept without expiry; the complete table replaces ``target`` on every
     trigger."""
@@ -475,10 +495,7 @@ def windowed_number_sums(spark: SparkSession, source: str, target: str, checkpoi
     numbers = W.integers(topic_values(stream, "numbers", "timestamp"), keep=("timestamp",))
     sums = W.windowed_sums(numbers, size=size)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
-
-    run_available(for_each_batch(sums, handle, mode="complete"), checkpoint)
+    return run_until_read(for_each_batch(sums, store or latest_in(target), mode="complete"), checkpoint, interval)
 
 
 GATEWAY_SCHEMA = ("gateway string, day string, lines bigint, warnings bigint, readings bigint, alerts bigint, "
@@ -488,21 +505,16 @@ GATEWAY_SCHEMA = ("gateway string, day string, lines bigint, warnings bigint, re
 def gateway_health(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None, starting: str = "earliest",
                    max_per_trigger: int | None = None, interval: str | None = None,
-                   store: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                   store: Store | None = None) -> StreamingQuery:
     """Keep each gateway's daily health current from the device log.
 
-    Each batch hands its counts and its id to ``store``, by default as the batch's own
-    delta at ``target``; a store must replace what it holds of a repeated id.
-    Without an ``interval`` the query ends when all is read; otherwise it runs on."""
+    Each batch's counts are the batch's own delta at ``target``."""
     stream = read_message_stream(spark, source, fmt=fmt, options=options, starting=starting,
                                  max_per_trigger=max_per_trigger)
-    keep = store or (lambda counts, batch_id: overwrite_batch(counts, f"{target}/deltas", batch_id))
+    keep = store or batches_in(f"{target}/deltas")
     writer = for_each_batch(topic_values(stream, "device_log"),
                             lambda batch, batch_id: keep(R.gateway_health(batch), batch_id))
-    query = start(writer, checkpoint, available_now=interval is None, interval=interval)
-    if interval is None:
-        query.awaitTermination()
-    return query
+    return run_until_read(writer, checkpoint, interval)
 
 
 def read_gateway_health(spark: SparkSession, target: str) -> DataFrame:

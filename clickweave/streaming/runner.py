@@ -1,10 +1,15 @@
-"""Running streaming queries to completion over what is available."""
+"""Running streaming queries until all is read, or on and on."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# Takes a batch's rows and its id.
+Store = Callable[[DataFrame, int], None]
+
 
 def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
           interval: str | None = None) -> StreamingQuery:
@@ -19,14 +24,6 @@ def start(writer: DataStreamWriter, checkpoint: str, available_now: bool = True,
     return writer.start()
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, then return; errors are raised."""
-    query = start(writer, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def run_until_read(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Without an ``interval``, process everything available and return the ended query
     (errors are raised); otherwise return the query that runs on."""

@@ -7,8 +7,6 @@ ends when all is read, otherwise it runs on; a restart resumes from the checkpoi
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +18,9 @@ from clickweave.operators.clicks import course_visits
 from clickweave.sinks.files import overwrite_batch
 from clickweave.sources.files import stream_files
 from clickweave.sources.messages import read_message_stream
-from clickweave.streaming.runner import for_each_batch, run_until_read
+from clickweave.streaming.runner import Store, for_each_batch, run_until_read
 from clickweave.streaming.state import earlier_state, leave_state, newest_state
 
-Store = Callable[[DataFrame, int], None]
 MESSAGE_ROWS = "topic string, partition int, offset bigint, timestamp timestamp, key string, value string"
 SEEN_SCHEMA = "topic string, key binary, value binary, last timestamp"
 VISIT_SCHEMA = "kind string, ip string, course_id int, time timestamp"

@@ -6,7 +6,7 @@ import pytest
 
 from clickweave.operators.behaviour import visitor_retention
 from clickweave.operators import behaviour, records
-from clickweave.plans import access, behaviour_sql, messages, models, streams
+from clickweave.plans import access, access_sql, behaviour_sql, messages, models, streams
 from clickweave.streaming import jobs
 
 from tests.conftest import lines_df
@@ -18,6 +18,8 @@ CASES = [
     (messages.consumer_backlog, behaviour_sql.CONSUMER_BACKLOG_SQL),
     (messages.device_alert_episodes, behaviour_sql.ALERT_EPISODES_SQL),
     (messages.related_courses, behaviour_sql.RELATED_COURSES_SQL),
+    (messages.courses_for_visitors, behaviour_sql.RECOMMENDED_COURSES_SQL),
+    (streams.log_to_reports_stream, access_sql.DAILY_REPORTS_SQL),
     (messages.search_terms_to_courses, behaviour_sql.SEARCH_TERMS_SQL),
     (messages.visitor_retention, behaviour_sql.VISITOR_RETENTION_SQL),
 ]
@@ -97,3 +99,18 @@ def test_first_days_do_not_depend_on_the_session_zone(spark):
         assert [r.first_day for r in visitor_retention(views).collect()] == ["2026-03-01"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_recommendations_leave_out_seen_courses_and_break_ties_by_id(spark):
+    seen = {"a": [1, 2, 3], "b": [1], "c": [4], "d": [1, 2, 3], "e": [2, 3, 2]}
+    clicks = spark.createDataFrame([(ip, c) for ip, courses in seen.items() for c in courses], "ip string, course_id int")
+    got = [tuple(r) for r in behaviour.recommended_courses(clicks).orderBy("ip", "rank").collect()]
+    # Courses 2 and 3 have the same visitors; 1 shares two of four with either.
+    assert got == [("b", 1, 2, 0.5), ("b", 2, 3, 0.5), ("e", 1, 1, 1.0)]
+
+
+def test_recommendations_of_one_visitor_can_be_looked_up(spark, tmp_path):
+    clicks = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1)], "ip string, course_id int")
+    messages.store_recommendations(clicks, str(tmp_path / "out"))
+    assert [r.course_id for r in messages.recommendations_for(spark, str(tmp_path / "out"), "b").collect()] == [2]
+    assert messages.recommendations_for(spark, str(tmp_path / "out"), "a").count() == 0

@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clickweave.operators import models as M
+from clickweave.plans import models as plans
 from tests.conftest import bag
 
 
@@ -108,3 +109,17 @@ def test_boosted_trees_learn_a_binary_rule(spark, tmp_path):
     assert metrics["accuracy"] == 1.0
     labels = {r["predicted_label"] for r in model.transform(split).collect()}
     assert labels == {"0.0", "1.0"}
+
+
+def test_the_best_depth_is_chosen_and_its_model_saved(spark, tmp_path):
+    # Species alternate along the first measurement, so one split can't tell them apart.
+    lines = [f"{i % 40},{i % 7},1,1,{'vel-alba' if i % 40 // 10 % 2 else 'vel-rosea'}" for i in range(400)] + ["", "NA,1,1,1,vel-alba"]
+    rows = spark.createDataFrame([(v,) for v in lines], "value string")
+    runs = [{r.max_depth: tuple(r)[1:] for r in
+             plans.select_flower_model(spark, rows, str(tmp_path / f"model{i}"), depths=(1, 2, 3)).collect()} for i in (0, 1)]
+    assert runs[0] == runs[1]
+    assert {rows for rows, _, _ in runs[0].values()} == {400}
+    best = max(runs[0], key=lambda d: (runs[0][d][1], -d))
+    assert [d for d, row in runs[0].items() if row[2]] == [best] and best > 1
+    flower = spark.createDataFrame([(12.0, 1.0, 1.0, 1.0)], "c1 double, c2 double, c3 double, c4 double")
+    assert M.score(M.load_model(str(tmp_path / "model0")), flower).first().predicted_label == "vel-alba"

@@ -197,14 +197,14 @@ def test_compaction_keeps_totals(spark, tmp_path):
 
 def test_projection_works_on_a_stream(spark, tmp_path):
     from clickweave.sources.messages import project_messages, read_message_stream
-    from clickweave.streaming.runner import run_available
+    from clickweave.streaming.runner import run_until_read
 
     source = str(tmp_path / "in")
     os.makedirs(source)
     write_file(envelopes(spark, "t", ["é", "b"]), source, "b0")
     out = str(tmp_path / "out")
     projected = project_messages(read_message_stream(spark, source))
-    run_available(projected.writeStream.format("parquet").option("path", out), str(tmp_path / "ckpt"))
+    run_until_read(projected.writeStream.format("parquet").option("path", out), str(tmp_path / "ckpt"))
     assert bag(spark.read.parquet(out).collect()) == bag([(None, "é", "t", 0, 0), (None, "b", "t", 1, 1)])
 
 
