@@ -1,7 +1,7 @@
 """Interpolated modified Kneser-Ney model of word sequences, counted in Spark and
 served from hash tables that workers map into memory.
 
-Words and sequences are 64-bit hashes. A sequence's count lives in the shard of its
+Words are 48-bit hashes and sequences 64-bit ones. A sequence's count lives in the shard of its
 context (all its words but the last), next to that context's totals, so nothing is
 joined to build the model. Shorter sequences are derived from the longer ones, one
 length at a time. A text is scored by looking its sequences up in the mapped tables.
@@ -27,7 +27,8 @@ from clickweave.llm.store import make_folder, new_file, open_store, read_bytes
 from clickweave.session import scratch_path
 
 # Stand for the start and the end of a document; no word contains white space.
-START, END = (np.uint64(xxh64_intdigest(w)) for w in (b" start", b" end"))
+WORD = np.uint64((1 << 48) - 1)
+START, END = (np.uint64(xxh64_intdigest(w)) & WORD for w in (b" start", b" end"))
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Tokens counted together before they are handed to the shuffle.
 COUNTED_TOKENS = 2_000_000
@@ -43,7 +44,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     out = np.empty(len(words) + 1, np.uint64)
     out[:-1] = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
     out[-1] = END
-    return out
+    return out & WORD
 
 
 def pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -67,10 +68,8 @@ def with_previous(texts: list[np.ndarray], order: int) -> list[np.ndarray]:
 def context_and_key(words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the sequences without their last word, and of the whole sequences.
     A single word is its own context."""
-    if len(words) == 1:
-        return words[0], words[0]
-    context = reduce(pair_hash, words[:-1])
-    return context, pair_hash(context, words[-1])
+    context = reduce(pair_hash, words[1:-1], pair_hash(np.uint64(0), words[0]))
+    return context, context if len(words) == 1 else pair_hash(context, words[-1])
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -88,22 +87,32 @@ def summed(keys: list[np.ndarray], counts: list[np.ndarray], by: np.ndarray) ->
     return [k[starts] for k in keys], [np.add.reduceat(c[order], starts) for c in counts]
 
 
+def _bytes_by_weight(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes together, then the next, and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
 def packed(words: list[np.ndarray], counts: list[np.ndarray]) -> bytes:
-    """Columns of words and counts, compressed: each different word once, then
-    numbers whose bytes of equal weight stand together."""
-    coded = pa.array(np.concatenate(words)).dictionary_encode()
-    known = coded.dictionary.to_numpy()
-    numbers = np.concatenate([coded.indices.to_numpy().astype(np.uint64), *counts])
-    data = known.tobytes() + numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Columns of words and counts, compressed: the different words, then rows of their
+    positions in ascending order. Words and first column are stored as steps."""
+    known, place = np.unique(np.concatenate(words), return_inverse=True)
+    rows = place.reshape(len(words), -1)
+    order = np.lexsort(rows[::-1])
+    first, *others = rows[:, order].astype(np.uint64)
+    numbers = np.concatenate([np.diff(first, prepend=np.uint64(0)), *others, *(c[order] for c in counts)])
+    data = _bytes_by_weight(np.diff(known, prepend=np.uint64(0))) + _bytes_by_weight(numbers)
     return np.array([len(known), len(numbers)], np.uint64).tobytes() + pa.compress(data, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, width: int) -> np.ndarray:
-    """What ``packed`` was given: ``width`` columns, the last two of them counts."""
+    """What ``packed`` was given, in its order: ``width`` columns, the last two of them counts."""
     known, size = map(int, np.frombuffer(data, np.uint64, 2))
-    plain = pa.decompress(data[16:], 8 * (known + size), "zstd", asbytes=True)
-    numbers = np.frombuffer(plain, np.uint8, offset=8 * known).reshape(8, -1).T.copy().view(np.uint64).reshape(width, -1)
-    return np.concatenate([np.frombuffer(plain, np.uint64, known)[numbers[:-2]], numbers[-2:]])
+    plain = np.frombuffer(pa.decompress(data[16:], 8 * (known + size), "zstd", asbytes=True), np.uint8)
+    steps, numbers = (part.reshape(8, -1).T.copy().view(np.uint64) for part in (plain[:8 * known], plain[8 * known:]))
+    columns = numbers.reshape(width, -1)
+    columns[0] = np.cumsum(columns[0])
+    columns[:-2] = np.cumsum(steps)[columns[:-2]]
+    return columns
 
 
 PART_ARROW = [("shard", pa.int32()), ("part", pa.binary())]
@@ -283,7 +292,7 @@ class SequenceModel:
         discount = self.discounts("sequences 1")
         distinct, total = self.total("sequences 1", "rows"), max(self.total("sequences 1", "total"), 1)
         # Lowest order: how many different words a word follows, smoothed over all words and one unknown.
-        seen, times = self.find("sequences 1", words[-1], words[-1], 2)
+        seen, times = self.find("sequences 1", *context_and_key(words[-1:]), 2)
         few = [self.total("sequences 1", f) for f in ("ones", "twos")]
         spare = discount[1:] @ [*few, distinct - sum(few)] if distinct else total
         probability = (seen - discount[np.minimum(seen, 3).astype(int)] + spare / (distinct + 1)) / total

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from clickweave.llm import jobs, warc
-from clickweave.llm.kneser_ney import END, START, in_training, score_texts, train_model
+from clickweave.llm.kneser_ney import END, START, in_training, packed, score_texts, train_model, unpacked, word_hashes
 from clickweave.llm.mixing import choose_mix, lay_out, mix_sources
 from clickweave.llm.token_files import TokenShard, read_token_files, write_token_files
 from clickweave.llm.url_filter import judge_urls, lexical_features, longest_rule, train_url_model, url_parts, with_shares
@@ -217,3 +217,11 @@ def test_a_few_blocked_urls_among_many_still_train_a_model(spark):
     rows = lexical_features(urls.unionByName(blocked).select("url", host.alias("host"), path.alias("path")))
     rows = rows.withColumns({n: F.lit(0.0) for n in ("suffix_blocked", "suffix_seen", "section_blocked", "section_seen")})
     assert train_url_model(rows.withColumn("label", (F.col("host") == "example.com").cast("double")), 1000) is not None
+
+
+def test_packed_sequences_come_back_whole():
+    words = [word_hashes(b"to be or not to be to be")] * 2
+    words[1] = np.roll(words[1], 1)
+    counts = [np.arange(len(words[0]), dtype=np.uint64), np.full(len(words[0]), 1 << 40, np.uint64)]
+    back = unpacked(packed(words, counts), 4)
+    assert sorted(zip(*back.tolist())) == sorted(zip(*(c.tolist() for c in [*words, *counts])))
