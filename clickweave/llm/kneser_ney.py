@@ -33,7 +33,7 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 # Tokens counted together before they are handed to the shuffle.
 COUNTED_TOKENS = 2_000_000
 # Keys of a table that share an entry of its index, on average.
-BUCKET = 4
+BUCKET = 8
 LOW = np.uint64(0xFFFFFFFF)
 HALF = np.uint64(32)
 
@@ -146,18 +146,14 @@ def _by_shard(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[i
         yield shard, np.concatenate(parts, axis=1) if parts else None, files
 
 
-def _write_table(folder: str, keys: np.ndarray, *values: np.ndarray) -> str:
+def _write_table(folder: str, keys: np.ndarray, *values: np.ndarray, width: int = 3) -> str:
     """Writes a table from hashes to rows of values.
 
     Keys are sorted by their bucket (the low bits of their upper half) and keep only
-    their lower half; each different row of values is kept once. That tells keys
-    apart by about as many bits as the whole hash has in a large model.
+    their lowest ``width`` bytes, so that with three of them about one absent key in two
+    million is taken for a stored one. Each different row of values is kept once. Most
+    keys have the commonest row: they stand in a part of their own, which needs no codes.
     """
-    buckets = 1 << (len(keys) // BUCKET).bit_length()
-    place = keys & (np.uint64(buckets - 1) << HALF | LOW)
-    order = np.argsort(place)
-    place = place[order]
-    ends = np.cumsum(np.bincount((place >> HALF).astype(np.int64), minlength=buckets))
     code = np.zeros(len(keys), np.int64)
     for column in values:
         coded = pa.array(column).dictionary_encode()
@@ -166,14 +162,22 @@ def _write_table(folder: str, keys: np.ndarray, *values: np.ndarray) -> str:
     sample = np.zeros(code.max() + 1, np.int64)
     sample[code] = np.arange(len(code))
     rows = np.array([column[sample] for column in values], np.uint64)
-    code = code[order].astype(np.min_scalar_type(len(sample) - 1))
+    usual = int(np.bincount(code).argmax())
     address = new_file(folder, ".hashes")
     store, path = open_store(address)
     with store.open_output_stream(path) as file:
-        for array in (np.array([len(keys), buckets, code.itemsize, *rows.shape], np.uint64), rows,
-                      np.concatenate([[0], ends]).astype(np.uint64 if len(keys) > LOW else np.uint32),
-                      (place & LOW).astype(np.uint32), code):
-            file.write(array.tobytes())
+        file.write(np.array([width, usual, *rows.shape], np.uint64).tobytes() + rows.tobytes())
+        for chosen, coded in ((code == usual, False), (code != usual, True)):
+            part, codes = keys[chosen], code[chosen].astype(np.min_scalar_type(len(sample) - 1))
+            buckets = 1 << (len(part) // BUCKET).bit_length()
+            place = part & (np.uint64(buckets - 1) << HALF | np.uint64((1 << 8 * width) - 1))
+            order = np.argsort(place)
+            place = place[order]
+            ends = np.cumsum(np.bincount((place >> HALF).astype(np.int64), minlength=buckets))
+            starts = np.concatenate([[0], ends]).astype(np.uint64 if len(part) > LOW else np.uint32)
+            file.write(np.array([len(part), buckets, codes.itemsize if coded else 0], np.uint64).tobytes())
+            for array in (starts, place.view(np.uint8).reshape(-1, 8)[:, :width], *([codes[order]] if coded else [])):
+                file.write(array.tobytes())
     return address
 
 
@@ -225,7 +229,7 @@ def train_model(docs: DataFrame, text_col: str = "text", folder: str | None = No
             few = np.bincount(np.minimum(seen, 5).astype(np.int64), minlength=6)[1:5].tolist()
             sizes = dict(zip(NUMBERS, [len(key), int(seen.sum()), int(times.sum()), *few], strict=True))
             values = [seen] if length > 1 else [seen, times]
-            rows = [{"shard": shard, "role": f"sequences {length}", "address": _write_table(folder, key, *values)} | sizes]
+            rows = [{"shard": shard, "role": f"sequences {length}", "address": _write_table(folder, key, *values, width=3 if length > 1 else 4)} | sizes]
             if length > 1:
                 kinds = [(seen == n if n < 3 else seen >= n).astype(np.uint64) for n in (1, 2, 3)]
                 (context,), totals = summed([context], [seen, *kinds], context)
@@ -310,28 +314,40 @@ class Table:
     """A table as ``_write_table`` lays it out."""
 
     def __init__(self, data: np.ndarray):
-        size, buckets, width, values, different = map(int, data[:40].view(np.uint64))
-        at = 40 + 8 * values * different
-        self.rows = data[40:at].view(np.uint64).reshape(values, different)
-        wide = 8 if size > LOW else 4
-        self.starts = data[at:(at := at + wide * (buckets + 1))].view(f"u{wide}")
-        self.keys = data[at:(at := at + 4 * size)].view(np.uint32)
-        self.codes = data[at:].view(f"u{width}")
+        def take(count: int, kind: str) -> np.ndarray:
+            """The next numbers, which need not be aligned."""
+            nonlocal data
+            size = count * np.dtype(kind).itemsize
+            found, data = data[:size].view(kind), data[size:]
+            return found
+
+        self.width, self.usual, values, different = map(int, take(4, "u8"))
+        self.rows = take(values * different, "u8").reshape(values, different)
+        self.parts = []
+        for _ in range(2):
+            size, buckets, code = map(int, take(3, "u8"))
+            starts = take(buckets + 1, "u8" if size > LOW else "u4")
+            self.parts.append((starts, take(size * self.width, "u1").reshape(size, self.width), take(size, f"u{code}") if code else None))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are stored, and the values of those."""
-        bucket = (keys >> HALF & np.uint64(len(self.starts) - 2)).astype(np.int64)
-        low = (keys & LOW).astype(np.uint32)
-        at, end = self.starts[bucket].astype(np.int64), self.starts[bucket + 1].astype(np.int64)
-        hit = np.zeros(len(keys), bool)
-        left = np.flatnonzero(at < end)
-        while len(left):
-            stored = self.keys[at[left]]
-            hit[left[stored == low[left]]] = True
-            left = left[stored < low[left]]
-            at[left] += 1
-            left = left[at[left] < end[left]]
-        return hit, self.rows[:, self.codes[at[hit]]]
+        hit, code = np.zeros(len(keys), bool), np.full(len(keys), self.usual)
+        low = keys & np.uint64((1 << 8 * self.width) - 1)
+        weights = np.uint64(1) << np.arange(0, 8 * self.width, 8, dtype=np.uint64)
+        for starts, stored_keys, codes in self.parts:
+            bucket = (keys >> HALF & np.uint64(len(starts) - 2)).astype(np.int64)
+            at, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
+            left = np.flatnonzero(~hit & (at < end))
+            while len(left):
+                stored = stored_keys[at[left]] @ weights
+                found = left[stored == low[left]]
+                hit[found] = True
+                if codes is not None:
+                    code[found] = codes[at[found]]
+                left = left[stored < low[left]]
+                at[left] += 1
+                left = left[at[left] < end[left]]
+        return hit, self.rows[:, code[hit]]
 
 
 @lru_cache(maxsize=None)

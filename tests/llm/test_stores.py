@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from xxhash import xxh64_intdigest
 
 from clickweave.llm import jobs, warc
 from clickweave.llm.kneser_ney import END, START, in_training, packed, score_texts, train_model, unpacked, word_hashes
@@ -121,7 +120,7 @@ def test_probabilities_follow_from_all_counts_and_add_up_to_one(spark, order):
         return (count - discount[min(count, 3)] + sum(discount[min(c, 3)] for c in after) * lower) / sum(after)
 
     every = [*sorted({w[0] for w in counts[1]}), "unseen"]
-    hashed = {w: xxh64_intdigest(w) for w in every} | {"^": START, "$": END}
+    hashed = {w: word_hashes(w.encode())[0] for w in every} | {"^": START, "$": END}
     for before in {w[:-1] for w in counts[order]} | {("unseen",) * (order - 1), ("unseen",) * (order - 2) + ("a",)}:
         columns = [np.full(len(every), hashed[w], np.uint64) for w in before] + [np.array([hashed[w] for w in every], np.uint64)]
         found = 10 ** model.score(columns)[0]
