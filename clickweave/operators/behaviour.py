@@ -3,16 +3,30 @@ same audience, and the search terms that lead to courses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.times import parse_utc
 from clickweave.operators.clicks import CLICK_TIME_PATTERN, day_of_hour
+from clickweave.session import scratch_path
 
 SESSION_GAP = 1800
 SEARCH_TERM = r"[?&]q=([^&#]*)"
 
 
+def _seconds(time: str | Column) -> Column:
+    return F.unix_seconds(parse_utc(F.col(time) if isinstance(time, str) else time, CLICK_TIME_PATTERN))
+
+
+def session_starts(slots: DataFrame, gap: int) -> DataFrame:
+    """``ip, slot, session_start`` of each client's slots of ``gap`` seconds, given the
+    times of their ``first`` and ``last`` hits."""
+    order = Window.partitionBy("ip").orderBy("slot")
+    pause = _seconds("first") - _seconds(F.lag("last").over(order))
+    return (slots.withColumn("opens", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
+            .select("ip", "slot", F.max("opens").over(order).alias("session_start")))
+
+
 def client_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """``ip, session_start, session_end, hits, contents, traffics``: each client's
     hits in runs with at most ``gap`` seconds between neighbours.
@@ -20,22 +34,79 @@ def client_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Hits in the same slot of ``gap`` seconds always share a session, so only slots
     are put in order: a client with very many hits has no more slots than others.
     """
-    slot = F.floor(F.unix_seconds(parse_utc(F.col("time"), CLICK_TIME_PATTERN)) / gap)
-    items = hits.groupBy("ip", slot.alias("slot"), "cms_type", "cms_id").agg(
+    items = hits.groupBy("ip", F.floor(_seconds("time") / gap).alias("slot"), "cms_type", "cms_id").agg(
         F.min("time").alias("first"), F.max("time").alias("last"),
         F.count("*").alias("n"), F.sum("traffic").alias("bytes"))
     slots = items.groupBy("ip", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    order = Window.partitionBy("ip").orderBy("slot")
-    pause = (F.unix_seconds(parse_utc(F.col("first"), CLICK_TIME_PATTERN))
-             - F.unix_seconds(parse_utc(F.lag("last").over(order), CLICK_TIME_PATTERN)))
-    starts = (slots.withColumn("opens", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
-              .select("ip", "slot", F.max("opens").over(order).alias("session_start")))
+    starts = session_starts(slots, gap)
     content = F.when((F.col("cms_type") != "") | (F.col("cms_id") != 0), F.struct("cms_type", "cms_id"))
     return items.join(starts, ["ip", "slot"]).groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"), F.sum("n").alias("hits"),
         F.count_distinct(content).alias("contents"), F.sum("bytes").alias("traffics"))
 
 
+def content_moves(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """``source, target, moves``: how often readers go from one content straight to another
+    within a session. Contents are structs of ``cms_type`` and ``cms_id``.
+
+    Each content also has a row with itself as ``target`` and no moves. Hits are put in order
+    within slots of ``gap`` seconds, then the ends of neighbouring slots are joined up, so
+    that a client with very many hits is spread over its slots. Equal hits count once,
+    since no move lies between them.
+    """
+    stay = hits.select("ip", F.floor(_seconds("time") / gap).alias("slot"), "time", "cms_type", "cms_id").dropDuplicates()
+    slots = stay.groupBy("ip", "slot").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+    read = (stay.where("cms_type <> '' OR cms_id <> 0")
+            .select("ip", "slot", "time", F.struct("cms_type", "cms_id").alias("source")))
+    inside = read.select("source", F.lead("source").over(Window.partitionBy("ip", "slot").orderBy("time", "source")).alias("target"))
+    hit = F.struct("time", "source")
+    ends = (read.groupBy("ip", "slot").agg(F.min(hit).alias("enters"), F.max(hit).alias("leaves"))
+            .join(session_starts(slots, gap), ["ip", "slot"]))
+    following = F.lead("enters.source").over(Window.partitionBy("ip", "session_start").orderBy("slot"))
+    between = ends.select(F.col("leaves.source").alias("source"), following.alias("target"))
+    steps = inside.unionByName(between).select("source", F.coalesce("target", "source").alias("target"))
+    moved = F.count_if(F.col("source") != F.col("target"))
+    return steps.unionByName(steps.select("source", F.col("source").alias("target"))).groupBy("source", "target").agg(moved.alias("moves"))
+
+
+def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """``cms_type, cms_id, moves_in, influence``: the moves that lead to each content, and the
+    share of steps that an endless reader spends on it.
+
+    At each step the reader makes one of the moves that leave the content with probability
+    ``follow``, and otherwise, or where none leaves it, jumps to any content. Shares are
+    refined until no content's changes by more than ``tolerance`` of itself. Each round is
+    written to the session's shared folder, so a lost executor costs part of one round.
+    No hits give no rows.
+    """
+    spark = hits.sparkSession
+
+    def written(df: DataFrame) -> DataFrame:
+        path = scratch_path(spark, "content-influence")
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    moves = written(content_moves(hits, gap))
+    out = moves.groupBy("source").agg(F.sum("moves").alias("moves_out"))
+    links = written(moves.where("moves > 0").join(out, "source")
+                    .select("source", F.col("target").alias("content"), (F.col("moves") / F.col("moves_out")).alias("share")))
+    arrivals = moves.groupBy(F.col("target").alias("source")).agg(F.sum("moves").alias("moves_in"))
+    contents = written(out.join(arrivals, "source").select(F.col("source").alias("content"), "moves_in", "moves_out"))
+    number = contents.count()
+    ranks, change = contents.withColumn("influence", F.lit(1 / max(number, 1))), 1.0
+    while number and change > tolerance:
+        # Whoever does not follow a move lands on every content alike.
+        followed = follow * (ranks.agg(F.sum(F.when(F.col("moves_out") > 0, F.col("influence")))).first()[0] or 0.0)
+        led = (links.join(ranks.select(F.col("content").alias("source"), "influence"), "source")
+               .groupBy("content").agg(F.sum(F.col("influence") * F.col("share")).alias("led")))
+        refined = follow * F.coalesce("led", F.lit(0.0)) + (1 - followed) / number
+        rounds = written(ranks.join(led, "content", "left").select(
+            "content", "moves_in", "moves_out", refined.alias("influence"), F.abs(1 - F.col("influence") / refined).alias("change")))
+        change = rounds.agg(F.max("change")).first()[0]
+        ranks = rounds.drop("change")
+    return ranks.select("content.cms_type", "content.cms_id", "moves_in", "influence")
+
+
 def visitor_retention(views: DataFrame) -> DataFrame:
     """``first_day, days_later, new_visitors, returned, retention``: how many of
     each day's new visitors appear on each later day. Days that are no real

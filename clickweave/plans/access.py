@@ -244,3 +244,8 @@ def access_log_city_traffic(spark: SparkSession, tables: str) -> DataFrame:
 def client_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each client's visits to the site."""
     return B.client_sessions(A.clean_access_log(_lines(spark, tables)))
+
+
+def content_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """The site's contents by how readers' moves lead to them."""
+    return B.content_influence(A.clean_access_log(_lines(spark, tables)))

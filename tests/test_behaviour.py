@@ -1,9 +1,14 @@
 """Sessions, retention, related courses, search terms, backlogs, alert episodes,
 gateway health and collection merges."""
 
+from collections import Counter
+from datetime import datetime
+
 import duckdb
+import numpy as np
 import pytest
 
+from clickweave.operators.access import clean_access_log
 from clickweave.operators.behaviour import visitor_retention
 from clickweave.operators import behaviour, records
 from clickweave.plans import access, access_sql, behaviour_sql, messages, models, streams
@@ -44,6 +49,55 @@ def test_sessions_end_after_more_than_the_gap(spark):
         ("a", times[0], times[1], 2, 0, 2), ("a", times[2], times[2], 2, 0, 2)]
 
 
+def expected_influence(hits, gap=1800, follow=0.85):
+    """The same shares from plain lists and a dense matrix."""
+    moves, contents = Counter(), set()
+    for ip in {h.ip for h in hits}:
+        before, last = None, None
+        for time, *content in sorted((h.time, h.cms_type, h.cms_id) for h in hits if h.ip == ip):
+            now = datetime.fromisoformat(time)
+            if last and (now - last).total_seconds() > gap:
+                before = None
+            last, content = now, tuple(content)
+            if content != ("", 0):
+                contents.add(content)
+                if before and before != content:
+                    moves[before, content] += 1
+                before = content
+    place = {c: i for i, c in enumerate(sorted(contents))}
+    steps = np.zeros((len(place), len(place)))
+    for (a, b), n in moves.items():
+        steps[place[a], place[b]] = n
+    leaving = steps.sum(axis=1, keepdims=True)
+    chance = np.where(leaving > 0, follow * steps / np.maximum(leaving, 1) + (1 - follow) / len(place), 1 / len(place))
+    shares = np.linalg.matrix_power(chance, 1 << 10)[0]
+    return {c: (int(steps[:, i].sum()), shares[i]) for c, i in place.items()}
+
+
+def check_influence(hits):
+    found = {(r.cms_type, r.cms_id): (r.moves_in, r.influence) for r in behaviour.content_influence(hits).collect()}
+    expected = expected_influence(hits.collect())
+    assert {c: n for c, (n, _) in found.items()} == {c: n for c, (n, _) in expected.items()}
+    assert all(found[c][1] == pytest.approx(share, rel=0.01) for c, (_, share) in expected.items())
+    assert sum(share for _, share in found.values()) == pytest.approx(1)
+
+
+def test_influence_follows_moves_within_sessions(spark):
+    # Slots, sessions and ties: pauses of exactly and just over the gap, hits without content, equal times, repeats.
+    hits = [("a", "2026-03-01 23:50:00", "video", 1), ("a", "2026-03-02 00:05:00", "", 0), ("a", "2026-03-02 00:35:00", "video", 2),
+            ("a", "2026-03-02 01:05:01", "code", 3), ("a", "2026-03-02 01:05:01", "code", 3), ("a", "2026-03-02 01:05:01", "article", 3),
+            ("b", "2026-03-01 10:00:00", "video", 1), ("b", "2026-03-01 10:00:05", "video", 2), ("b", "2026-03-01 10:40:00", "video", 9),
+            ("c", "2026-03-01 10:00:00", "video", 2), ("c", "2026-03-01 10:20:00", "video", 1), ("c", "2026-03-01 10:50:00", "", 7)]
+    hits = spark.createDataFrame(hits, "ip string, time string, cms_type string, cms_id long")
+    check_influence(hits)
+    assert behaviour.content_influence(hits.limit(0)).collect() == []
+
+
+def test_influence_of_the_sites_contents(spark, tables):
+    log = spark.read.parquet(f"{tables}/access_log.parquet").select("value")
+    check_influence(clean_access_log(log).select("ip", "time", "cms_type", "cms_id"))
+
+
 def test_episodes_go_on_across_hours_until_a_calm_reading(spark):
     readings = spark.createDataFrame(
         [(i, 1, 3600 * h + i, t, 20) for i, (h, t) in enumerate([(0, 11), (1, 12), (3, 13), (3, 5), (3, 14), (4, None), (5, 15)])],
