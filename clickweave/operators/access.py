@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.net import BLOCK, ipv4_number, ipv4_prefix
 from clickweave.functions.text import int_or_null, split_keep
 from clickweave.functions.times import digits_of, parse_zoned, wall_clock
-from clickweave.operators.common import (DEFAULT_BROADCAST_ROWS, apply_on_error, distinct_hashed,
+from clickweave.operators.common import (DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, apply_on_error, distinct_hashed,
                                         first_error, keep_where)
 
 # Pages of the course site; the path after it is TYPE/ID.
@@ -123,14 +123,15 @@ def ip_segments(ranges: DataFrame) -> DataFrame:
             .agg(F.max_by("city", "ip_start").alias("city")))
 
 
-def segment_bound(ranges: DataFrame) -> int:
-    """An upper bound on the rows of ``ip_segments(ranges)``: a block with k
-    range pieces has at most 2k boundaries, hence fewer than 2k segments.
-    One aggregate over the range table, without building the segments."""
-    pieces = (ranges.where(F.col("ip_start") <= F.col("ip_end"))
-              .agg(F.sum(ipv4_prefix(F.col("ip_end")) - ipv4_prefix(F.col("ip_start")) + 1))
-              .collect()[0][0])
-    return 2 * int(pieces or 0)
+def segment_bound(ranges: DataFrame) -> tuple[int, int]:
+    """Upper bounds on the rows and bytes of ``ip_segments(ranges)``: a block with k
+    range pieces has at most 2k boundaries, hence fewer than 2k segments, each with three
+    numbers and a city. One aggregate over the range table, without building the segments."""
+    pieces, longest = (ranges.where(F.col("ip_start") <= F.col("ip_end"))
+                       .agg(F.sum(ipv4_prefix(F.col("ip_end")) - ipv4_prefix(F.col("ip_start")) + 1),
+                            F.max(F.octet_length("city"))).first())
+    rows = 2 * int(pieces or 0)
+    return rows, rows * (32 + (longest or 0))
 
 
 def attach_city(df: DataFrame, ranges: DataFrame, ip: str = "ip", city: str = "city",
@@ -141,7 +142,8 @@ def attach_city(df: DataFrame, ranges: DataFrame, ip: str = "ip", city: str = "c
     it small, so the fact side is not shuffled; otherwise both sides are
     shuffled on the address block, and adaptive execution splits a hot block."""
     segs = ip_segments(ranges)
-    if segment_bound(ranges) <= max_broadcast_rows:
+    rows, size = segment_bound(ranges)
+    if rows <= max_broadcast_rows and size <= DEFAULT_BROADCAST_BYTES:
         segs = F.broadcast(segs)
     # Addresses without a number match nothing; spread over keys below 0, they don't share one task.
     spare = -1 - F.pmod(F.xxhash64(ip), F.lit(4096))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ON_ERROR_CHOICES = ("drop", "keep", "fail")
 
-# A dimension side is broadcast only when counting it proves it holds at most
-# this many rows; larger sides fall back to a shuffle join.
+# A dimension side is broadcast only when measuring it proves it holds at most
+# this many rows and bytes; larger sides fall back to a shuffle join.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
 def keep_where(df: DataFrame, condition: Column) -> DataFrame:
@@ -54,10 +56,25 @@ def rejected(parsed: DataFrame, error: str, *keep: str | Column) -> DataFrame:
     return keep_where(parsed, F.col(error).isNotNull()).select(*keep, F.col(error).alias("error"))
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when it is proven to hold at most
-    ``max_rows`` rows (one cheap count of a dimension-sized input)."""
-    return F.broadcast(side) if side.count() <= max_rows else side
+def value_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` holds: texts by their length, nested
+    values by that of their JSON text, and eight for any other value."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            size += F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(field.dataType, T.StructType | T.ArrayType | T.MapType):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return size
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``side`` for broadcast when it is proven to hold at most ``max_rows``
+    rows and ``max_bytes`` bytes (one cheap aggregate of a dimension-sized input)."""
+    rows, size = side.agg(F.count("*"), F.sum(value_bytes(side))).first()
+    return F.broadcast(side) if rows <= max_rows and (size or 0) <= max_bytes else side
 
 
 def first_error(*checks: tuple[Column, str]) -> Column:

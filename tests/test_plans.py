@@ -1,5 +1,6 @@
 """Physical plan shape: pruning, pushdown, group limits, join strategies."""
 
+from clickweave.operators.common import broadcast_if_small
 from clickweave.plans import access, messages
 
 
@@ -44,3 +45,14 @@ def test_parse_is_not_repeated_in_the_filter(spark, tables):
     # Each access line is tokenized in one projection; the error filter reads its columns.
     assert plan.count("split(") <= 10
     assert "SPARK_PARTITION_ID()" in plan
+
+
+def test_broadcast_sides_are_bounded_in_rows_and_bytes(spark):
+    side = spark.createDataFrame([(1, "x" * 5000, ["y" * 5000]), (2, None, None)], "id long, name string, tags array<string>")
+
+    def hinted(**limits):
+        return "strategy=broadcast" in broadcast_if_small(side, **limits)._jdf.queryExecution().analyzed().toString()
+
+    assert hinted() and hinted(max_rows=2, max_bytes=11_000)
+    assert not hinted(max_rows=1) and not hinted(max_bytes=9_000)
+    assert "strategy=broadcast" in broadcast_if_small(side.limit(0))._jdf.queryExecution().analyzed().toString()
