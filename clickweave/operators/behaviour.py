@@ -69,13 +69,14 @@ def content_moves(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return steps.unionByName(steps.select("source", F.col("source").alias("target"))).groupBy("source", "target").agg(moved.alias("moves"))
 
 
-def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``cms_type, cms_id, moves_in, influence``: the moves that lead to each content, and the
     share of steps that an endless reader spends on it.
 
     At each step the reader makes one of the moves that leave the content with probability
-    ``follow``, and otherwise, or where none leaves it, jumps to any content. Shares are
-    refined until no content's changes by more than ``tolerance`` of itself. Each round is
+    ``follow``, and otherwise, or where none leaves it, jumps to any content. A content's
+    weight is one jump plus what moves bring from other contents, and its influence is its part of all
+    weight. Rounds of four steps go on until none adds more than ``tolerance`` to a weight. Each is
     written to the session's shared folder, so a lost executor costs part of one round.
     No hits give no rows.
     """
@@ -91,20 +92,21 @@ def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0
     links = written(moves.where("moves > 0").join(out, "source")
                     .select("source", F.col("target").alias("content"), (F.col("moves") / F.col("moves_out")).alias("share")))
     arrivals = moves.groupBy(F.col("target").alias("source")).agg(F.sum("moves").alias("moves_in"))
-    contents = written(out.join(arrivals, "source").select(F.col("source").alias("content"), "moves_in", "moves_out"))
+    contents = written(out.join(arrivals, "source").select(F.col("source").alias("content"), "moves_in"))
     number = contents.count()
-    ranks, change = contents.withColumn("influence", F.lit(1 / max(number, 1))), 1.0
+    weights, change = contents.withColumn("weight", F.lit(1.0)), 1.0
     while number and change > tolerance:
-        # Whoever does not follow a move lands on every content alike.
-        followed = follow * (ranks.agg(F.sum(F.when(F.col("moves_out") > 0, F.col("influence")))).first()[0] or 0.0)
-        led = (links.join(ranks.select(F.col("content").alias("source"), "influence"), "source")
-               .groupBy("content").agg(F.sum(F.col("influence") * F.col("share")).alias("led")))
-        refined = follow * F.coalesce("led", F.lit(0.0)) + (1 - followed) / number
-        rounds = written(ranks.join(led, "content", "left").select(
-            "content", "moves_in", "moves_out", refined.alias("influence"), F.abs(1 - F.col("influence") / refined).alias("change")))
-        change = rounds.agg(F.max("change")).first()[0]
-        ranks = rounds.drop("change")
-    return ranks.select("content.cms_type", "content.cms_id", "moves_in", "influence")
+        refined = weights.select("content", "weight")
+        for _ in range(4):
+            led = (links.join(refined.withColumnRenamed("content", "source"), "source")
+                   .groupBy("content").agg(F.sum(F.col("weight") * F.col("share")).alias("led")))
+            refined = contents.join(led, "content", "left").select(
+                "content", (1 + follow * F.coalesce("led", F.lit(0.0))).alias("weight"))
+        weights = written(weights.withColumnRenamed("weight", "before").join(refined, "content")
+                          .select("content", "moves_in", "weight", (1 - F.col("before") / F.col("weight")).alias("change")))
+        change = weights.agg(F.max("change")).first()[0]
+    total = weights.agg(F.sum("weight")).first()[0] or 1.0
+    return weights.select("content.cms_type", "content.cms_id", "moves_in", (F.col("weight") / total).alias("influence"))
 
 
 def visitor_retention(views: DataFrame) -> DataFrame:
