@@ -46,17 +46,14 @@ def log_to_reports(spark: SparkSession, log_folder: str, ranges_path: str, targe
     set_aside = batches_in(f"{target}/rejected")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = A.clean_access_log(batch, ranges, zone=zone, on_error="keep").persist()
-        try:
-            set_aside(parsed.where("error IS NOT NULL").select(F.col("raw_value").alias("value"), "error"), batch_id)
-            good = parsed.where("error IS NULL").select(*A.CLEAN_COLUMNS, F.lit(batch_id).alias("batch_id"))
-            days = [row.day for row in good.select("day").distinct().collect()]
-            if days:
-                replace_touched(good, f"{target}/clean", ["day", "batch_id"])
-                clean = read_partitioned(batch.sparkSession, f"{target}/clean", A.CLEAN_SCHEMA)
-                keep(daily_reports(clean.where(F.col("day").isin(days)), n), batch_id)
-        finally:
-            parsed.unpersist()
+        # Lines are parsed once for each table: kept in memory, they take many times the room of their files.
+        set_aside(A.bad_access_lines(batch, zone), batch_id)
+        good = A.clean_access_log(batch, ranges, zone=zone).withColumn("batch_id", F.lit(batch_id))
+        replace_touched(good, f"{target}/clean", ["day", "batch_id"])
+        clean = read_partitioned(batch.sparkSession, f"{target}/clean", f"{A.CLEAN_SCHEMA}, batch_id bigint")
+        days = [row.day for row in clean.where(F.col("batch_id") == batch_id).select("day").distinct().collect()]
+        if days:
+            keep(daily_reports(clean.where(F.col("day").isin(days)), n), batch_id)
 
     return run_until_read(for_each_batch(lines, handle), checkpoint, interval)
 

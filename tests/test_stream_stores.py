@@ -90,3 +90,18 @@ def test_late_lines_change_the_reports_of_their_day_only(spark, tmp_path):
     write_log(spark, logs, "l3", [log_line("06", 3)])
     run(store=lambda rows, batch_id: told.update({batch_id: {r.day for r in rows.collect()}}))
     assert list(told.values()) == [{"20260306"}]
+
+
+def test_reports_hold_no_log_lines_in_memory(spark, tmp_path):
+    logs, ranges, held = str(tmp_path / "logs"), str(tmp_path / "ranges"), []
+    os.makedirs(logs)
+    spark.createDataFrame([(16777216, 16777471, "Lyon")], RANGES).write.parquet(ranges)
+    write_log(spark, logs, "l0", [log_line("05", 1), "broken"])
+
+    def kept():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before = kept()
+    reports.log_to_reports(spark, logs, ranges, str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                           store=lambda rows, batch_id: held.append(kept() - before))
+    assert held == [set()]
