@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.times import parse_utc
 from clickweave.operators.clicks import CLICK_TIME_PATTERN, day_of_hour
+from clickweave.operators.common import DEFAULT_BROADCAST_BYTES, DEFAULT_BROADCAST_ROWS, value_bytes
 from clickweave.session import scratch_path
 
 SESSION_GAP = 1800
@@ -18,13 +19,20 @@ def _seconds(time: str | Column) -> Column:
     return F.unix_seconds(parse_utc(F.col(time) if isinstance(time, str) else time, CLICK_TIME_PATTERN))
 
 
-def session_starts(slots: DataFrame, gap: int) -> DataFrame:
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder of the session's shared one and read back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def session_starts(slots: DataFrame, gap: int, *keep: str) -> DataFrame:
     """``ip, slot, session_start`` of each client's slots of ``gap`` seconds, given the
-    times of their ``first`` and ``last`` hits."""
+    times of their ``first`` and ``last`` hits, and the columns to ``keep``."""
     order = Window.partitionBy("ip").orderBy("slot")
     pause = _seconds("first") - _seconds(F.lag("last").over(order))
     return (slots.withColumn("opens", F.when(F.coalesce(pause > gap, F.lit(True)), F.col("first")))
-            .select("ip", "slot", F.max("opens").over(order).alias("session_start")))
+            .select("ip", "slot", F.max("opens").over(order).alias("session_start"), *keep))
 
 
 def client_sessions(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -52,21 +60,27 @@ def content_moves(hits: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     Each content also has a row with itself as ``target`` and no moves. Hits are put in order
     within slots of ``gap`` seconds, then the ends of neighbouring slots are joined up, so
     that a client with very many hits is spread over its slots. Equal hits count once,
-    since no move lies between them.
+    since no move lies between them. The ordered hits are written to the session's shared
+    folder, so that ``hits`` are computed and shuffled once only.
     """
-    stay = hits.select("ip", F.floor(_seconds("time") / gap).alias("slot"), "time", "cms_type", "cms_id").dropDuplicates()
-    slots = stay.groupBy("ip", "slot").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    read = (stay.where("cms_type <> '' OR cms_id <> 0")
-            .select("ip", "slot", "time", F.struct("cms_type", "cms_id").alias("source")))
-    inside = read.select("source", F.lead("source").over(Window.partitionBy("ip", "slot").orderBy("time", "source")).alias("target"))
-    hit = F.struct("time", "source")
-    ends = (read.groupBy("ip", "slot").agg(F.min(hit).alias("enters"), F.max(hit).alias("leaves"))
-            .join(session_starts(slots, gap), ["ip", "slot"]))
-    following = F.lead("enters.source").over(Window.partitionBy("ip", "session_start").orderBy("slot"))
-    between = ends.select(F.col("leaves.source").alias("source"), following.alias("target"))
-    steps = inside.unionByName(between).select("source", F.coalesce("target", "source").alias("target"))
+    content = F.when((F.col("cms_type") != "") | (F.col("cms_id") != 0), F.struct("cms_type", "cms_id"))
+    order = Window.partitionBy("ip", "slot", F.isnull("source")).orderBy("time", "source")
+    ordered = _written(
+        hits.select("ip", F.floor(_seconds("time") / gap).alias("slot"), "time", "cms_type", "cms_id")
+        .repartition("ip", "slot").dropDuplicates().select("ip", "slot", "time", content.alias("source"))
+        .select("*", F.isnull(F.lag("source").over(order)).alias("enters"), F.lead("source").over(order).alias("target")),
+        "content-hits")
+    slots = ordered.where("ip IS NOT NULL AND slot IS NOT NULL").groupBy("ip", "slot").agg(
+        F.min("time").alias("first"), F.max("time").alias("last"),
+        F.max(F.when(F.col("enters"), F.col("source"))).alias("enters"),
+        F.max(F.when(F.isnull("target"), F.col("source"))).alias("leaves"))
+    following = F.lead("enters").over(Window.partitionBy("ip", "session_start").orderBy("slot"))
+    between = (session_starts(slots, gap, "enters", "leaves").where("enters IS NOT NULL")
+               .select(F.col("leaves").alias("source"), following.alias("target")))
+    to = F.explode(F.array(F.coalesce("target", "source"), "source"))
     moved = F.count_if(F.col("source") != F.col("target"))
-    return steps.unionByName(steps.select("source", F.col("source").alias("target"))).groupBy("source", "target").agg(moved.alias("moves"))
+    return (ordered.where("source IS NOT NULL").select("source", "target").unionByName(between)
+            .select("source", to.alias("target")).groupBy("source", "target").agg(moved.alias("moves")))
 
 
 def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -76,37 +90,36 @@ def content_influence(hits: DataFrame, gap: int = SESSION_GAP, follow: float = 0
     At each step the reader makes one of the moves that leave the content with probability
     ``follow``, and otherwise, or where none leaves it, jumps to any content. A content's
     weight is one jump plus what moves bring from other contents, and its influence is its part of all
-    weight. Rounds of four steps go on until none adds more than ``tolerance`` to a weight. Each is
+    weight. Rounds of four steps go on until none changes a weight by more than ``tolerance`` of it. Each is
     written to the session's shared folder, so a lost executor costs part of one round.
     No hits give no rows.
     """
-    spark = hits.sparkSession
-
-    def written(df: DataFrame) -> DataFrame:
-        path = scratch_path(spark, "content-influence")
-        df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
-
-    moves = written(content_moves(hits, gap))
+    moves = _written(content_moves(hits, gap), "content-moves")
     out = moves.groupBy("source").agg(F.sum("moves").alias("moves_out"))
-    links = written(moves.where("moves > 0").join(out, "source")
-                    .select("source", F.col("target").alias("content"), (F.col("moves") / F.col("moves_out")).alias("share")))
+    links = _written(moves.where("moves > 0").join(out, "source")
+                     .select("source", F.col("target").alias("content"), (F.col("moves") / F.col("moves_out")).alias("share")),
+                     "content-links")
     arrivals = moves.groupBy(F.col("target").alias("source")).agg(F.sum("moves").alias("moves_in"))
-    contents = written(out.join(arrivals, "source").select(F.col("source").alias("content"), "moves_in"))
-    number = contents.count()
+    contents = _written(out.join(arrivals, "source").select(F.col("source").alias("content"), "moves_in", "moves_out"), "contents")
+    number, size = contents.agg(F.count("*"), F.sum(value_bytes(contents))).first()
+    small = number <= DEFAULT_BROADCAST_ROWS and (size or 0) <= DEFAULT_BROADCAST_BYTES
     weights, change = contents.withColumn("weight", F.lit(1.0)), 1.0
+    leading = F.sum(F.when(F.col("moves_out") > 0, F.col("weight")).otherwise(0.0))
+    total, led_on = weights.agg(F.sum("weight"), leading).first()
     while number and change > tolerance:
+        # All weight is one jump to each content plus what moves pass on. Scaled to meet that, weights settle sooner.
+        weights = weights.withColumn("weight", F.col("weight") * (number / (total - follow * led_on)))
         refined = weights.select("content", "weight")
         for _ in range(4):
-            led = (links.join(refined.withColumnRenamed("content", "source"), "source")
+            sources = refined.withColumnRenamed("content", "source")
+            led = (links.join(F.broadcast(sources) if small else sources, "source")
                    .groupBy("content").agg(F.sum(F.col("weight") * F.col("share")).alias("led")))
             refined = contents.join(led, "content", "left").select(
                 "content", (1 + follow * F.coalesce("led", F.lit(0.0))).alias("weight"))
-        weights = written(weights.withColumnRenamed("weight", "before").join(refined, "content")
-                          .select("content", "moves_in", "weight", (1 - F.col("before") / F.col("weight")).alias("change")))
-        change = weights.agg(F.max("change")).first()[0]
-    total = weights.agg(F.sum("weight")).first()[0] or 1.0
-    return weights.select("content.cms_type", "content.cms_id", "moves_in", (F.col("weight") / total).alias("influence"))
+        weights = _written(weights.withColumnRenamed("weight", "before").join(refined, "content").select(
+            "content", "moves_in", "moves_out", "weight", F.abs(1 - F.col("before") / F.col("weight")).alias("change")), "content-weights")
+        change, total, led_on = weights.agg(F.max("change"), F.sum("weight"), leading).first()
+    return weights.select("content.cms_type", "content.cms_id", "moves_in", (F.col("weight") / F.lit(total or 1.0)).alias("influence"))
 
 
 def visitor_retention(views: DataFrame) -> DataFrame:

@@ -93,6 +93,19 @@ def test_influence_follows_moves_within_sessions(spark):
     assert behaviour.content_influence(hits.limit(0)).collect() == []
 
 
+def test_influence_reads_the_hits_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(hit):
+        read.add(1)
+        return hit
+
+    hits = [("a", "2026-03-01 10:00:00", "video", 1), ("a", "2026-03-01 10:50:00", "video", 2), ("a", "2026-03-01 11:00:00", "video", 1)]
+    hits = spark.createDataFrame(spark.sparkContext.parallelize(hits, 2).map(counted), "ip string, time string, cms_type string, cms_id long")
+    assert behaviour.content_influence(hits).count() == 2
+    assert read.value == 3
+
+
 def test_influence_of_the_sites_contents(spark, tables):
     log = spark.read.parquet(f"{tables}/access_log.parquet").select("value")
     check_influence(clean_access_log(log).select("ip", "time", "cms_type", "cms_id"))
