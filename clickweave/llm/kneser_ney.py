@@ -314,6 +314,8 @@ class Table:
     """A table as ``_write_table`` lays it out."""
 
     def __init__(self, data: np.ndarray):
+        whole = data
+
         def take(count: int, kind: str) -> np.ndarray:
             """The next numbers, which need not be aligned."""
             nonlocal data
@@ -327,19 +329,22 @@ class Table:
         for _ in range(2):
             size, buckets, code = map(int, take(3, "u8"))
             starts = take(buckets + 1, "u8" if size > LOW else "u4")
-            self.parts.append((starts, take(size * self.width, "u1").reshape(size, self.width), take(size, f"u{code}") if code else None))
+            # Four bytes that end with each key's; those of the key are the upper ones.
+            keys = np.ndarray(size, "<u4", whole, len(whole) - len(data) - 4 + self.width, (self.width,))
+            take(size * self.width, "u1")
+            self.parts.append((starts, keys, take(size, f"u{code}") if code else None))
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are stored, and the values of those."""
         hit, code = np.zeros(len(keys), bool), np.full(len(keys), self.usual)
-        low = keys & np.uint64((1 << 8 * self.width) - 1)
-        weights = np.uint64(1) << np.arange(0, 8 * self.width, 8, dtype=np.uint64)
+        spare = np.uint32(8 * (4 - self.width))
+        low = (keys & np.uint64((1 << 8 * self.width) - 1)).astype(np.uint32)
         for starts, stored_keys, codes in self.parts:
             bucket = (keys >> HALF & np.uint64(len(starts) - 2)).astype(np.int64)
             at, end = starts[bucket].astype(np.int64), starts[bucket + 1].astype(np.int64)
             left = np.flatnonzero(~hit & (at < end))
             while len(left):
-                stored = stored_keys[at[left]] @ weights
+                stored = stored_keys[at[left]] >> spare
                 found = left[stored == low[left]]
                 hit[found] = True
                 if codes is not None:
