@@ -63,6 +63,10 @@ class PairIndexEncoder:
         self.preceded: dict[int, dict[int, int]] = defaultdict(dict)
         for rank, (a, b, _) in enumerate(self.merges):
             self.followed[a][b] = self.preceded[b][a] = rank
+        # And by both symbols in one number, in ascending order; the last one matches no pair.
+        keys = np.array([a << ID_BITS | b for a, b, _ in self.merges], np.int64)
+        self.pair_ranks = np.argsort(keys)
+        self.pair_keys = np.append(keys[self.pair_ranks], np.iinfo(np.int64).max)
         if len({merged for *_, merged in self.merges}) != len(pairs):
             raise ValueError("the vocabulary merges different pairs into one token")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -103,11 +107,15 @@ class PairIndexEncoder:
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         followed, preceded, none = self.followed, self.preceded, {}
-        places: dict[int, list[int]] = {}
-        for i, (a, b) in enumerate(zip(symbols, symbols[1:], strict=False)):
-            rank = followed.get(a, none).get(b)
-            if rank is not None:
-                places.setdefault(rank, []).append(i)
+        row = np.array(symbols, np.int64)
+        pairs = row[:-1] << ID_BITS | row[1:]  # negative at the end of a piece
+        nearest = np.searchsorted(self.pair_keys[:-1], pairs)
+        found = np.flatnonzero(self.pair_keys[nearest] == pairs)
+        ranks = self.pair_ranks[nearest[found]]
+        order = np.argsort(ranks, kind="stable")
+        ranks, found = ranks[order], found[order].tolist()
+        cuts = np.flatnonzero(np.diff(ranks, prepend=-1))
+        places = {rank: found[a:b] for rank, a, b in zip(ranks[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(found)], strict=False)}
         active = sorted(places)
         while active:
             rank = heappop(active)
@@ -122,13 +130,20 @@ class PairIndexEncoder:
                 after[i] = k = after[j]
                 before[k] = i
                 h = before[i]
-                for at, new in ((h, rank_before(symbols[h])), (i, rank_after(symbols[k]))):
-                    if new is not None:
-                        if new in places:
-                            places[new].append(at)
-                        else:
-                            places[new] = [at]
-                            heappush(active, new)
+                new = rank_before(symbols[h])
+                if new is not None:
+                    if new in places:
+                        places[new].append(h)
+                    else:
+                        places[new] = [h]
+                        heappush(active, new)
+                new = rank_after(symbols[k])
+                if new is not None:
+                    if new in places:
+                        places[new].append(i)
+                    else:
+                        places[new] = [i]
+                        heappush(active, new)
         return special | {p: [s for s in symbols[a:b] if s >= 0] for p, a, b in zip(pieces, starts, starts[1:], strict=False)}
 
     def cut_words(self, words: Iterable[str]) -> dict[str, list[str]]:
