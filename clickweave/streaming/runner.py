@@ -33,6 +33,11 @@ def run_until_read(writer: DataStreamWriter, checkpoint: str, interval: str | No
     return query
 
 
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, then return; errors are raised."""
+    run_until_read(writer, checkpoint)
+
+
 def for_each_batch(stream: DataFrame, handler, mode: str = "append") -> DataStreamWriter:
     """A writer that hands every micro-batch and its id to ``handler``."""
     return stream.writeStream.outputMode(mode).foreachBatch(handler)
