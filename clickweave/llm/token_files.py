@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import os
 import struct
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -29,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickweave.llm.bpe import distinct_words, laid_out
+from clickweave.llm.bpe import WordMemory, distinct_words, laid_out
 from clickweave.llm.common import map_batches, named, settled, slices, utf8_texts
 from clickweave.llm.store import make_folder, new_file, open_store, read_bytes, write_bytes
 from clickweave.session import scratch_path
@@ -44,15 +43,53 @@ SAMPLE_DOCUMENTS, SAMPLE_BYTES, DICTIONARY_BYTES = 2_000, 4_000, 64_000
 STEM_AND_MARKS = r"""(?s)^(?P<stem>.*[0-9A-Za-z])(?P<marks>[!"#$%&'()*+,\-./:;=?@\[\\\]^_`{}~]+)$"""
 # Text encoded together; more of it repeats more words.
 SLICE_BYTES = 16 << 20
+# Words of letters encoded in one call as one text.
+LINE_WORDS = 200
+
+
+class WordEncoder:
+    """Encodes words with the ``tokenizers`` library, many in one call, to little-endian 32-bit ids."""
+
+    def __init__(self, tokenizer_file: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
+        self.library = Tokenizer.from_file(tokenizer_file)
+        self.library.no_truncation()
+        self.library.no_padding()
+        # Which tokens end a piece of a word. Without an end-of-word suffix none is known to.
+        suffix = getattr(self.library.model, "end_of_word_suffix", None)
+        vocabulary = self.library.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def encode(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of each word (no white space inside).
+
+        Words of letters are one piece each, so they are encoded in lines of many and the line's
+        ids are cut behind each closing token. Where these are not as many as the words, as with letters that
+        the library takes apart, the line's words are encoded one by one, like all other words.
+        """
+        found, single, plain = {}, [], []
+        for word in words:
+            (plain if word.isalpha() else single).append(word)
+        lines = [plain[at:at + LINE_WORDS] for at in range(0, len(plain), LINE_WORDS)]
+        for line, encoded in zip(lines, self._ids([" ".join(line) for line in lines]), strict=True):
+            ends = 4 * np.flatnonzero(self.closing[np.frombuffer(encoded, "<u4")]) + 4
+            if len(ends) == len(line) and ends[-1] == len(encoded):
+                ends = ends.tolist()
+                found.update(zip(line, [encoded[a:b] for a, b in zip([0, *ends], ends, strict=False)], strict=True))
+            else:
+                single += line
+        found.update(zip(single, self._ids(single), strict=True))
+        return found
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @lru_cache(maxsize=2)
-def _library(tokenizer_file: str) -> Tokenizer:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    library = Tokenizer.from_file(tokenizer_file)
-    library.no_truncation()
-    library.no_padding()
-    return library
+def _worker_memory(tokenizer_file: str) -> WordMemory:
+    """The ids of frequent words, remembered by each worker process."""
+    return WordMemory(WordEncoder(tokenizer_file).encode)
 
 
 def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[bytes]:
@@ -68,8 +105,9 @@ def token_bytes(texts: list[bytes], tokenizer_file: str, end_id: int) -> list[by
     stems, marks = (pc.struct_field(parts, name) for name in ("stem", "marks"))
     split = pc.is_valid(parts)
     coded = pa.concat_arrays([pc.if_else(split, stems, words), pc.if_else(split, marks, "")]).dictionary_encode()
-    encoded = _library(tokenizer_file).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)
-    ids = pa.array([array("I", e.ids).tobytes() for e in encoded], pa.large_binary()).take(coded.indices)
+    different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    known = _worker_memory(tokenizer_file).look_up(set(different))
+    ids = pa.array([known[p] for p in different], pa.large_binary()).take(coded.indices)
     whole = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
     end = struct.pack("<I", end_id)
     return [b"".join((found, end)) for found in laid_out(whole, order, bounds)]

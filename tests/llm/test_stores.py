@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from clickweave.llm import jobs, warc
 from clickweave.llm.kneser_ney import END, START, in_training, packed, score_texts, train_model, unpacked, word_hashes
 from clickweave.llm.mixing import choose_mix, lay_out, mix_sources
-from clickweave.llm.token_files import TokenShard, read_token_files, write_token_files
+from clickweave.llm.token_files import TokenShard, WordEncoder, read_token_files, write_token_files
 from clickweave.llm.url_filter import judge_urls, lexical_features, longest_rule, train_url_model, url_parts, with_shares
 
 
@@ -85,6 +85,21 @@ def test_token_files_hold_what_the_library_encodes(spark, odd_docs, vocabulary):
     assert read_token_files(write_token_files(odd_docs.limit(0), vocabulary, 2)).count() == 0
 
 
+def test_words_of_letters_are_encoded_in_few_texts(vocabulary, monkeypatch):
+    encoder, library = WordEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    plain = [a + b + c for a in "abcdefgh" for b in ("ou", "é", "ÇA", "ß", "中") for c in ("", "tion", "Łn", "s")]
+    # The library takes the first two letters apart: one into a letter and a point, one into a letter and a dot above.
+    strange = ["\ufb2ba", "İstanbul", "it's", "x1", "...", "😀"]
+    texts = []
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda some: texts.extend(some) or ids(some))
+    for words, most in ((plain, 1), (plain + strange, 200)):
+        texts.clear()
+        found = {w: np.frombuffer(i, "<u4").tolist() for w, i in encoder.encode(words).items()}
+        assert found == {w: library.encode(w, add_special_tokens=False).ids for w in words}
+        assert len(texts) <= most
+
+
 def test_long_documents_get_a_shared_dictionary(spark, vocabulary):
     rng = np.random.default_rng(5)
     words = np.array([f"{a}{b}" for a in ("over", "under", "water", "house") for b in ("night", "line", "fall", "work", "hold")])
