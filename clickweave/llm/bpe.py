@@ -15,8 +15,7 @@ from collections.abc import Iterable
 from functools import lru_cache
 from hashlib import sha256
 from heapq import heappop, heappush
-from itertools import accumulate, chain
-from operator import itemgetter
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -32,12 +31,16 @@ from clickweave.llm.common import map_texts
 REMEMBERED_BYTES = 64 << 20
 # What a remembered word takes, and what each of its bytes or characters adds with the tokens made of it.
 ENTRY_BYTES, TOKEN_BYTES = 250, 12
-# Text encoded together, which needs about a hundred times as much memory.
-SLICE_BYTES = 2 << 20
+# Text encoded together; more of it repeats more words.
+SLICE_BYTES = 8 << 20
+# Characters of different pieces indexed together, which need about a hundred times as much memory.
+INDEXED_CHARACTERS = 1 << 20
 # Room for a token id in a key that holds a pair of them.
 ID_BITS = 24
-# How the vocabulary's split pattern cuts words of printable ASCII characters.
-ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9\x09-\x0D\x20]+")
+# Words of printable ASCII characters and the other letters of Latin-1, which normalising only lower-cases,
+# and how the vocabulary's split pattern cuts them then.
+PLAIN_WORD = "^[!-~À-ÖØ-öø-ÿ]+$"
+PLAIN_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+"
 
 
 class PairIndexEncoder:
@@ -46,7 +49,7 @@ class PairIndexEncoder:
     The file must hold a BPE vocabulary with one merge per merged token, an
     end-of-word suffix, a normaliser that lower-cases, and a split that never
     joins characters across white space. Its normaliser and splitter are used as they
-    are for words beyond ASCII.
+    are for words with characters beyond Latin-1's letters.
     """
 
     def __init__(self, path: str) -> None:
@@ -72,42 +75,69 @@ class PairIndexEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_text = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
-
-    def pieces(self, words: list[str]) -> list[list[str]]:
-        """The parts of each word that merges may not cross, in byte-level characters."""
-        plain = [w.isascii() and w.isprintable() for w in words]  # byte-level characters equal these
-        cut = [ASCII_PIECE.findall(w.lower()) if p else [] for w, p in zip(words, plain, strict=True)]
-        # Other words go through the library together, unless they hold white space beyond ASCII.
-        others = [i for i, p in enumerate(plain) if not p]
-        joint = [i for i in others if len(words[i].split()) == 1 and not words[i][0].isspace() and not words[i][-1].isspace()]
-        for group in [joint, *([i] for i in set(others).difference(joint))]:
+        # The vocabulary writes a byte as one character: printable ones of Latin-1 as they are, others from 256 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = sorted(set(range(256)).difference(printable))
+        characters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+        self.byte_of = {ord(c): b for b, c in characters.items()}
+        # By byte: its symbol within a piece and at the end of one.
+        self.inner, self.last = (np.array([self.ids[characters[b] + end] for b in range(256)]) for end in ("", self.suffix))
+
+    def library_pieces(self, words: list[str]) -> list[list[str]]:
+        """The parts of each word that merges may not cross, as the library normalises and splits it."""
+        cut: list[list[str]] = [[] for _ in words]
+        # Words go through the library together, unless they hold white space beyond ASCII.
+        joint = [i for i, w in enumerate(words) if len(w.split()) == 1 and not w[0].isspace() and not w[-1].isspace()]
+        for group in [joint, *([i] for i in set(range(len(words))).difference(joint))]:
             text = self.library.normalizer.normalize_str(" ".join(words[i] for i in group))
             ends = accumulate(len(w) + 1 for w in (text.split(" ") if group is joint else [text]))
             at, owners = 0, zip(group, ends, strict=True) if group else iter(())
             for piece, (start, _) in self.library.pre_tokenizer.pre_tokenize_str(text):
                 while start >= at:
                     owner, at = next(owners)
-                cut[owner].append(piece)
+                cut[owner].append(piece if piece.isascii() else piece.translate(self.byte_of).encode("latin-1").decode())
         return cut
 
-    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, list[int]]:
-        """Token ids of each distinct piece or special token."""
-        pieces = dict.fromkeys(pieces)
-        special = {t: [i] for t, i in self.special.items() if t in pieces}
-        pieces = [p for p in pieces if p not in special]
-        symbols: list[int] = []
-        starts = []
-        id_of = self.ids.__getitem__
-        for piece in pieces:
-            starts.append(len(symbols))
-            symbols += map(id_of, piece[:-1])
-            symbols += (id_of(piece[-1] + self.suffix), -1)
-        starts.append(len(symbols))
+    def cut_words(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces and special tokens of all words (no ASCII white space inside) in a row, and where each word's
+        begin (and the last ends). A word without any has an empty piece."""
+        other = pc.invert(pc.match_substring_regex(words, PLAIN_WORD))
+        for token in self.special:
+            other = pc.or_(other, pc.match_substring(words, token))
+        spaced = pc.utf8_rtrim(pc.replace_substring_regex(pc.utf8_lower(words), PLAIN_PIECE, r"\0 "), " ")
+        # The library cuts the other words, between special tokens.
+        rest = words.filter(other).to_pylist()
+        texts = [self.special_text.split(w) for w in rest]
+        parts = iter(self.library_pieces([t or " " for some in texts for t in some]))
+        lines = []
+        for word, some in zip(rest, texts, strict=True):
+            tokens = [*self.special_text.findall(word), ""]
+            lines.append(" ".join(p for token, _ in zip(tokens, some, strict=True) for p in (*next(parts), token) if p))
+        cut = pc.split_pattern(pc.replace_with_mask(spaced, other, pa.array(lines, words.type)), " ")
+        return cut.flatten(), cut.offsets.to_numpy()
+
+    def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Token ids (32-bit, little-endian) of each distinct piece or special token."""
+        found = {"": b""} | {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
+        pieces = [p for p in dict.fromkeys(pieces) if p not in found]
+        group = np.cumsum([len(p) for p in pieces], dtype=np.int64) // INDEXED_CHARACTERS
+        cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+        for start, end in zip(cuts, [*cuts[1:], len(pieces)], strict=False):
+            found.update(zip(pieces[start:end], self.merge(pieces[start:end]), strict=True))
+        return found
+
+    def merge(self, pieces: list[str]) -> list[bytes]:
+        """Token ids of each piece (none empty), by merging pairs in all of them at once."""
+        data = np.frombuffer("".join(pieces).encode(), np.uint8)
+        ends = np.cumsum(np.asarray(pc.binary_length(pa.array(pieces, pa.large_string()))))
+        last = np.zeros(len(data), bool)
+        last[ends - 1] = True
+        row = np.insert(np.where(last, self.last[data], self.inner[data]), ends, -1)
+        symbols: list[int] = row.tolist()
         # Pieces are set apart by -1; merged-away symbols become -2 and are skipped by the links.
         after = list(range(1, len(symbols) + 1))
         before = list(range(-1, len(symbols) - 1))
         followed, preceded, none = self.followed, self.preceded, {}
-        row = np.array(symbols, np.int64)
         pairs = row[:-1] << ID_BITS | row[1:]  # negative at the end of a piece
         nearest = np.searchsorted(self.pair_keys[:-1], pairs)
         found = np.flatnonzero(self.pair_keys[nearest] == pairs)
@@ -144,26 +174,19 @@ class PairIndexEncoder:
                     else:
                         places[new] = [i]
                         heappush(active, new)
-        return special | {p: [s for s in symbols[a:b] if s >= 0] for p, a, b in zip(pieces, starts, starts[1:], strict=False)}
-
-    def cut_words(self, words: Iterable[str]) -> dict[str, list[str]]:
-        """The pieces and special tokens of each distinct word (no ASCII white space inside)."""
-        words = list(words)
-        cut: dict[str, list[str]] = {}
-        for word in [w for w in words if self.special_text.search(w)]:
-            texts = self.special_text.split(word)
-            parts = self.pieces([t or " " for t in texts])
-            found = [[t] for t in self.special_text.findall(word)] + [[]]
-            cut[word] = [p for pair in zip(parts, found, strict=True) for part in pair for p in part]
-        plain = [w for w in words if w not in cut]
-        cut.update(zip(plain, self.pieces(plain), strict=True))
-        return cut
+        row = np.array(symbols)
+        ids = row[row >= 0].astype("<u4").tobytes()
+        bounds = (4 * np.cumsum(row >= 0)[row == -1]).tolist()
+        return [ids[a:b] for a, b in zip([0, *bounds], bounds, strict=False)]
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Token ids of each distinct word (no ASCII white space inside)."""
-        cut = self.cut_words(words)
-        known = self.encode_pieces(chain.from_iterable(cut.values()))
-        return {word: [i for p in parts for i in known[p]] for word, parts in cut.items()}
+        words = list(words)
+        parts, cuts = self.cut_words(pa.array(words, pa.large_string()))
+        parts = parts.to_pylist()
+        known = self.encode_pieces(parts)
+        return {word: np.frombuffer(b"".join(known[p] for p in parts[a:b]), "<u4").tolist()
+                for word, a, b in zip(words, cuts, cuts[1:], strict=False)}
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' texts joined by spaces, as the library decodes a vocabulary without a decoder."""
@@ -218,24 +241,27 @@ def laid_out(parts: pa.Array, order: np.ndarray, bounds: np.ndarray) -> list[mem
     return [data[start:end] for start, end in zip(places, places[1:], strict=False)]
 
 
-def joined(found: list[tuple[int, bytes, bytes]]) -> tuple[int, bytes, bytes]:
-    """Number of tokens, ids as text and decoded text of parts in a row."""
-    return sum(map(itemgetter(0), found)), b"".join(map(itemgetter(1), found)), b"".join(map(itemgetter(2), found))
+def grouped(parts: pa.Array, order: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ``parts`` (long binary) that ``order`` names, joined from each bound to the next."""
+    joined = parts.take(pa.array(order))
+    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(joined)))]).astype(np.int64)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends[bounds]), joined.buffers()[2]])
+
+
+def totals(counts: np.ndarray, order: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The sum of the ``counts`` that ``order`` names, from each bound to the next."""
+    return np.diff(np.concatenate([[0], np.cumsum(counts[order])])[bounds])
 
 
 @lru_cache(maxsize=2)
-def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory]:
-    """One encoder per worker process, with the ids and decoded tokens of pieces as text.
+def worker_memory(path: str) -> tuple[PairIndexEncoder, WordMemory, list[pa.Array]]:
+    """One encoder per worker process, with the ids of frequent pieces, and each token's id and decoded text.
 
     Words share most of their pieces: "end", "end." and "end," need one encoding of "end"."""
     encoder = PairIndexEncoder(path)
-    number = {i: b"%d " % i for i in encoder.tokens}.__getitem__
-    text = {i: encoder.decode([i]).encode() + b" " for i in encoder.tokens}.__getitem__
-
-    def rendered(ids: list[int]) -> tuple[int, bytes, bytes]:
-        return len(ids), b"".join(map(number, ids)), b"".join(map(text, ids))
-
-    return encoder, WordMemory(lambda missing: {p: rendered(ids) for p, ids in encoder.encode_pieces(missing).items()})
+    every = range(max(encoder.tokens) + 1)
+    rendered = [[b"%d " % i for i in every], [encoder.tokens.get(i, "").encode() + b" " for i in every]]
+    return encoder, WordMemory(encoder.encode_pieces), [pa.array(r, pa.large_binary()) for r in rendered]
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -249,16 +275,20 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_i
                            T.StructField("decoded_sha256", T.StringType(), False)])
 
     def compute(texts: list[bytes]) -> list[pa.Array]:
+        encoder, memory, rendered = worker_memory(tokenizer_file)
         words, order, bounds = distinct_words(texts)
-        encoder, memory = worker_memory(tokenizer_file)
-        words = words.to_pylist()
-        cut = encoder.cut_words(words)
-        known = memory.look_up(set(chain.from_iterable(cut.values())))
-        values = (known[cut[w][0]] if len(cut[w]) == 1 else joined([known[p] for p in cut[w]]) for w in words)
-        counts, *parts = zip(*values, strict=True) if words else ((), (), ())
-        tokens = np.cumsum([0, *np.array(counts, np.int64)[order]])[bounds]
-        # Every token ends with a space, which the last one of a text loses.
-        ids, decoded = ([sha256(t[:-1]).hexdigest() for t in laid_out(pa.array(p, pa.large_binary()), order, bounds)] for p in parts)
-        return [pa.array(np.diff(tokens)), pa.array(ids), pa.array(decoded)]
+        parts, cuts = encoder.cut_words(words)
+        parts = parts.dictionary_encode()
+        different, parts = parts.dictionary.to_numpy(zero_copy_only=False).tolist(), parts.indices.to_numpy()
+        known = memory.look_up(set(different))
+        found = [known[p] for p in different]
+        counts = np.array([len(i) // 4 for i in found], np.int64)
+        ids, ends = np.frombuffer(b"".join(found), "<u4"), np.concatenate([[0], np.cumsum(counts)])
+        digests = []
+        for tokens in rendered:
+            whole = grouped(grouped(tokens, ids, ends), parts, cuts)
+            # Every token ends with a space, which the last one of a text loses.
+            digests.append(pa.array([sha256(t[:-1]).hexdigest() for t in laid_out(whole, order, bounds)], pa.string()))
+        return [pa.array(totals(totals(counts, parts, cuts), order, bounds)), *digests]
 
     return map_texts(docs, text_col, [id_col], fields, compute, SLICE_BYTES)

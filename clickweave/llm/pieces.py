@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from clickweave.llm.bpe import laid_out
+from clickweave.llm.bpe import grouped, laid_out
 from clickweave.llm.common import map_texts
 
 SPACE = "▁"
@@ -162,13 +162,6 @@ class PrefixEncoder:
         return out[0], out[1]
 
 
-def grouped(parts: pa.Array, order: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The ``parts`` (long binary) that ``order`` names, joined from each bound to the next."""
-    joined = parts.take(pa.array(order))
-    ends = np.concatenate([[0], np.cumsum(np.asarray(pc.binary_length(joined)))]).astype(np.int64)
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(ends[bounds]), joined.buffers()[2]])
-
-
 @lru_cache(maxsize=2)
 def worker_encoder(path: str) -> PrefixEncoder:
     """One encoder per worker process."""

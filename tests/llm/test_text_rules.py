@@ -130,3 +130,16 @@ def test_merges_apply_to_all_places_of_a_pair(vocabulary, text):
     encoder, library = PairIndexEncoder(vocabulary), Tokenizer.from_file(vocabulary)
     found = encoder.encode_words(text.split())
     assert [i for w in text.split() for i in found[w]] == library.encode(text, add_special_tokens=False).ids
+
+
+def test_only_unusual_words_are_cut_by_the_library(vocabulary, monkeypatch):
+    encoder, library = PairIndexEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    plain = ["Été's,", "naïve-ÇA!", "ÿß9", "x'll", "--'s", "the"] + [f"w{i}tion" for i in range(50)]
+    unusual = ["Łódź", "e\u0301", "µm", "中文", "a<|endoftext|>é", "\xa0"]
+    cut = []
+    by_library = encoder.library_pieces
+    monkeypatch.setattr(encoder, "library_pieces", lambda words: cut.extend(words) or by_library(words))
+    monkeypatch.setattr("clickweave.llm.bpe.INDEXED_CHARACTERS", 20)  # so that several groups of pieces are merged
+    found = encoder.encode_words(plain + unusual)
+    assert found == {w: library.encode(w, add_special_tokens=False).ids for w in plain + unusual}
+    assert cut == [*unusual[:4], "a", "é", "\xa0"]
